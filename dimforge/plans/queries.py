@@ -283,3 +283,189 @@ def prospect_customer_match(spark, d):
 
 def source_row_counts(spark, d):
     return rp.source_row_counts({name: _src(spark, d, name) for name in SOURCE_TABLES})
+
+
+# Data quality, runs and audits ------------------------------------------------------
+
+def _scale(source_dir: str) -> str:
+    return source_dir.rstrip("/").split("/")[-1]
+
+
+def _run_all(spark, d, batches=(1, 2, 3)):
+    from dimforge.plans import runner
+
+    wh = warehouse(spark, d)
+    return wh, runner.run_batches(wh, batches, run_id=wh.run_id, scale=_scale(d))
+
+
+def trade_feed_validation(spark, d):
+    from dimforge.plans import audit
+
+    return audit.trade_feed_validation(_src(spark, d, "trade_feed"))
+
+
+def data_quality_alerts(spark, d):
+    from dimforge.plans import audit, runner
+
+    wh, _ = _run_all(spark, d, (1,))
+    msgs = runner.load_messages(wh).where((F.col("kind") == "alert") & (F.col("batch_id") == 1))
+    return audit.data_quality_alerts(msgs)
+
+
+def batch_validation(spark, d):
+    from dimforge.plans import runner
+
+    wh, _ = _run_all(spark, d)
+    msgs = runner.load_messages(wh).where(F.col("kind") == "validation")
+    return msgs.select(F.col("batch_id").cast("int").alias("batch_id"), F.col("message_text").alias("check_name"),
+                       F.col("message_data").cast("bigint").alias("violations"))
+
+
+def batch_completion_message(spark, d):
+    from dimforge.plans import runner
+
+    wh, _ = _run_all(spark, d)
+    msgs = runner.load_messages(wh).where(F.col("kind") == "pcr")
+    return msgs.select(F.col("batch_id").cast("int").alias("batch_id"), "message_ts", "message_source",
+                       "message_text", "message_type", "message_data")
+
+
+def visibility_counts(spark, d):
+    from dimforge.plans import runner
+
+    wh, _ = _run_all(spark, d)
+    return runner.table_counts(wh).select("batch_id", "table_name", "row_count", "count_fell")
+
+
+def historical_warehouse_load(spark, d):
+    """Load batch 1 into a fresh warehouse; one row per table with its row count."""
+    from dimforge.plans import runner
+
+    wh = Warehouse(spark, d)
+    runner.run_batch(wh, 1, run_id=wh.run_id, scale=_scale(d))
+    names = runner.HISTORICAL_ORDER
+    parts = [wh.table(n, 1).agg(F.count(F.lit(1)).alias("row_count")).select(
+        F.lit(1).alias("batch_id"), F.lit(n).alias("table_name"), "row_count") for n in names]
+    parts.append(runner.load_messages(wh).groupBy("batch_id").agg(F.count(F.lit(1)).alias("row_count"))
+                 .select(F.col("batch_id").cast("int"), F.lit("load_messages").alias("table_name"), "row_count"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def incremental_batch_load(spark, d):
+    """Apply batches 2 and 3 after the historical load; row counts per table after each."""
+    from dimforge.plans import runner
+
+    wh, _ = _run_all(spark, d)
+    return runner.table_counts(wh, (2, 3)).select("batch_id", "table_name", "row_count")
+
+
+def batch_restart(spark, d):
+    """Resume after a stop in the middle of batch 2.
+
+    A fresh warehouse loads batch 1, then publishes only part of batch 2 (as if the run
+    stopped there).  Starting batch 3 first is refused; resuming skips batch 1, reuses the
+    tables batch 2 already published and completes batches 2 and 3.  One row per step.
+    """
+    from dimforge.plans import runner
+
+    wh = Warehouse(spark, d)
+    steps = [("run", 1, runner.run_batch(wh, 1))]
+    partial = runner.INCREMENTAL_ORDER[:3]
+    for name in partial:
+        wh.table(name, 2)
+    try:
+        runner.run_batch(wh, 3)
+        steps.append(("run", 3, "loaded"))
+    except runner.BatchOrderError:
+        steps.append(("run", 3, "rejected"))
+    resumed = Warehouse(spark, d, root=wh.root)
+    for b in (1, 2, 3):
+        reused = sum(resumed.has(n, b) for n in runner.order_for(b)) if b == 2 else 0
+        outcome = runner.run_batch(resumed, b)
+        steps.append(("resume", b, f"{outcome} reusing {reused} tables" if reused else outcome))
+    return spark.createDataFrame(steps, "step string, batch_id int, outcome string")
+
+
+def audit_reconcile(spark, d):
+    from dimforge.plans import audit
+
+    wh, _ = _run_all(spark, d)
+    exp = [audit.expected_totals(wh.source, b) for b in (1, 2, 3)]
+    act = [audit.actual_totals(wh.table, b) for b in (1, 2, 3)]
+    e, a = exp[0], act[0]
+    for x in exp[1:]:
+        e = e.unionByName(x)
+    for x in act[1:]:
+        a = a.unionByName(x)
+    return audit.reconcile(e, a)
+
+
+def run_metrics_collect(spark, d):
+    from dimforge.plans import runner
+
+    wh, _ = _run_all(spark, d)
+    return runner.collect_runs(spark, runner.metrics_dir(wh))
+
+
+def run_metrics_pivot(spark, d):
+    from dimforge.plans import runner
+
+    return runner.pivot_runs(run_metrics_collect(spark, d))
+
+
+def load_throughput_score(spark, d):
+    from dimforge.plans import runner
+
+    return runner.throughput_score(run_metrics_collect(spark, d))
+
+
+# Graphs and sketches ------------------------------------------------------------------
+
+def broker_hierarchy_levels(spark, d):
+    from dimforge.operators.graph import chain_ends
+
+    hr = _src(spark, d, "hr_employee")
+    out = chain_ends(hr, "employee_id", "manager_id")
+    return out.select("employee_id", "level", F.col("top").alias("top_id"), "in_cycle")
+
+
+def customer_household_groups(spark, d):
+    from dimforge.plans.households import household_groups
+
+    return household_groups(act.new_customer_actions(_src(spark, d, "customer_mgmt")))
+
+
+def approx_distinct_accounts_per_symbol(spark, d):
+    from dimforge.operators.sketches import distinct_estimate
+
+    t = _src(spark, d, "trade_feed").select(F.col("t_s_symb").alias("symbol"), "t_ca_id")
+    return distinct_estimate(t, ["symbol"], "t_ca_id", "accounts_est", rsd=0.01, exact_below=100)
+
+
+def approx_cash_amount_quantiles(spark, d):
+    from dimforge.operators.sketches import quantiles
+
+    c = _src(spark, d, "cash_transaction").dropDuplicates()
+    return quantiles(c, ["batch_id"], "ct_amt", [0.01, 0.25, 0.5, 0.75, 0.99], out="amount")
+
+
+def heavy_hitter_accounts(spark, d):
+    from dimforge.operators.sketches import heavy_hitters
+
+    c = _src(spark, d, "cash_transaction")
+    return heavy_hitters(c, "ct_ca_id", 0.01).withColumnRenamed("ct_ca_id", "account_id")
+
+
+def delimited_round_trip(spark, d):
+    """Write the trade feed as pipe-delimited text to a fresh folder and read it back."""
+    from dimforge.plans.storage import fresh_dir
+    from dimforge.sources.delimited import read_pipe, write_pipe
+
+    feed = _src(spark, d, "trade_feed")
+    folder = fresh_dir(spark, "trade_feed_text")
+    write_pipe(feed, folder)
+    back = read_pipe(spark, folder, feed.schema)
+    return back.select("t_id", "t_dts", "t_st_id", "t_exec_name", "t_trade_price", "batch_id")

@@ -60,18 +60,34 @@ SELECT month, rank, symbol, total_value, trades FROM ranked WHERE rank <= 10
 """
 
 
+def lower_median(df: DataFrame, keys: list[str], value: str, out: str) -> DataFrame:
+    """Exact lower median of ``value`` per group, from a histogram of the values.
+
+    Values are first counted per group (combined map-side), then a running count over the
+    sorted distinct values finds the first value reaching half of the group; no group's
+    raw values are ever gathered in one buffer."""
+    hist = df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_n"))
+    w = Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    total = F.sum("_n").over(Window.partitionBy(*keys))
+    cum = hist.withColumn("_cum", F.sum("_n").over(w)).withColumn("_total", total)
+    return (cum.where(F.col("_cum") >= F.floor((F.col("_total") + 1) / 2))
+               .groupBy(*keys).agg(F.min(value).alias(out)))
+
+
 def trade_completion_latency(dim_trade: DataFrame) -> DataFrame:
     """Seconds from creation to completion per trade type and month (median: lower middle)."""
     t = dim_trade.where((F.col("status") == "Completed") & F.col("create_ts").isNotNull()
                         & F.col("close_ts").isNotNull())
-    secs = (F.unix_timestamp(F.col("close_ts").cast("timestamp")) - F.unix_timestamp(F.col("create_ts").cast("timestamp")))
+    secs = (F.unix_timestamp(F.col("close_ts").cast("timestamp"))
+            - F.unix_timestamp(F.col("create_ts").cast("timestamp")))
     t = t.select("type", month_start("create_ts").alias("month"), secs.cast("bigint").alias("seconds"))
-    return t.groupBy("type", "month").agg(
+    stats = t.groupBy("type", "month").agg(
         F.count(F.lit(1)).alias("trades"),
         F.avg("seconds").cast("double").alias("avg_seconds"),
-        F.max("seconds").alias("max_seconds"),
-        F.percentile_disc(F.lit(0.5), F.col("seconds")).cast("bigint").alias("median_seconds"),
-    )
+        F.max("seconds").alias("max_seconds"))
+    med = lower_median(t, ["type", "month"], "seconds", "median_seconds")
+    return stats.join(med, ["type", "month"]).select("type", "month", "trades", "avg_seconds", "max_seconds",
+                                                     "median_seconds")
 
 
 def trade_status_timeline(history: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ off.  Tables that do not change after the historical load are read from batch 1.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -58,6 +59,8 @@ class Warehouse:
         self.batch_dates = dict(batch_dates or DEFAULT_BATCH_DATES)
         self.first_date = first_date
         self._tables: dict[tuple[str, int], DataFrame] = {}
+        # Identifies this warehouse's run in the run-metrics files.
+        self.run_id = uuid.uuid4().hex[:6]
 
     # Sources -----------------------------------------------------------------------
     def source(self, name: str) -> DataFrame:
