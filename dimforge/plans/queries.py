@@ -469,3 +469,21 @@ def delimited_round_trip(spark, d):
     write_pipe(feed, folder)
     back = read_pipe(spark, folder, feed.schema)
     return back.select("t_id", "t_dts", "t_st_id", "t_exec_name", "t_trade_price", "batch_id")
+
+
+# Models -----------------------------------------------------------------------------------
+
+def trade_cancellation_model(spark, d):
+    """Cancellation probability of trades created in batches 2 and 3, learned from batch 1."""
+    from dimforge.plans.models import trade_cancellation_scores
+
+    wh = warehouse(spark, d)
+    history = wh.table("dim_trade", 1)
+    later = wh.table("dim_trade", LAST_BATCH).join(history.select("trade_id"), "trade_id", "left_anti")
+    return trade_cancellation_scores(history, later, wh.table("dim_customer", LAST_BATCH))
+
+
+def prospect_conversion_model(spark, d):
+    from dimforge.plans.models import prospect_conversion_scores
+
+    return prospect_conversion_scores(warehouse(spark, d).table("prospect", LAST_BATCH))
