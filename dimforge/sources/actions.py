@@ -103,3 +103,37 @@ def deactivations(actions: DataFrame) -> DataFrame:
         F.col("customer.c_id").alias("c_id"),
         F.when(F.col("action_type") == "CLOSEACCT", F.col("customer.account.ca_id")).alias("ca_id"),
     )
+
+
+# Reference SQL (DuckDB) for the flattened projections, used to test them.
+NEW_CUSTOMER_ACTIONS_SQL = """
+SELECT action_ts, customer.c_id AS c_id, customer.c_tax_id AS c_tax_id, customer.c_gndr AS c_gndr,
+  customer.c_tier AS c_tier, customer.c_dob AS c_dob, customer.name.c_l_name AS c_l_name,
+  customer.name.c_f_name AS c_f_name, customer.name.c_m_name AS c_m_name,
+  customer.address.c_adline1 AS c_adline1, customer.address.c_adline2 AS c_adline2,
+  customer.address.c_zipcode AS c_zipcode, customer.address.c_city AS c_city,
+  customer.address.c_state_prov AS c_state_prov, customer.address.c_ctry AS c_ctry,
+  customer.contact_info.c_prim_email AS c_prim_email, customer.contact_info.c_alt_email AS c_alt_email,
+  customer.contact_info.c_phone_1.c_ctry_code AS phone1_ctry, customer.contact_info.c_phone_1.c_area_code AS phone1_area,
+  customer.contact_info.c_phone_1.c_local AS phone1_local, customer.contact_info.c_phone_1.c_ext AS phone1_ext,
+  customer.contact_info.c_phone_2.c_ctry_code AS phone2_ctry, customer.contact_info.c_phone_2.c_area_code AS phone2_area,
+  customer.contact_info.c_phone_2.c_local AS phone2_local, customer.contact_info.c_phone_2.c_ext AS phone2_ext,
+  customer.contact_info.c_phone_3.c_ctry_code AS phone3_ctry, customer.contact_info.c_phone_3.c_area_code AS phone3_area,
+  customer.contact_info.c_phone_3.c_local AS phone3_local, customer.contact_info.c_phone_3.c_ext AS phone3_ext,
+  customer.tax_info.c_lcl_tx_id AS c_lcl_tx_id, customer.tax_info.c_nat_tx_id AS c_nat_tx_id,
+  customer.account.ca_id AS ca_id, customer.account.ca_b_id AS ca_b_id, customer.account.ca_name AS ca_name,
+  customer.account.ca_tax_st AS ca_tax_st
+FROM customer_mgmt WHERE action_type = 'NEW'
+"""
+
+ACCOUNT_ACTIONS_SQL = """
+SELECT action_type, action_ts, customer.c_id AS c_id, customer.account.ca_id AS ca_id,
+  customer.account.ca_b_id AS ca_b_id, customer.account.ca_name AS ca_name, customer.account.ca_tax_st AS ca_tax_st
+FROM customer_mgmt WHERE customer.account IS NOT NULL
+"""
+
+DEACTIVATIONS_SQL = """
+SELECT action_type, action_ts, customer.c_id AS c_id,
+  CASE WHEN action_type = 'CLOSEACCT' THEN customer.account.ca_id END AS ca_id
+FROM customer_mgmt WHERE action_type IN ('INACT', 'CLOSEACCT')
+"""

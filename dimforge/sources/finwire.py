@@ -149,3 +149,34 @@ def company_references(finwire: DataFrame) -> DataFrame:
     tail = F.when(rtype == "SEC", _field(line, 161, None)).otherwise(_field(line, 187, None))
     return lines.select("file_name", rtype.alias("rec_type"), parse_stamp(F.substring(line, 1, 15)).alias("posting_ts"),
                         clean(tail).alias("co_name_or_cik"))
+
+
+# Reference SQL (DuckDB) for the three record parsers, used to test them.
+_CLEAN = "nullif(trim(substr(line, {s}, {n})), '')"
+_DATE = ("CASE WHEN regexp_full_match(trim(substr(line, {s}, {n})), '[0-9]{{8}}') "
+         "THEN CAST(try_strptime(trim(substr(line, {s}, {n})), '%Y%m%d') AS DATE) END")
+_STAMP = ("CASE WHEN regexp_full_match(substr(line, 1, 15), '[0-9]{8}-[0-9]{6}') "
+          "THEN try_strptime(substr(line, 1, 15), '%Y%m%d-%H%M%S') END")
+
+
+def _sql_field(name, start, length, target):
+    n = 1 << 30 if length is None else length
+    if target == "date":
+        return _DATE.format(s=start, n=n) + f" AS {name}"
+    if target is None:
+        return _CLEAN.format(s=start, n=n) + f" AS {name}"
+    t = {"bigint": "BIGINT", "int": "INTEGER"}.get(target, target.upper())
+    return f"TRY_CAST({_CLEAN.format(s=start, n=n)} AS {t}) AS {name}"
+
+
+def _records_sql(rec_type, layout, types, extra=""):
+    fields = ",\n  ".join(_sql_field(n, s, ln, types.get(n)) for n, s, ln in layout)
+    return (f"SELECT file_name, {_STAMP} AS posting_ts,\n  {fields}{extra}\nFROM finwire\n"
+            f"WHERE NOT contains(file_name, '_audit') AND substr(line, 16, 3) = '{rec_type}'")
+
+
+COMPANY_RECORDS_SQL = _records_sql("CMP", CMP_LAYOUT, CMP_TYPES)
+SECURITY_RECORDS_SQL = _records_sql(
+    "SEC", SEC_LAYOUT, SEC_TYPES,
+    extra=",\n  regexp_full_match(nullif(trim(substr(line, 161, 1073741824)), ''), '[0-9]+') AS ref_is_cik")
+FINANCIAL_RECORDS_SQL = _records_sql("FIN", FIN_LAYOUT, FIN_TYPES)
