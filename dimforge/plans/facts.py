@@ -161,3 +161,86 @@ def build_fact_market_history(market: DataFrame, dim_security: DataFrame, financ
 def _fact_market_history(wh: Warehouse) -> DataFrame:
     market = wh.source("daily_market").where(F.col("batch_id") == 1)
     return build_fact_market_history(market, wh.table("dim_security"), wh.table("financial"))
+
+
+def _facts_sql():
+    from dimforge.plans.dimensions import DIM_ACCOUNT_SQL, DIM_SECURITY_SQL, FINANCIAL_SQL
+    from dimforge.plans.trades import DIM_TRADE_SQL
+
+    cash = f"""
+WITH dim_account AS ({DIM_ACCOUNT_SQL}),
+c AS (SELECT DISTINCT * FROM cash_transaction WHERE batch_id = 1),
+d AS (SELECT ct_ca_id AS account_id, CAST(ct_dts AS DATE) AS balance_date, sum(ct_amt) AS net FROM c GROUP BY 1, 2)
+SELECT d.account_id, a.customer_id, d.balance_date,
+  CAST((SELECT sum(e.net) FROM d e WHERE e.account_id = d.account_id AND e.balance_date <= d.balance_date)
+       AS DECIMAL(18,2)) AS cash,
+  1 AS batch_id
+FROM d LEFT JOIN dim_account a ON a.account_id = d.account_id
+  AND a.effective_date <= d.balance_date AND d.balance_date < a.end_date
+"""
+    holdings = f"""
+WITH dim_trade AS ({DIM_TRADE_SQL}),
+h AS (SELECT DISTINCT * FROM holding_history WHERE batch_id = 1)
+SELECT h.hh_h_t_id AS trade_id, h.hh_t_id AS current_trade_id, t.account_id, t.customer_id, t.symbol, t.company_id,
+  t.close_ts, t.trade_price AS current_price, h.hh_after_qty AS current_holding, 1 AS batch_id
+FROM h JOIN dim_trade t ON t.trade_id = h.hh_t_id
+"""
+    # Watches by brute force: a placement opens a watch when the customer and symbol's
+    # latest earlier event (in time, placements first) is a removal or there is none; the
+    # watch ends at the first later removal.
+    watches = """
+WITH e AS (
+  SELECT DISTINCT w_c_id, w_s_symb, w_dts, w_action, CASE WHEN w_action = 'ACTV' THEN 0 ELSE 1 END AS r,
+    coalesce(cdc_dsn, -1) AS dsn, batch_id
+  FROM watch_history WHERE batch_id = 1 AND w_action IN ('ACTV', 'CNCL')),
+o AS (
+  SELECT e.*, (SELECT p.w_action FROM e p WHERE p.w_c_id = e.w_c_id AND p.w_s_symb = e.w_s_symb
+      AND (p.w_dts, p.r, p.batch_id, p.dsn) < (e.w_dts, e.r, e.batch_id, e.dsn)
+      ORDER BY p.w_dts DESC, p.r DESC, p.batch_id DESC, p.dsn DESC LIMIT 1) AS prev
+  FROM e)
+SELECT o.w_c_id AS customer_id, o.w_s_symb AS symbol, o.w_dts AS placed_ts, CAST(o.w_dts AS DATE) AS date_placed,
+  (SELECT CAST(min(x.w_dts) AS DATE) FROM e x WHERE x.w_c_id = o.w_c_id AND x.w_s_symb = o.w_s_symb
+     AND x.w_action = 'CNCL' AND (x.w_dts, x.r) > (o.w_dts, o.r)) AS date_removed,
+  o.batch_id
+FROM o WHERE o.w_action = 'ACTV' AND (o.prev IS NULL OR o.prev = 'CNCL')
+"""
+    market = f"""
+WITH dim_security AS ({DIM_SECURITY_SQL}),
+financial AS ({FINANCIAL_SQL}),
+m AS (
+  SELECT * FROM (SELECT DISTINCT * FROM daily_market WHERE batch_id = 1)
+  QUALIFY row_number() OVER (PARTITION BY dm_s_symb, dm_date ORDER BY cdc_dsn DESC NULLS LAST, dm_close DESC,
+                                   dm_high DESC, dm_low DESC, dm_vol DESC) = 1),
+w AS (
+  SELECT a.dm_s_symb, a.dm_date, max(b.dm_high) AS hi, min(b.dm_low) AS lo
+  FROM m a JOIN m b ON a.dm_s_symb = b.dm_s_symb AND b.dm_date BETWEEN a.dm_date - INTERVAL 364 DAY AND a.dm_date
+  GROUP BY 1, 2),
+x AS (
+  SELECT m.*, w.hi, w.lo,
+    (SELECT min(b.dm_date) FROM m b WHERE b.dm_s_symb = m.dm_s_symb AND b.dm_high = w.hi
+       AND b.dm_date BETWEEN m.dm_date - INTERVAL 364 DAY AND m.dm_date) AS hi_date,
+    (SELECT min(b.dm_date) FROM m b WHERE b.dm_s_symb = m.dm_s_symb AND b.dm_low = w.lo
+       AND b.dm_date BETWEEN m.dm_date - INTERVAL 364 DAY AND m.dm_date) AS lo_date
+  FROM m JOIN w USING (dm_s_symb, dm_date)),
+s AS (
+  SELECT x.*, s.company_id, s.dividend FROM x JOIN dim_security s ON s.symbol = x.dm_s_symb
+    AND s.effective_date <= x.dm_date AND x.dm_date < s.end_date),
+q AS (
+  SELECT s.*, (SELECT CASE WHEN count(*) = 4 THEN sum(f.fi_basic_eps) END FROM (
+      SELECT fi_basic_eps FROM financial f WHERE f.company_id = s.company_id
+        AND f.fi_qtr_start_date < date_trunc('quarter', s.dm_date)
+      ORDER BY f.fi_qtr_start_date DESC, f.fi_year DESC, f.fi_qtr DESC LIMIT 4) f) AS eps4
+  FROM s)
+SELECT dm_s_symb AS symbol, company_id, dm_date,
+  CASE WHEN eps4 <> 0 THEN CAST(dm_close AS DOUBLE) / CAST(eps4 AS DOUBLE) END AS pe_ratio,
+  CASE WHEN dm_close <> 0 THEN CAST(dividend AS DOUBLE) / CAST(dm_close AS DOUBLE) * 100 END AS yield,
+  hi AS fifty_two_week_high, hi_date AS fifty_two_week_high_date, lo AS fifty_two_week_low,
+  lo_date AS fifty_two_week_low_date, dm_close AS close_price, dm_high AS day_high, dm_low AS day_low,
+  dm_vol AS volume, batch_id
+FROM q
+"""
+    return cash, holdings, watches, market
+
+
+# Reference SQL (DuckDB) for the historical facts, used to test them.
+FACT_CASH_BALANCES_SQL, FACT_HOLDINGS_SQL, FACT_WATCHES_SQL, FACT_MARKET_HISTORY_SQL = _facts_sql()

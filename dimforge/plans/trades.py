@@ -123,3 +123,38 @@ def _dim_trade_batch(wh: Warehouse, batch_id: int) -> DataFrame:
     rows = wh.source("trade_feed").where(F.col("batch_id") == batch_id)
     return merge_trade_batch(wh.table("dim_trade", batch_id - 1), rows, batch_id,
                              wh.table("dim_account", batch_id), wh.table("dim_security"))
+
+
+def _dim_trade_sql() -> str:
+    from dimforge.plans.dimensions import DIM_ACCOUNT_SQL, DIM_SECURITY_SQL
+
+    return f"""
+WITH dim_account AS ({DIM_ACCOUNT_SQL}),
+dim_security AS ({DIM_SECURITY_SQL}),
+h AS (
+  SELECT th_t_id, min(th_dts) FILTER (WHERE th_st_id = 'PNDG') AS pndg,
+    min(th_dts) FILTER (WHERE th_st_id = 'SBMT') AS sbmt,
+    min(th_dts) FILTER (WHERE th_st_id IN ('CMPT', 'CNCL')) AS close_ts
+  FROM trade_history GROUP BY 1),
+t AS (
+  SELECT f.*, least(h.pndg, CASE WHEN f.t_tt_id IN ('TMB', 'TMS') THEN h.sbmt END) AS create_ts, h.close_ts
+  FROM trade_feed f LEFT JOIN h ON h.th_t_id = f.t_id WHERE f.batch_id = 1)
+SELECT t.t_id AS trade_id, t.t_ca_id AS account_id, a.customer_id, a.broker_id, t.t_s_symb AS symbol, s.company_id,
+  t.create_ts, t.close_ts,
+  CASE t.t_st_id WHEN 'ACTV' THEN 'Active' WHEN 'INAC' THEN 'Inactive' WHEN 'PNDG' THEN 'Pending'
+    WHEN 'SBMT' THEN 'Submitted' WHEN 'CMPT' THEN 'Completed' WHEN 'CNCL' THEN 'Canceled' ELSE t.t_st_id END AS status,
+  CASE t.t_tt_id WHEN 'TMB' THEN 'Market Buy' WHEN 'TMS' THEN 'Market Sell' WHEN 'TLB' THEN 'Limit Buy'
+    WHEN 'TLS' THEN 'Limit Sell' WHEN 'TSL' THEN 'Stop Loss' ELSE t.t_tt_id END AS type,
+  t.t_is_cash AS cash_flag, t.t_qty AS quantity, t.t_bid_price AS bid_price,
+  nullif(trim(t.t_exec_name), '') AS executed_by, t.t_trade_price AS trade_price, t.t_chrg AS fee,
+  t.t_comm AS commission, t.t_tax AS tax, t.batch_id
+FROM t
+LEFT JOIN dim_account a ON a.account_id = t.t_ca_id
+  AND a.effective_date <= CAST(t.create_ts AS DATE) AND CAST(t.create_ts AS DATE) < a.end_date
+LEFT JOIN dim_security s ON s.symbol = t.t_s_symb
+  AND s.effective_date <= CAST(t.create_ts AS DATE) AND CAST(t.create_ts AS DATE) < s.end_date
+"""
+
+
+# Reference SQL (DuckDB) for the historical trade dimension, used to test it.
+DIM_TRADE_SQL = _dim_trade_sql()
