@@ -457,3 +457,152 @@ def source_row_counts(tables: dict[str, DataFrame]) -> DataFrame:
                                                       "rows", "distinct_rows")
         out = part if out is None else out.unionByName(part)
     return out
+
+
+def _report_sql():
+    from dimforge.plans.dimensions import DIM_ACCOUNT_SQL, DIM_COMPANY_SQL, DIM_CUSTOMER_SQL, FINANCIAL_SQL
+    from dimforge.plans.facts import FACT_HOLDINGS_SQL, FACT_WATCHES_SQL
+    from dimforge.plans.trades import DIM_TRADE_SQL
+
+    out = {}
+    out["broker_trade_summary"] = f"""
+WITH dim_trade AS ({DIM_TRADE_SQL})
+SELECT broker_id, CAST(date_trunc('month', create_ts) AS DATE) AS month,
+  count(*) FILTER (WHERE status = 'Completed') AS completed, count(*) FILTER (WHERE status = 'Canceled') AS canceled,
+  CAST(coalesce(sum(trade_price * quantity) FILTER (WHERE status = 'Completed'), 0) AS DECIMAL(24,2)) AS traded_value,
+  CAST(coalesce(sum(coalesce(commission, 0)) FILTER (WHERE status = 'Completed'), 0) AS DECIMAL(20,2)) AS commission
+FROM dim_trade WHERE broker_id IS NOT NULL AND create_ts IS NOT NULL GROUP BY 1, 2
+"""
+    out["trade_completion_latency"] = f"""
+WITH dim_trade AS ({DIM_TRADE_SQL}),
+t AS (SELECT type, CAST(date_trunc('month', create_ts) AS DATE) AS month,
+        CAST(epoch(close_ts) - epoch(create_ts) AS BIGINT) AS seconds
+      FROM dim_trade WHERE status = 'Completed' AND create_ts IS NOT NULL AND close_ts IS NOT NULL),
+r AS (SELECT *, row_number() OVER (PARTITION BY type, month ORDER BY seconds) AS rn,
+        count(*) OVER (PARTITION BY type, month) AS n FROM t)
+SELECT type, month, count(*) AS trades, avg(seconds) AS avg_seconds, max(seconds) AS max_seconds,
+  min(seconds) FILTER (WHERE rn = (n + 1) // 2) AS median_seconds
+FROM r GROUP BY 1, 2
+"""
+    out["trade_status_timeline"] = """
+SELECT th_t_id AS trade_id, list(DISTINCT th_dts ORDER BY th_dts) AS status_times, min(th_dts) AS first_ts,
+  list(th_st_id ORDER BY th_dts, th_st_id) AS statuses
+FROM (SELECT DISTINCT * FROM trade_history) GROUP BY 1
+"""
+    out["cash_on_inactive_accounts"] = f"""
+WITH dim_account AS ({DIM_ACCOUNT_SQL}),
+c AS (SELECT DISTINCT ct_ca_id, ct_dts, ct_amt, ct_name FROM cash_transaction WHERE batch_id = 1)
+SELECT c.ct_ca_id, c.ct_dts, c.ct_amt, c.ct_name, a.status AS account_status
+FROM c LEFT JOIN dim_account a ON a.account_id = c.ct_ca_id
+  AND a.effective_date <= CAST(c.ct_dts AS DATE) AND CAST(c.ct_dts AS DATE) < a.end_date
+WHERE a.status IS NULL OR a.status = 'Inactive'
+"""
+    out["open_watches_current_customer"] = f"""
+WITH fact_watches AS ({FACT_WATCHES_SQL}), dim_customer AS ({DIM_CUSTOMER_SQL})
+SELECT w.customer_id, w.symbol, w.date_placed, c.status, c.tier
+FROM fact_watches w LEFT JOIN dim_customer c ON c.customer_id = w.customer_id AND c.is_current
+WHERE w.date_removed IS NULL
+"""
+    out["account_inactive_customer_flag"] = f"""
+WITH dim_account AS ({DIM_ACCOUNT_SQL}), dim_customer AS ({DIM_CUSTOMER_SQL})
+SELECT a.account_id, a.customer_id, a.status AS account_status,
+  CASE WHEN c.status IS NULL THEN NULL ELSE c.status = 'Inactive' END AS customer_inactive
+FROM dim_account a LEFT JOIN dim_customer c ON c.customer_id = a.customer_id AND c.is_current
+WHERE a.is_current
+"""
+    out["holdings_valuation"] = f"""
+WITH fact_holdings AS ({FACT_HOLDINGS_SQL}),
+p AS (SELECT account_id, symbol, current_holding AS position FROM fact_holdings
+      QUALIFY row_number() OVER (PARTITION BY account_id, symbol
+                                 ORDER BY close_ts DESC NULLS LAST, current_trade_id DESC) = 1),
+px AS (SELECT dm_s_symb AS symbol, arg_max(dm_close, (dm_date, dm_close)) AS close_price
+       FROM daily_market WHERE batch_id = 1 AND dm_date <= DATE '2016-12-30' GROUP BY 1)
+SELECT p.account_id, p.symbol, p.position, px.close_price,
+  CAST(p.position * px.close_price AS DECIMAL(22,2)) AS market_value
+FROM p LEFT JOIN px USING (symbol) WHERE p.position <> 0
+"""
+    out["trailing_four_quarter_eps"] = f"""
+WITH financial AS ({FINANCIAL_SQL})
+SELECT company_id, fi_year, fi_qtr,
+  CAST(coalesce(sum(fi_basic_eps) OVER w, 0) AS DECIMAL(14,2)) AS trailing_eps,
+  CAST(count(*) OVER w AS INTEGER) AS quarters_in_sum
+FROM financial WINDOW w AS (PARTITION BY company_id ORDER BY fi_year, fi_qtr ROWS BETWEEN 3 PRECEDING AND CURRENT ROW)
+"""
+    out["industry_quarter_earnings"] = f"""
+WITH financial AS ({FINANCIAL_SQL}), dim_company AS ({DIM_COMPANY_SQL})
+SELECT c.industry_id, f.fi_year, f.fi_qtr, count(*) AS companies,
+  CAST(sum(f.fi_revenue) AS DECIMAL(24,2)) AS revenue, CAST(sum(f.fi_net_earn) AS DECIMAL(24,2)) AS earnings,
+  count(*) FILTER (WHERE f.fi_net_earn < 0) AS loss_makers
+FROM financial f LEFT JOIN dim_company c ON c.company_id = f.company_id
+  AND c.effective_date <= f.fi_qtr_start_date AND f.fi_qtr_start_date < c.end_date
+GROUP BY 1, 2, 3
+"""
+    out["watch_to_trade_conversion"] = f"""
+WITH fact_watches AS ({FACT_WATCHES_SQL}), dim_account AS ({DIM_ACCOUNT_SQL}),
+own AS (SELECT DISTINCT account_id, customer_id FROM dim_account),
+w AS (SELECT w.*, EXISTS (SELECT 1 FROM trade_feed t JOIN own o ON o.account_id = t.t_ca_id
+        WHERE t.batch_id = 1 AND o.customer_id = w.customer_id AND t.t_s_symb = w.symbol
+          AND t.t_dts BETWEEN w.placed_ts AND w.placed_ts + INTERVAL 30 DAY) AS conv
+      FROM fact_watches w)
+SELECT symbol, count(*) AS watches, count(*) FILTER (WHERE conv) AS converted,
+  CAST(count(*) FILTER (WHERE conv) AS DOUBLE) / count(*) AS rate
+FROM w GROUP BY 1
+"""
+    out["customer_account_summary"] = f"""
+WITH dim_customer AS ({DIM_CUSTOMER_SQL}), dim_account AS ({DIM_ACCOUNT_SQL}),
+hv AS ({out["holdings_valuation"]}),
+acc AS (SELECT * FROM dim_account WHERE is_current),
+cash AS (SELECT ct_ca_id, sum(ct_amt) AS amt FROM (SELECT DISTINCT * FROM cash_transaction WHERE batch_id = 1)
+         GROUP BY 1)
+SELECT c.customer_id, c.status,
+  (SELECT count(*) FROM acc a WHERE a.customer_id = c.customer_id AND a.status = 'Active') AS active_accounts,
+  CAST(coalesce((SELECT sum(x.amt) FROM acc a JOIN cash x ON x.ct_ca_id = a.account_id
+                 WHERE a.customer_id = c.customer_id), 0) AS DECIMAL(20,2)) AS cash,
+  (SELECT count(*) FROM acc a JOIN hv ON hv.account_id = a.account_id WHERE a.customer_id = c.customer_id)
+    AS open_positions
+FROM dim_customer c WHERE c.is_current
+"""
+    out["customer_contact_cleanup"] = "SELECT cdc_dsn, c_id, CASE WHEN upper(trim(c_gndr)) IN ('F', 'M') " \
+        "THEN upper(trim(c_gndr)) ELSE 'U' END AS gender, " + ", ".join(
+            "CASE WHEN nullif(trim(c_local_{n}), '') IS NOT NULL THEN (CASE WHEN nullif(trim(c_ctry_{n}), '') IS NOT NULL "
+            "AND nullif(trim(c_area_{n}), '') IS NOT NULL THEN '+' || trim(c_ctry_{n}) || ' (' || trim(c_area_{n}) || ') ' "
+            "|| trim(c_local_{n}) WHEN nullif(trim(c_ctry_{n}), '') IS NULL AND nullif(trim(c_area_{n}), '') IS NOT NULL "
+            "THEN '(' || trim(c_area_{n}) || ') ' || trim(c_local_{n}) WHEN nullif(trim(c_ctry_{n}), '') IS NULL AND "
+            "nullif(trim(c_area_{n}), '') IS NULL THEN trim(c_local_{n}) END) || coalesce(nullif(trim(c_ext_{n}), ''), '') "
+            "END AS phone{n}".format(n=n) for n in (1, 2, 3)) + \
+        ", nullif(concat_ws(' ', nullif(trim(c_ctry_1), ''), nullif(trim(c_area_1), ''), nullif(trim(c_local_1), ''), " \
+        "nullif(trim(c_ext_1), '')), '') AS phone1_parts FROM customer_cdc"
+    out["prospect_customer_match"] = f"""
+WITH dim_customer AS ({DIM_CUSTOMER_SQL}),
+p AS (SELECT DISTINCT ON (nullif(trim(agency_id), '')) nullif(trim(agency_id), '') AS agency_id,
+        upper(nullif(trim(last_name), '')) AS ln, upper(nullif(trim(first_name), '')) AS fn,
+        upper(nullif(trim(address_line1), '')) AS a1, upper(nullif(trim(address_line2), '')) AS a2,
+        upper(nullif(trim(postal_code), '')) AS pc
+      FROM prospect WHERE batch_id = 1),
+c AS (SELECT customer_id, upper(last_name) AS ln, upper(first_name) AS fn, upper(address_line1) AS a1,
+        upper(address_line2) AS a2, upper(postal_code) AS pc FROM dim_customer WHERE is_current)
+SELECT p.agency_id, min(c.customer_id) AS customer_id, count(DISTINCT c.customer_id) AS match_count
+FROM p LEFT JOIN c ON c.ln = p.ln AND c.fn = p.fn AND c.a1 = p.a1 AND c.pc = p.pc AND c.a2 IS NOT DISTINCT FROM p.a2
+GROUP BY 1
+"""
+    out["trade_feed_validation"] = """
+SELECT t_id, batch_id, cdc_dsn, reasons FROM (
+  SELECT t_id, batch_id, cdc_dsn, nullif(concat_ws(',',
+    CASE WHEN (batch_id = 1 AND (cdc_flag IS NOT NULL OR cdc_dsn IS NOT NULL))
+           OR (batch_id <> 1 AND (coalesce(cdc_flag NOT IN ('I', 'U'), TRUE) OR cdc_dsn IS NULL)) THEN 'cdc_prefix' END,
+    CASE WHEN coalesce(t_st_id NOT IN ('PNDG', 'SBMT', 'CMPT', 'CNCL'), TRUE) THEN 'status' END,
+    CASE WHEN coalesce(t_tt_id NOT IN ('TMB', 'TMS', 'TLB', 'TLS', 'TSL'), TRUE) THEN 'type' END,
+    CASE WHEN t_qty IS NULL OR t_qty <= 0 THEN 'quantity' END,
+    CASE WHEN t_bid_price IS NULL OR t_bid_price < 0 THEN 'price' END,
+    CASE WHEN t_st_id = 'CMPT' AND t_trade_price IS NULL THEN 'completed_price' END), '') AS reasons
+  FROM trade_feed) WHERE reasons IS NOT NULL
+"""
+    out["heavy_hitter_accounts"] = """
+SELECT ct_ca_id AS account_id, count(*) AS rows_est, count(*) / (SELECT count(*) FROM cash_transaction) AS share
+FROM cash_transaction GROUP BY 1 HAVING count(*) >= 0.01 * (SELECT count(*) FROM cash_transaction)
+"""
+    return out
+
+
+# Reference SQL (DuckDB) for the reports above, keyed by result name.
+REPORT_SQL = _report_sql()
