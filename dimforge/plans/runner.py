@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import time
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,14 +19,27 @@ from pyspark.sql import functions as F
 from dimforge.plans import audit, storage
 from dimforge.plans.warehouse import Warehouse
 
-# Load order of the historical batch: reference dimensions first, then customers and
-# accounts, the prospect list (which needs current customers), trades and the facts.
-HISTORICAL_ORDER = ["dim_broker", "dim_company", "dim_security", "financial", "fact_market_history", "dim_customer",
-                    "dim_account", "prospect", "dim_trade", "fact_holdings", "fact_cash_balances", "fact_watches"]
-
-# Load order of an incremental batch.
-INCREMENTAL_ORDER = ["dim_customer", "dim_account", "dim_trade", "fact_cash_balances", "fact_holdings",
-                     "fact_watches", "fact_market_history", "prospect"]
+# Load waves of the historical batch.  Tables of one wave depend only on earlier waves,
+# so each wave's loads are submitted together as concurrent Spark jobs: companies and
+# the action-log dimensions first; then securities, financials, prospects (which need
+# current customers) and cash balances (which need accounts); then market history and
+# trades; then holdings (which need trades).
+HISTORICAL_WAVES = [
+    ["dim_broker", "dim_company", "dim_customer", "dim_account", "fact_watches"],
+    ["dim_security", "financial", "prospect", "fact_cash_balances"],
+    ["fact_market_history", "dim_trade"],
+    ["fact_holdings"],
+]
+
+# Load waves of an incremental batch.
+INCREMENTAL_WAVES = [
+    ["dim_customer", "dim_account", "fact_watches", "fact_market_history"],
+    ["dim_trade", "fact_cash_balances", "prospect"],
+    ["fact_holdings"],
+]
+
+HISTORICAL_ORDER = [n for wave in HISTORICAL_WAVES for n in wave]
+INCREMENTAL_ORDER = [n for wave in INCREMENTAL_WAVES for n in wave]
 
 # Tables whose row counts are tracked across batches.
 WAREHOUSE_TABLES = ["dim_customer", "dim_account", "dim_trade", "fact_cash_balances", "fact_holdings",
@@ -65,6 +79,16 @@ def order_for(batch_id: int) -> list[str]:
     return HISTORICAL_ORDER if batch_id == 1 else INCREMENTAL_ORDER
 
 
+def load_tables(wh: Warehouse, batch_id: int, max_parallel: int = 4) -> None:
+    """Publish every table of the batch, wave by wave, with a wave's loads running as
+    concurrent Spark jobs (the tasks of all of them share the cluster's slots)."""
+    waves = HISTORICAL_WAVES if batch_id == 1 else INCREMENTAL_WAVES
+    with ThreadPoolExecutor(max_workers=max_parallel) as pool:
+        for wave in waves:
+            for f in [pool.submit(wh.table, name, batch_id) for name in wave]:
+                f.result()
+
+
 def run_batch(wh: Warehouse, batch_id: int, run_id: str | None = None, scale: str = "") -> str:
     """Load one batch; returns ``skipped`` (already complete) or ``loaded``."""
     if is_complete(wh, batch_id):
@@ -72,8 +96,7 @@ def run_batch(wh: Warehouse, batch_id: int, run_id: str | None = None, scale: st
     if batch_id > 1 and not is_complete(wh, batch_id - 1):
         raise BatchOrderError(f"batch {batch_id} needs batch {batch_id - 1} to be complete first")
     started = time.time()
-    for name in order_for(batch_id):
-        wh.table(name, batch_id)
+    load_tables(wh, batch_id)
     checks = batch_checks(wh, batch_id)
     _publish_messages(wh, batch_id, "validation", audit.validation_messages(checks))
     if batch_id == 1:
@@ -124,6 +147,10 @@ def batch_output_rows(wh: Warehouse, batch_id: int) -> DataFrame:
     """Rows the batch wrote, summed over its tables (rows stamped with the batch)."""
     parts = []
     for n in order_for(batch_id):
+        seen = wh.written.get((n, batch_id))
+        if seen is not None:
+            parts.append(wh.spark.createDataFrame([(int(seen["batch_rows"]),)], "n bigint"))
+            continue
         t = wh.table(n, batch_id)
         if "batch_id" in t.columns:
             t = t.where(F.col("batch_id") == batch_id)

@@ -13,7 +13,8 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -52,16 +53,26 @@ def is_published(spark: SparkSession, path: str) -> bool:
     return _fs_exists(spark, f"{path}/_SUCCESS")
 
 
-def publish(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
+def publish(df: DataFrame, path: str, partition_by: list[str] | None = None, stats: dict | None = None,
+            batch_id: int | None = None) -> DataFrame:
     """Write ``df`` to ``path`` (a folder that must not hold a published version) and read it back.
 
     Reading back cuts the lineage, so later stages start from the stored table instead of
-    recomputing the whole plan.
+    recomputing the whole plan.  When ``stats`` is given, the write also counts (through
+    an observation, in the same pass) all rows and the rows stamped with ``batch_id``.
     """
     spark = df.sparkSession
     if not is_published(spark, path):
+        obs = None
+        if stats is not None:
+            obs = Observation()
+            stamped = (F.col("batch_id") == batch_id) if batch_id is not None and "batch_id" in df.columns \
+                else F.lit(True)
+            df = df.observe(obs, F.count(F.lit(1)).alias("rows"), F.count(F.when(stamped, 1)).alias("batch_rows"))
         w = df.write.mode("overwrite")
         if partition_by:
             w = w.partitionBy(*partition_by)
         w.parquet(path)
+        if obs is not None:
+            stats.update(obs.get)
     return spark.read.parquet(path)

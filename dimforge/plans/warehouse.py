@@ -9,6 +9,7 @@ off.  Tables that do not change after the historical load are read from batch 1.
 from __future__ import annotations
 
 import datetime as dt
+import threading
 import uuid
 from collections.abc import Callable
 
@@ -59,6 +60,10 @@ class Warehouse:
         self.batch_dates = dict(batch_dates or DEFAULT_BATCH_DATES)
         self.first_date = first_date
         self._tables: dict[tuple[str, int], DataFrame] = {}
+        # Row counts observed while writing each table version: {"rows", "batch_rows"}.
+        self.written: dict[tuple[str, int], dict] = {}
+        self._guard = threading.Lock()
+        self._locks: dict[tuple[str, int], threading.Lock] = {}
         # Identifies this warehouse's run in the run-metrics files.
         self.run_id = uuid.uuid4().hex[:6]
 
@@ -94,14 +99,20 @@ class Warehouse:
     def part(self, name: str, batch_id: int) -> DataFrame:
         """The stored version (or, for append-only tables, the rows) written by one batch."""
         key = (name, batch_id)
-        if key not in self._tables:
-            path = self.path(name, batch_id)
-            if storage.is_published(self.spark, path):
-                df = self.spark.read.parquet(path)
-            else:
-                built = HISTORICAL[name](self) if batch_id == 1 else INCREMENTAL[name](self, batch_id)
-                df = storage.publish(built, path)
-            self._tables[key] = df
+        with self._guard:
+            lock = self._locks.setdefault(key, threading.Lock())
+        # One builder per table version; other threads needing it wait for the result.
+        with lock:
+            if key not in self._tables:
+                path = self.path(name, batch_id)
+                if storage.is_published(self.spark, path):
+                    df = self.spark.read.parquet(path)
+                else:
+                    built = HISTORICAL[name](self) if batch_id == 1 else INCREMENTAL[name](self, batch_id)
+                    stats: dict = {}
+                    df = storage.publish(built, path, stats=stats, batch_id=batch_id)
+                    self.written[key] = stats
+                self._tables[key] = df
         return self._tables[key]
 
     def put(self, name: str, batch_id: int, df: DataFrame) -> DataFrame:
