@@ -487,3 +487,13 @@ def prospect_conversion_model(spark, d):
     from dimforge.plans.models import prospect_conversion_scores
 
     return prospect_conversion_scores(warehouse(spark, d).table("prospect", LAST_BATCH))
+
+
+def dim_date(spark, d):
+    """Calendar dimension over the span of dates the feeds cover."""
+    from dimforge.plans.calendar import date_dimension, feed_date_span
+
+    feeds = [(_src(spark, d, "trade_feed"), "t_dts"), (_src(spark, d, "cash_transaction"), "ct_dts"),
+             (_src(spark, d, "daily_market"), "dm_date"), (_src(spark, d, "customer_mgmt"), "action_ts"),
+             (_src(spark, d, "watch_history"), "w_dts"), (_src(spark, d, "trade_history"), "th_dts")]
+    return date_dimension(feed_date_span(feeds))
