@@ -356,17 +356,26 @@ def watch_to_trade_conversion(fact_watches: DataFrame, trades: DataFrame, dim_ac
     """Per symbol: watch placements followed within ``days`` by a trade in that symbol on an
     account the customer ever owned.
 
-    Trades are first reduced to distinct (customer, symbol, time) through the ownership
-    pairs, then joined to watches on (customer, symbol) with the time window as residual;
-    the semi-join keeps each watch once however many trades qualify."""
+    Trades are reduced to one row per (customer, symbol, day) holding the day's first and
+    last trade time.  Each watch probes the ``days + 1`` calendar days of its window with an
+    equi-join: a middle day converts if it has any trade, the first day if its last trade is
+    at or after the placement, the last day if its first trade is within the window.  The
+    work per watch is bounded by the window length, however many trades a busy customer
+    and symbol hold.
+    """
     owners = dim_account.select("account_id", "customer_id").distinct()
     t = (trades.where(F.col("batch_id") == 1)
                .select(F.col("t_ca_id").alias("account_id"), F.col("t_s_symb").alias("symbol"), "t_dts")
-               .join(owners, "account_id").select("customer_id", "symbol", "t_dts").distinct())
+               .join(owners, "account_id")
+               .groupBy("customer_id", "symbol", F.to_date("t_dts").alias("day"))
+               .agg(F.min("t_dts").alias("_first"), F.max("t_dts").alias("_last")))
     w = fact_watches.select("customer_id", "symbol", "placed_ts")
-    cond = ((w["customer_id"] == t["customer_id"]) & (w["symbol"] == t["symbol"])
-            & (t["t_dts"] >= w["placed_ts"]) & (t["t_dts"] <= w["placed_ts"] + F.expr(f"INTERVAL {days} DAYS")))
-    converted = w.join(t, cond, "left_semi").withColumn("_conv", F.lit(1))
+    until = F.col("placed_ts") + F.expr(f"INTERVAL {days} DAYS")
+    probes = w.select("customer_id", "symbol", "placed_ts",
+                      F.explode(F.sequence(F.to_date("placed_ts"), F.to_date(until))).alias("day"))
+    hits = probes.join(t, ["customer_id", "symbol", "day"]).where(
+        (F.col("_last") >= F.col("placed_ts")) & (F.col("_first") <= until))
+    converted = hits.select("customer_id", "symbol", "placed_ts").distinct().withColumn("_conv", F.lit(1))
     allw = w.join(converted, ["customer_id", "symbol", "placed_ts"], "left")
     return allw.groupBy("symbol").agg(F.count(F.lit(1)).alias("watches"),
                                       F.count("_conv").alias("converted")) \
@@ -446,15 +455,16 @@ def prospect_merge_view(prospect_table: DataFrame) -> DataFrame:
 # Feeds --------------------------------------------------------------------------------
 
 def source_row_counts(tables: dict[str, DataFrame]) -> DataFrame:
-    """Rows and distinct rows per source table and batch (tables without batches count as batch 1)."""
+    """Rows and distinct rows per source table and batch (tables without batches count as
+    batch 1).  One pass per table: rows are grouped by their full value (combined
+    map-side), then each group counts once for ``distinct_rows`` and ``n`` times for ``rows``."""
     out = None
     for name, df in tables.items():
         b = F.col("batch_id") if "batch_id" in df.columns else F.lit(1)
-        rows = df.groupBy(b.alias("batch_id")).agg(F.count(F.lit(1)).alias("rows"))
-        distinct = df.distinct().groupBy(b.alias("batch_id")).agg(F.count(F.lit(1)).alias("distinct_rows"))
-        part = rows.join(distinct, "batch_id").select(F.lit(name).alias("table_name"),
-                                                      F.col("batch_id").cast("int").alias("batch_id"),
-                                                      "rows", "distinct_rows")
+        groups = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+        part = groups.groupBy(b.cast("int").alias("batch_id")).agg(
+            F.sum("_n").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"))
+        part = part.select(F.lit(name).alias("table_name"), "batch_id", "rows", "distinct_rows")
         out = part if out is None else out.unionByName(part)
     return out
 
@@ -601,6 +611,13 @@ SELECT t_id, batch_id, cdc_dsn, reasons FROM (
 SELECT ct_ca_id AS account_id, count(*) AS rows_est, count(*) / (SELECT count(*) FROM cash_transaction) AS share
 FROM cash_transaction GROUP BY 1 HAVING count(*) >= 0.01 * (SELECT count(*) FROM cash_transaction)
 """
+    tables = [("finwire", False), ("customer_mgmt", False), ("customer_cdc", True), ("account_cdc", True),
+              ("hr_employee", False), ("trade_feed", True), ("trade_history", False), ("holding_history", True),
+              ("cash_transaction", True), ("daily_market", True), ("watch_history", True), ("prospect", True)]
+    out["source_row_counts"] = "\nUNION ALL\n".join(
+        f"SELECT '{t}' AS table_name, {'CAST(batch_id AS INTEGER)' if b else 'CAST(1 AS INTEGER)'} AS batch_id, "
+        f"CAST(sum(n) AS BIGINT) AS rows, count(*) AS distinct_rows "
+        f"FROM (SELECT *, count(*) AS n FROM {t} GROUP BY ALL) GROUP BY 2" for t, b in tables)
     return out
 
 
