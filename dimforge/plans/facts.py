@@ -163,18 +163,22 @@ def _fact_market_history(wh: Warehouse) -> DataFrame:
     return build_fact_market_history(market, wh.table("dim_security"), wh.table("financial"))
 
 
-def _facts_sql():
+def _facts_sql(upto: int = 1, account_sql: str | None = None):
+    """Reference SQL of the facts over batches 1..``upto`` (the historical rules applied to
+    all of those batches at once)."""
     from dimforge.plans.dimensions import DIM_ACCOUNT_SQL, DIM_SECURITY_SQL, FINANCIAL_SQL
     from dimforge.plans.trades import DIM_TRADE_SQL
 
+    account_sql = account_sql or DIM_ACCOUNT_SQL
     cash = f"""
-WITH dim_account AS ({DIM_ACCOUNT_SQL}),
-c AS (SELECT DISTINCT * FROM cash_transaction WHERE batch_id = 1),
-d AS (SELECT ct_ca_id AS account_id, CAST(ct_dts AS DATE) AS balance_date, sum(ct_amt) AS net FROM c GROUP BY 1, 2)
+WITH dim_account AS ({account_sql}),
+c AS (SELECT DISTINCT * FROM cash_transaction WHERE batch_id <= {upto}),
+d AS (SELECT ct_ca_id AS account_id, CAST(ct_dts AS DATE) AS balance_date, sum(ct_amt) AS net,
+        max(batch_id) AS batch_id FROM c GROUP BY 1, 2)
 SELECT d.account_id, a.customer_id, d.balance_date,
   CAST((SELECT sum(e.net) FROM d e WHERE e.account_id = d.account_id AND e.balance_date <= d.balance_date)
        AS DECIMAL(18,2)) AS cash,
-  1 AS batch_id
+  d.batch_id
 FROM d LEFT JOIN dim_account a ON a.account_id = d.account_id
   AND a.effective_date <= d.balance_date AND d.balance_date < a.end_date
 """
@@ -188,11 +192,11 @@ FROM h JOIN dim_trade t ON t.trade_id = h.hh_t_id
     # Watches by brute force: a placement opens a watch when the customer and symbol's
     # latest earlier event (in time, placements first) is a removal or there is none; the
     # watch ends at the first later removal.
-    watches = """
+    watches = f"""
 WITH e AS (
   SELECT DISTINCT w_c_id, w_s_symb, w_dts, w_action, CASE WHEN w_action = 'ACTV' THEN 0 ELSE 1 END AS r,
     coalesce(cdc_dsn, -1) AS dsn, batch_id
-  FROM watch_history WHERE batch_id = 1 AND w_action IN ('ACTV', 'CNCL')),
+  FROM watch_history WHERE batch_id <= {upto} AND w_action IN ('ACTV', 'CNCL')),
 o AS (
   SELECT e.*, (SELECT p.w_action FROM e p WHERE p.w_c_id = e.w_c_id AND p.w_s_symb = e.w_s_symb
       AND (p.w_dts, p.r, p.batch_id, p.dsn) < (e.w_dts, e.r, e.batch_id, e.dsn)
@@ -208,8 +212,8 @@ FROM o WHERE o.w_action = 'ACTV' AND (o.prev IS NULL OR o.prev = 'CNCL')
 WITH dim_security AS ({DIM_SECURITY_SQL}),
 financial AS ({FINANCIAL_SQL}),
 m AS (
-  SELECT * FROM (SELECT DISTINCT * FROM daily_market WHERE batch_id = 1)
-  QUALIFY row_number() OVER (PARTITION BY dm_s_symb, dm_date ORDER BY cdc_dsn DESC NULLS LAST, dm_close DESC,
+  SELECT * FROM (SELECT DISTINCT * FROM daily_market WHERE batch_id <= {upto})
+  QUALIFY row_number() OVER (PARTITION BY dm_s_symb, dm_date ORDER BY batch_id DESC, cdc_dsn DESC NULLS LAST, dm_close DESC,
                                    dm_high DESC, dm_low DESC, dm_vol DESC) = 1),
 w AS (
   SELECT a.dm_s_symb, a.dm_date, max(b.dm_high) AS hi, min(b.dm_low) AS lo

@@ -195,3 +195,102 @@ def apply_market_batch(history: DataFrame, all_rows: DataFrame, batch_id: int, d
 def _fact_market_batch(wh: Warehouse, batch_id: int) -> DataFrame:
     return apply_market_batch(wh.table("fact_market_history", batch_id - 1), wh.source("daily_market"), batch_id,
                               wh.table("dim_security"), wh.table("financial"))
+
+
+def _incremental_sql():
+    from dimforge.plans.dimensions import DIM_ACCOUNT_SQL, DIM_CUSTOMER_SQL, DIM_SECURITY_SQL
+    from dimforge.plans.trades import DIM_TRADE_SQL
+
+    batch_dates = "(VALUES (2, DATE '2017-01-03'), (3, DATE '2017-01-04')) AS bd(batch_id, batch_date)"
+    status = ("CASE {c} WHEN 'ACTV' THEN 'Active' WHEN 'INAC' THEN 'Inactive' WHEN 'PNDG' THEN 'Pending' "
+              "WHEN 'SBMT' THEN 'Submitted' WHEN 'CMPT' THEN 'Completed' WHEN 'CNCL' THEN 'Canceled' ELSE {c} END")
+    out = {}
+    out["dim_account_incremental"] = f"""
+WITH b1 AS ({DIM_ACCOUNT_SQL}),
+w AS (SELECT * FROM account_cdc WHERE batch_id IN (2, 3)
+      QUALIFY row_number() OVER (PARTITION BY ca_id, batch_id ORDER BY cdc_dsn DESC) = 1),
+v AS (
+  SELECT account_id, effective_date, batch_id, broker_id, customer_id, status, account_desc, tax_status FROM b1
+  UNION ALL
+  SELECT w.ca_id, bd.batch_date, w.batch_id, w.ca_b_id, w.ca_c_id, {status.format(c="w.ca_st_id")},
+    nullif(trim(w.ca_name), ''), CAST(w.ca_tax_st AS INTEGER)
+  FROM w JOIN {batch_dates} USING (batch_id))
+SELECT account_id, effective_date, coalesce(lead(effective_date) OVER x, DATE '9999-12-31') AS end_date,
+  lead(effective_date) OVER x IS NULL AS is_current, batch_id, broker_id, customer_id, status, account_desc, tax_status
+FROM v WINDOW x AS (PARTITION BY account_id ORDER BY effective_date)
+"""
+    phones = ", ".join(
+        f"CASE WHEN nullif(trim(c_local_{n}), '') IS NOT NULL THEN (CASE WHEN nullif(trim(c_ctry_{n}), '') IS NOT NULL "
+        f"AND nullif(trim(c_area_{n}), '') IS NOT NULL THEN '+' || trim(c_ctry_{n}) || ' (' || trim(c_area_{n}) || ') ' "
+        f"|| trim(c_local_{n}) WHEN nullif(trim(c_ctry_{n}), '') IS NULL AND nullif(trim(c_area_{n}), '') IS NOT NULL "
+        f"THEN '(' || trim(c_area_{n}) || ') ' || trim(c_local_{n}) WHEN nullif(trim(c_ctry_{n}), '') IS NULL AND "
+        f"nullif(trim(c_area_{n}), '') IS NULL THEN trim(c_local_{n}) END) || coalesce(nullif(trim(c_ext_{n}), ''), '') "
+        f"END AS phone{n}" for n in (1,))
+    out["dim_customer_incremental"] = f"""
+WITH b1 AS ({DIM_CUSTOMER_SQL}),
+w AS (SELECT * FROM customer_cdc WHERE batch_id IN (2, 3)
+      QUALIFY row_number() OVER (PARTITION BY c_id, batch_id ORDER BY cdc_dsn DESC) = 1),
+v AS (
+  SELECT customer_id, effective_date, batch_id, status, last_name, first_name, gender, tier, dob, address_line1, city,
+    phone1, email1, local_tax_id, national_tax_id FROM b1
+  UNION ALL
+  SELECT c_id, bd.batch_date, batch_id, {status.format(c="c_st_id")}, nullif(trim(c_l_name), ''),
+    nullif(trim(c_f_name), ''),
+    CASE WHEN upper(trim(c_gndr)) IN ('F', 'M') THEN upper(trim(c_gndr)) ELSE 'U' END, CAST(c_tier AS INTEGER), c_dob,
+    nullif(trim(c_adline1), ''), nullif(trim(c_city), ''), {phones}, nullif(trim(c_email_1), ''),
+    nullif(trim(c_lcl_tx_id), ''), nullif(trim(c_nat_tx_id), '')
+  FROM w JOIN {batch_dates} USING (batch_id))
+SELECT customer_id, effective_date, coalesce(lead(effective_date) OVER x, DATE '9999-12-31') AS end_date,
+  lead(effective_date) OVER x IS NULL AS is_current, batch_id, status, last_name, first_name, gender, tier, dob,
+  address_line1, city, phone1, email1, local_tax_id, national_tax_id
+FROM v WINDOW x AS (PARTITION BY customer_id ORDER BY effective_date)
+"""
+    out["dim_trade_incremental"] = f"""
+WITH old AS ({DIM_TRADE_SQL}),
+acc AS ({out["dim_account_incremental"]}),
+dim_security AS ({DIM_SECURITY_SQL}),
+w AS (SELECT * FROM trade_feed WHERE batch_id IN (2, 3)
+      QUALIFY row_number() OVER (PARTITION BY t_id, batch_id ORDER BY cdc_dsn DESC) = 1),
+ins AS (SELECT t_id, batch_id, min(t_dts) AS ts FROM trade_feed WHERE batch_id IN (2, 3) AND cdc_flag = 'I'
+        GROUP BY 1, 2),
+last AS (SELECT * FROM w QUALIFY row_number() OVER (PARTITION BY t_id ORDER BY batch_id DESC) = 1),
+firstb AS (SELECT t_id, min(batch_id) AS b FROM w GROUP BY 1),
+closing AS (SELECT t_id, arg_max(t_dts, batch_id) AS ts FROM w WHERE t_st_id IN ('CMPT', 'CNCL') GROUP BY 1),
+new AS (
+  SELECT w.t_id, w.t_ca_id AS account_id, w.t_s_symb AS symbol, ins.ts AS create_ts
+  FROM w JOIN firstb f ON f.t_id = w.t_id AND f.b = w.batch_id
+  LEFT JOIN ins ON ins.t_id = w.t_id AND ins.batch_id = w.batch_id
+  WHERE w.t_id NOT IN (SELECT trade_id FROM old))
+SELECT o.trade_id, o.account_id, o.symbol, o.create_ts, o.close_ts, o.status, o.type, o.trade_price, o.commission,
+  o.batch_id
+FROM old o WHERE o.trade_id NOT IN (SELECT t_id FROM w)
+UNION ALL
+SELECT l.t_id, coalesce(o.account_id, n.account_id), coalesce(o.symbol, n.symbol),
+  CASE WHEN o.trade_id IS NOT NULL THEN o.create_ts ELSE n.create_ts END,
+  coalesce(c.ts, o.close_ts),
+  {status.format(c="l.t_st_id")},
+  CASE l.t_tt_id WHEN 'TMB' THEN 'Market Buy' WHEN 'TMS' THEN 'Market Sell' WHEN 'TLB' THEN 'Limit Buy'
+    WHEN 'TLS' THEN 'Limit Sell' WHEN 'TSL' THEN 'Stop Loss' ELSE l.t_tt_id END,
+  l.t_trade_price, l.t_comm, l.batch_id
+FROM last l LEFT JOIN old o ON o.trade_id = l.t_id LEFT JOIN new n ON n.t_id = l.t_id
+LEFT JOIN closing c ON c.t_id = l.t_id
+"""
+    return out
+
+
+# Reference SQL (DuckDB) for the incremental dimensions after batch 3, used to test them:
+# each batch's winning change becomes a version on its batch date.
+INCREMENTAL_SQL = _incremental_sql()
+
+
+def _fact_incremental_sql():
+    cash, _, watches, market = fx._facts_sql(upto=3, account_sql=INCREMENTAL_SQL["dim_account_incremental"])
+    market = ("SELECT symbol, dm_date, close_price, fifty_two_week_high, fifty_two_week_high_date, fifty_two_week_low, "
+              f"fifty_two_week_low_date, pe_ratio, yield, volume, batch_id FROM ({market})")
+    return {"fact_cash_balances_incremental": cash, "fact_watches_incremental": watches,
+            "fact_market_history_incremental": market}
+
+
+# Reference SQL (DuckDB) for the incremental facts after batch 3: the historical rules
+# applied to batches 1-3 at once, which loading batch by batch must equal.
+FACT_INCREMENTAL_SQL = _fact_incremental_sql()
