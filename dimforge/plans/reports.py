@@ -623,3 +623,97 @@ FROM cash_transaction GROUP BY 1 HAVING count(*) >= 0.01 * (SELECT count(*) FROM
 
 # Reference SQL (DuckDB) for the reports above, keyed by result name.
 REPORT_SQL = _report_sql()
+
+
+def _more_sql():
+    from dimforge.plans.dimensions import DIM_ACCOUNT_SQL, DIM_CUSTOMER_SQL
+    from dimforge.plans.incremental import INCREMENTAL_SQL
+
+    out = {}
+    fields = ["c_l_name", "c_f_name", "c_gndr", "c_tier", "c_dob", "c_adline1", "c_city", "c_zipcode",
+              "c_prim_email", "c_lcl_tx_id", "c_nat_tx_id"]
+    paths = {"c_l_name": "customer.name.c_l_name", "c_f_name": "customer.name.c_f_name",
+             "c_gndr": "customer.c_gndr", "c_tier": "customer.c_tier", "c_dob": "customer.c_dob",
+             "c_adline1": "customer.address.c_adline1", "c_city": "customer.address.c_city",
+             "c_zipcode": "customer.address.c_zipcode", "c_prim_email": "customer.contact_info.c_prim_email",
+             "c_lcl_tx_id": "customer.tax_info.c_lcl_tx_id", "c_nat_tx_id": "customer.tax_info.c_nat_tx_id"}
+    typed = {"c_tier", "c_dob"}
+    sel = ", ".join(f"{paths[f]} AS {f}" if f in typed else f"nullif({paths[f]}, '') AS {f}" for f in fields)
+    agg = ", ".join(f"arg_max(a.{f}, (a.action_ts, a.p, a.{f})) FILTER (WHERE a.{f} IS NOT NULL) AS {f}"
+                    for f in fields)
+    # Brute force: each action looks back over all of its customer's actions up to its time.
+    out["customer_state_fill_forward"] = f"""
+WITH a AS (
+  SELECT row_number() OVER () AS rid, customer.c_id AS c_id, action_type, action_ts,
+    CASE WHEN action_type = 'NEW' THEN 0 ELSE 1 END AS p, {sel}
+  FROM customer_mgmt WHERE action_type IN ('NEW', 'UPDCUST'))
+SELECT r.c_id, r.action_type, r.action_ts, {agg}
+FROM a r JOIN a ON a.c_id = r.c_id AND a.action_ts <= r.action_ts
+GROUP BY r.rid, r.c_id, r.action_type, r.action_ts
+"""
+    out["account_broker_periods"] = """
+WITH a AS (
+  SELECT customer.account.ca_id AS account_id, CAST(action_ts AS DATE) AS d, action_ts,
+    customer.account.ca_b_id AS b
+  FROM customer_mgmt WHERE action_type IN ('NEW', 'ADDACCT', 'UPDACCT') AND customer.account.ca_b_id IS NOT NULL),
+daily AS (SELECT account_id, d, arg_max(b, (action_ts, b)) AS broker_id FROM a GROUP BY 1, 2),
+st AS (
+  SELECT account_id, broker_id, d AS start_date FROM daily
+  QUALIFY coalesce(lag(broker_id) OVER (PARTITION BY account_id ORDER BY d) <> broker_id, TRUE))
+SELECT account_id, broker_id, start_date, coalesce(lead(start_date) OVER w, DATE '9999-12-31') AS end_date,
+  lead(start_date) OVER w IS NULL AS is_current
+FROM st WINDOW w AS (PARTITION BY account_id ORDER BY start_date)
+"""
+    strings = ["last_name", "first_name", "middle_initial", "gender", "address_line1", "address_line2",
+               "postal_code", "city", "state", "country", "phone", "marital_status", "own_or_rent_flag", "employer"]
+    numbers = ["income", "number_cars", "number_children", "age", "credit_rating", "number_credit_cards", "net_worth"]
+    cleaned = ", ".join([f"nullif(trim({c}), '') AS {c}" for c in strings] + numbers)
+    nameplate = """nullif(concat_ws('+',
+    CASE WHEN net_worth > 1000000 OR income > 200000 THEN 'HighValue' END,
+    CASE WHEN number_children > 3 OR number_credit_cards > 5 THEN 'Expenses' END,
+    CASE WHEN age > 45 THEN 'Boomer' END,
+    CASE WHEN income < 50000 OR credit_rating < 600 OR net_worth < 100000 THEN 'MoneyAlert' END,
+    CASE WHEN number_cars > 3 OR number_credit_cards > 7 THEN 'Spender' END,
+    CASE WHEN age < 25 AND net_worth > 1000000 THEN 'Inherited' END), '')"""
+    out["prospect_load"] = f"""
+WITH dim_customer AS ({DIM_CUSTOMER_SQL}),
+p AS (SELECT DISTINCT ON (agency_id) * FROM (
+        SELECT DISTINCT nullif(trim(agency_id), '') AS agency_id, {cleaned} FROM prospect WHERE batch_id = 1)),
+c AS (SELECT DISTINCT upper(last_name) AS ln, upper(first_name) AS fn, upper(address_line1) AS a1,
+        upper(address_line2) AS a2, upper(postal_code) AS pc
+      FROM dim_customer WHERE is_current AND status = 'Active')
+SELECT agency_id, DATE '2016-12-30' AS record_date, DATE '2016-12-30' AS update_date, 1 AS batch_id,
+  EXISTS (SELECT 1 FROM c WHERE c.ln = upper(p.last_name) AND c.fn = upper(p.first_name)
+          AND c.a1 = upper(p.address_line1) AND c.pc = upper(p.postal_code)
+          AND c.a2 IS NOT DISTINCT FROM upper(p.address_line2)) AS is_customer,
+  {", ".join(["last_name", "first_name", "middle_initial", "gender", "address_line1", "address_line2",
+              "postal_code", "city", "state", "country", "phone", "income", "number_cars", "number_children",
+              "marital_status", "age", "credit_rating", "own_or_rent_flag", "employer", "number_credit_cards",
+              "net_worth"])},
+  {nameplate} AS marketing_nameplate
+FROM p
+"""
+    out["account_state_upsert"] = f"""
+WITH b1 AS ({DIM_ACCOUNT_SQL}),
+w AS (SELECT * FROM account_cdc WHERE batch_id BETWEEN 2 AND 3
+      QUALIFY row_number() OVER (PARTITION BY ca_id ORDER BY batch_id DESC, cdc_dsn DESC) = 1)
+SELECT account_id, broker_id, customer_id, status, account_desc, tax_status, batch_id
+FROM b1 WHERE is_current AND account_id NOT IN (SELECT ca_id FROM w)
+UNION ALL
+SELECT ca_id, ca_b_id, ca_c_id,
+  CASE ca_st_id WHEN 'ACTV' THEN 'Active' WHEN 'INAC' THEN 'Inactive' WHEN 'PNDG' THEN 'Pending'
+    WHEN 'SBMT' THEN 'Submitted' WHEN 'CMPT' THEN 'Completed' WHEN 'CNCL' THEN 'Canceled' ELSE ca_st_id END,
+  nullif(trim(ca_name), ''), CAST(ca_tax_st AS INTEGER), batch_id
+FROM w
+"""
+    out["stable_surrogate_keys"] = f"""
+WITH v AS ({INCREMENTAL_SQL["dim_customer_incremental"]})
+SELECT customer_id, effective_date, row_number() OVER (ORDER BY batch_id, customer_id, effective_date) AS sk_customer_id
+FROM v
+"""
+    return out
+
+
+# Reference SQL (DuckDB) for the action-log reports, the prospect load, the account
+# upsert and the surrogate keys.
+MORE_SQL = _more_sql()
