@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dimforge.functions.contact import format_phone, gender_code, phone_parts
-from dimforge.functions.dates import month_start
+from dimforge.functions.dates import month_start, seconds_between
 from dimforge.functions.marketing import all_matching_tags, first_matching_tag
 from dimforge.functions.text import blank_to_null
 from dimforge.operators.fill import patched_state_per_row
@@ -78,8 +78,7 @@ def trade_completion_latency(dim_trade: DataFrame) -> DataFrame:
     """Seconds from creation to completion per trade type and month (median: lower middle)."""
     t = dim_trade.where((F.col("status") == "Completed") & F.col("create_ts").isNotNull()
                         & F.col("close_ts").isNotNull())
-    secs = (F.unix_timestamp(F.col("close_ts").cast("timestamp"))
-            - F.unix_timestamp(F.col("create_ts").cast("timestamp")))
+    secs = seconds_between("create_ts", "close_ts")
     t = t.select("type", month_start("create_ts").alias("month"), secs.cast("bigint").alias("seconds"))
     stats = t.groupBy("type", "month").agg(
         F.count(F.lit(1)).alias("trades"),

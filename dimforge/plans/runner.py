@@ -143,32 +143,39 @@ def table_counts(wh: Warehouse, batches=(1, 2, 3)) -> DataFrame:
 METRIC_COLUMNS = ["run_id", "scale", "phase", "batch_id", "seconds", "rows", "source_rows"]
 
 
-def batch_output_rows(wh: Warehouse, batch_id: int) -> DataFrame:
-    """Rows the batch wrote, summed over its tables (rows stamped with the batch)."""
-    parts = []
+def batch_output_rows(wh: Warehouse, batch_id: int) -> int:
+    """Rows the batch wrote, summed over its tables (rows stamped with the batch).  Counts
+    observed during the writes are used; a table published by an earlier run is counted."""
+    total = 0
     for n in order_for(batch_id):
         seen = wh.written.get((n, batch_id))
         if seen is not None:
-            parts.append(wh.spark.createDataFrame([(int(seen["batch_rows"]),)], "n bigint"))
+            total += int(seen["batch_rows"])
             continue
         t = wh.table(n, batch_id)
         if "batch_id" in t.columns:
             t = t.where(F.col("batch_id") == batch_id)
-        parts.append(t.agg(F.count(F.lit(1)).alias("n")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.agg(F.sum("n").alias("rows"))
+        total += t.count()
+    return total
 
 
-def batch_source_rows(wh: Warehouse, batch_id: int) -> DataFrame:
-    parts = [wh.source(n).where(F.col("batch_id") == batch_id).agg(F.count(F.lit(1)).alias("n")) for n in BATCH_FEEDS]
-    if batch_id == 1:
-        parts += [wh.source(n).agg(F.count(F.lit(1)).alias("n")) for n in HISTORICAL_FEEDS]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.agg(F.sum("n").alias("source_rows"))
+def source_counts(wh: Warehouse) -> dict[tuple[str, int], int]:
+    """Rows per feed and batch, counted once per warehouse in a single job (feeds without
+    batches count as batch 1)."""
+    if getattr(wh, "_source_counts", None) is None:
+        parts = [wh.source(n).groupBy(F.col("batch_id").cast("int").alias("b")).agg(F.count(F.lit(1)).alias("n"))
+                 .select(F.lit(n).alias("feed"), "b", "n") for n in BATCH_FEEDS]
+        parts += [wh.source(n).agg(F.count(F.lit(1)).alias("n")).select(F.lit(n).alias("feed"), F.lit(1).alias("b"),
+                                                                          "n") for n in HISTORICAL_FEEDS]
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        wh._source_counts = {(r.feed, r.b): r.n for r in out.collect()}
+    return wh._source_counts
+
+
+def batch_source_rows(wh: Warehouse, batch_id: int) -> int:
+    return sum(n for (_, b), n in source_counts(wh).items() if b == batch_id)
 
 
 def metrics_dir(wh: Warehouse) -> str:
@@ -178,8 +185,8 @@ def metrics_dir(wh: Warehouse) -> str:
 def record_metrics(wh: Warehouse, batch_id: int, run_id: str, scale: str, seconds: float) -> None:
     """Append one result file (CSV with header) for the batch's phase of this run."""
     phase = "historical" if batch_id == 1 else "incremental"
-    rows = batch_output_rows(wh, batch_id).first()["rows"]
-    source_rows = batch_source_rows(wh, batch_id).first()["source_rows"]
+    rows = batch_output_rows(wh, batch_id)
+    source_rows = batch_source_rows(wh, batch_id)
     row = wh.spark.createDataFrame([(batch_id, round(seconds, 3), int(rows or 0), int(source_rows or 0))],
                                    "batch_id int, seconds double, rows bigint, source_rows bigint")
     path = f"{metrics_dir(wh)}/run={run_id}/scale={scale}/phase={phase}/batch={batch_id}"

@@ -94,12 +94,16 @@ def daily_cash_by_event_time(spark: SparkSession, folder: str, schema: StructTyp
     are dropped.  Update mode upserts each micro-batch's changed day totals, so the table
     holds finished days and the running totals of days still open.
     """
-    # Watermarks need a zoned timestamp; zone-less stamps are read as UTC wall-clock time.
-    rows = (read_stream(spark, folder, schema).withColumn("_event", F.col("ct_dts").cast("timestamp"))
+    # Watermarks need an instant; a zone-less stamp is taken as UTC wall-clock time, so
+    # day windows (aligned to UTC midnight) are calendar days whatever the session zone.
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    rows = (read_stream(spark, folder, schema)
+            .withColumn("_event", F.timestamp_seconds(F.timestamp_diff("SECOND", epoch, F.col("ct_dts"))))
             .withWatermark("_event", lateness).dropDuplicates())
+    day = F.date_from_unix_date(F.floor(F.unix_seconds(F.col("w.start")) / 86400).cast("int"))
     agg = (rows.groupBy(F.window("_event", "1 day").alias("w"))
                .agg(F.sum("ct_amt").cast("decimal(20,2)").alias("total"), F.count(F.lit(1)).alias("transactions"))
-               .select(F.to_date(F.col("w.start")).alias("day"), "total", "transactions"))
+               .select(day.alias("day"), "total", "transactions"))
     table = VersionedTable(spark, table_path)
     _run(agg.writeStream.outputMode("update").foreachBatch(upsert_sink(table, ["day"])), checkpoint)
     return table.latest()
