@@ -120,3 +120,24 @@ class Warehouse:
         out = storage.publish(df, self.path(name, batch_id))
         self._tables[(name, batch_id)] = out
         return out
+
+
+def register_tables(wh: Warehouse, database: str, batch_id: int, names: list[str]) -> list[str]:
+    """Expose the tables as they stand after ``batch_id`` in a catalog database, as external
+    Parquet tables over the published versions, so that they can be queried with SQL.
+
+    An append-only table is registered over all its batch parts, partitioned by ``batch``,
+    so a filter on ``batch`` prunes whole parts."""
+    spark = wh.spark
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    done = []
+    for name in names:
+        wh.table(name, batch_id)
+        spark.sql(f"DROP TABLE IF EXISTS {database}.{name}")
+        if name in APPEND_ONLY:
+            spark.catalog.createTable(f"{database}.{name}", path=f"{wh.root}/{name}", source="parquet")
+            spark.sql(f"MSCK REPAIR TABLE {database}.{name}")
+        else:
+            spark.catalog.createTable(f"{database}.{name}", path=wh.path(name, batch_id), source="parquet")
+        done.append(f"{database}.{name}")
+    return done

@@ -137,3 +137,19 @@ SELECT action_type, action_ts, customer.c_id AS c_id,
   CASE WHEN action_type = 'CLOSEACCT' THEN customer.account.ca_id END AS ca_id
 FROM customer_mgmt WHERE action_type IN ('INACT', 'CLOSEACCT')
 """
+
+
+# Element name of one action in the customer action document.
+ACTION_ROW_TAG = "Action"
+
+
+def write_actions_xml(actions: DataFrame, path: str, row_tag: str = ACTION_ROW_TAG) -> None:
+    """Write the action log as XML documents, one element per action (Spark's XML source;
+    each task writes its own file, so the write is parallel)."""
+    actions.write.format("xml").option("rowTag", row_tag).option("rootTag", "Actions").save(path)
+
+
+def read_actions_xml(spark, path: str, schema, row_tag: str = ACTION_ROW_TAG) -> DataFrame:
+    """Read action XML with a declared schema (no inference).  An absent element reads as
+    NULL and an empty one as an empty string; the loads treat both as "unchanged"."""
+    return spark.read.format("xml").option("rowTag", row_tag).option("mode", "FAILFAST").schema(schema).load(path)

@@ -21,22 +21,23 @@ PIPE_OPTIONS = {
 }
 
 
-def write_pipe(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write ``df`` as headerless ``|``-separated text; NULL becomes an empty field.
+def write_pipe(df: DataFrame, path: str, mode: str = "errorifexists", sep: str = "|") -> None:
+    """Write ``df`` as headerless ``sep``-separated text; NULL becomes an empty field.
 
     Values holding the separator, a quote or a line break are quoted (quotes doubled).
+    ``sep=","`` gives the comma-separated layout of the HR and prospect extracts.
     """
-    df.write.mode(mode).options(**PIPE_OPTIONS).csv(path)
+    df.write.mode(mode).options(**{**PIPE_OPTIONS, "sep": sep}).csv(path)
 
 
-def read_pipe(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """Read headerless ``|``-separated text with a declared schema (no inference).
+def read_pipe(spark: SparkSession, path: str, schema: StructType | str, sep: str = "|") -> DataFrame:
+    """Read headerless ``sep``-separated text with a declared schema (no inference).
 
     ``multiLine`` lets quoted values span line breaks; an empty field reads as NULL.
     """
     return (
         spark.read.schema(schema)
-        .options(**PIPE_OPTIONS)
+        .options(**{**PIPE_OPTIONS, "sep": sep})
         .option("multiLine", "true")
         .option("mode", "FAILFAST")
         .csv(path)

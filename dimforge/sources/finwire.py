@@ -180,3 +180,24 @@ SECURITY_RECORDS_SQL = _records_sql(
     "SEC", SEC_LAYOUT, SEC_TYPES,
     extra=",\n  regexp_full_match(nullif(trim(substr(line, 161, 1073741824)), ''), '[0-9]+') AS ref_is_cik")
 FINANCIAL_RECORDS_SQL = _records_sql("FIN", FIN_LAYOUT, FIN_TYPES)
+
+
+def to_lines(records: DataFrame, rec_type: str, layout, stamp: str = "posting_ts") -> DataFrame:
+    """Render typed records back into fixed-width lines of ``rec_type`` (the inverse of
+    ``records``): each field is written in its layout slot, left-aligned and space-padded;
+    dates as ``yyyyMMdd``, the stamp as ``yyyyMMdd-HHmmss``.  Returns one ``line`` column."""
+    parts = [F.date_format(F.col(stamp), "yyyyMMdd-HHmmss"), F.lit(rec_type)]
+    for name, _, length in layout:
+        dtype = dict(records.dtypes)[name]
+        value = F.date_format(F.col(name), "yyyyMMdd") if dtype == "date" else F.col(name).cast("string")
+        value = F.coalesce(value, F.lit(""))
+        parts.append(value if length is None else F.rpad(value, length, " "))
+    return records.select(F.concat(*parts).alias("line"))
+
+
+def read_lines(spark, path: str, file_name: bool = True) -> DataFrame:
+    """Read newswire text files as ``(file_name, line)`` rows, one per line."""
+    df = spark.read.text(path).withColumnRenamed("value", "line")
+    if file_name:
+        df = df.withColumn("file_name", F.regexp_extract(F.col("_metadata.file_name"), r"^([^.]+)", 1))
+    return df.select("file_name", "line") if file_name else df
