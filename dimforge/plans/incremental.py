@@ -19,7 +19,7 @@ from dimforge.operators.rows import latest_per_key
 from dimforge.operators.versions import apply_new_versions
 from dimforge.plans import facts as fx
 from dimforge.plans.dimensions import DIM_ACCOUNT_COLUMNS, DIM_CUSTOMER_COLUMNS
-from dimforge.plans.warehouse import Warehouse, incremental
+from dimforge.plans.warehouse import Warehouse, historical, incremental
 
 
 def next_key_start(versions: DataFrame, key: str) -> int:
@@ -98,6 +98,30 @@ def _dim_account_batch(wh: Warehouse, batch_id: int) -> DataFrame:
     return apply_account_batch(wh.table("dim_account", batch_id - 1), rows, batch_id, wh.batch_date(batch_id))
 
 
+# Current accounts (type 1) ------------------------------------------------------------
+
+ACCOUNT_CURRENT_COLUMNS = ["account_id", "broker_id", "customer_id", "status", "account_desc", "tax_status",
+                           "batch_id"]
+
+
+def upsert_accounts(current: DataFrame, cdc_rows: DataFrame) -> DataFrame:
+    """Type-1 upsert: the latest change per account replaces its whole row."""
+    changes = account_changes(cdc_rows).select(*ACCOUNT_CURRENT_COLUMNS)
+    kept = current.join(changes.select("account_id"), "account_id", "left_anti")
+    return kept.select(*ACCOUNT_CURRENT_COLUMNS).unionByName(changes)
+
+
+@historical("account_current")
+def _account_current(wh: Warehouse) -> DataFrame:
+    return wh.table("dim_account").where(F.col("is_current")).select(*ACCOUNT_CURRENT_COLUMNS)
+
+
+@incremental("account_current")
+def _account_current_batch(wh: Warehouse, batch_id: int) -> DataFrame:
+    rows = wh.source("account_cdc").where(F.col("batch_id") == batch_id)
+    return upsert_accounts(wh.table("account_current", batch_id - 1), rows)
+
+
 # Cash balances ----------------------------------------------------------------------
 
 def apply_cash_batch(balances: DataFrame, cash_rows: DataFrame, dim_account: DataFrame) -> DataFrame:

@@ -171,8 +171,8 @@ def stable_surrogate_keys(spark, d, batch_id: int = LAST_BATCH):
 
 
 def account_state_upsert(spark, d, batch_id: int = LAST_BATCH):
-    wh = warehouse(spark, d)
-    return rp.account_state_upsert(wh.table("dim_account"), _src(spark, d, "account_cdc"), batch_id)
+    """The current-account table after ``batch_id``, published per batch (type-1 upsert)."""
+    return warehouse(spark, d).table("account_current", batch_id)
 
 
 # Reports ------------------------------------------------------------------------------
@@ -299,9 +299,10 @@ def _run_all(spark, d, batches=(1, 2, 3)):
 
 
 def trade_feed_validation(spark, d):
-    from dimforge.plans import audit
-
-    return audit.trade_feed_validation(_src(spark, d, "trade_feed"))
+    """Quarantined trade rows of every batch with the rules they break (the trade loads take
+    only the passing rows)."""
+    q = warehouse(spark, d).table("trade_quarantine", LAST_BATCH)
+    return q.select("t_id", "batch_id", "cdc_dsn", "reasons")
 
 
 def data_quality_alerts(spark, d):

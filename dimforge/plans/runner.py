@@ -25,15 +25,15 @@ from dimforge.plans.warehouse import Warehouse
 # current customers) and cash balances (which need accounts); then market history and
 # trades; then holdings (which need trades).
 HISTORICAL_WAVES = [
-    ["dim_broker", "dim_company", "dim_customer", "dim_account", "fact_watches"],
-    ["dim_security", "financial", "prospect", "fact_cash_balances"],
+    ["dim_broker", "dim_company", "dim_customer", "dim_account", "fact_watches", "trade_quarantine"],
+    ["dim_security", "financial", "prospect", "fact_cash_balances", "account_current"],
     ["fact_market_history", "dim_trade"],
     ["fact_holdings"],
 ]
 
 # Load waves of an incremental batch.
 INCREMENTAL_WAVES = [
-    ["dim_customer", "dim_account", "fact_watches", "fact_market_history"],
+    ["dim_customer", "dim_account", "fact_watches", "fact_market_history", "trade_quarantine", "account_current"],
     ["dim_trade", "fact_cash_balances", "prospect"],
     ["fact_holdings"],
 ]
@@ -152,7 +152,7 @@ def batch_output_rows(wh: Warehouse, batch_id: int) -> int:
         if seen is not None:
             total += int(seen["batch_rows"])
             continue
-        t = wh.table(n, batch_id)
+        t = wh.part(n, batch_id)
         if "batch_id" in t.columns:
             t = t.where(F.col("batch_id") == batch_id)
         total += t.count()

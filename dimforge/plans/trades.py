@@ -62,7 +62,10 @@ def attach_trade_keys(trades: DataFrame, dim_account: DataFrame, dim_security: D
 
 def build_dim_trade(trade_rows: DataFrame, history: DataFrame, dim_account: DataFrame,
                     dim_security: DataFrame) -> DataFrame:
-    """One row per historical trade with lifecycle times and the dimension keys at creation."""
+    """One row per historical trade with lifecycle times and the dimension keys at creation.
+
+    Should the extract carry a trade more than once, its latest row (by status time) wins."""
+    trade_rows = latest_per_key(trade_rows, ["t_id"], ["t_dts"])
     t = trade_rows.join(trade_milestones(history), trade_rows["t_id"] == F.col("trade_id"), "left")
     shaped = t.select(
         F.col("t_id").alias("trade_id"), F.col("t_ca_id").alias("account_id"), F.col("t_s_symb").alias("symbol"),
@@ -70,9 +73,32 @@ def build_dim_trade(trade_rows: DataFrame, history: DataFrame, dim_account: Data
     return attach_trade_keys(shaped, dim_account, dim_security).select(*DIM_TRADE_COLUMNS)
 
 
+def batch_trade_rows(wh: Warehouse, batch_id: int) -> DataFrame:
+    """The batch's trade feed rows for the trade loads.  Failing rows are always written to
+    the quarantine table; with ``wh.quarantine_trades`` they are also kept out of the loads."""
+    from dimforge.plans.audit import validate_trade_feed
+
+    rows = wh.source("trade_feed").where(F.col("batch_id") == batch_id)
+    return validate_trade_feed(rows)[0] if wh.quarantine_trades else rows
+
+
+@historical("trade_quarantine")
+def _trade_quarantine(wh: Warehouse) -> DataFrame:
+    from dimforge.plans.audit import validate_trade_feed
+
+    return validate_trade_feed(wh.source("trade_feed").where(F.col("batch_id") == 1))[1]
+
+
+@incremental("trade_quarantine")
+def _trade_quarantine_batch(wh: Warehouse, batch_id: int) -> DataFrame:
+    from dimforge.plans.audit import validate_trade_feed
+
+    return validate_trade_feed(wh.source("trade_feed").where(F.col("batch_id") == batch_id))[1]
+
+
 @historical("dim_trade")
 def _dim_trade(wh: Warehouse) -> DataFrame:
-    rows = wh.source("trade_feed").where(F.col("batch_id") == 1)
+    rows = batch_trade_rows(wh, 1)
     return build_dim_trade(rows, wh.source("trade_history"), wh.table("dim_account"), wh.table("dim_security"))
 
 
@@ -120,7 +146,7 @@ def merge_trade_batch(dim_trade: DataFrame, batch_rows: DataFrame, batch_id: int
 
 @incremental("dim_trade")
 def _dim_trade_batch(wh: Warehouse, batch_id: int) -> DataFrame:
-    rows = wh.source("trade_feed").where(F.col("batch_id") == batch_id)
+    rows = batch_trade_rows(wh, batch_id)
     return merge_trade_batch(wh.table("dim_trade", batch_id - 1), rows, batch_id,
                              wh.table("dim_account", batch_id), wh.table("dim_security"))
 
@@ -138,7 +164,13 @@ h AS (
   FROM trade_history GROUP BY 1),
 t AS (
   SELECT f.*, least(h.pndg, CASE WHEN f.t_tt_id IN ('TMB', 'TMS') THEN h.sbmt END) AS create_ts, h.close_ts
-  FROM trade_feed f LEFT JOIN h ON h.th_t_id = f.t_id WHERE f.batch_id = 1)
+  FROM (SELECT * FROM trade_feed WHERE batch_id = 1
+        QUALIFY row_number() OVER (PARTITION BY t_id ORDER BY t_dts DESC NULLS LAST, cdc_flag DESC NULLS LAST,
+          cdc_dsn DESC NULLS LAST, t_dts DESC NULLS LAST, t_st_id DESC NULLS LAST, t_tt_id DESC NULLS LAST,
+          t_is_cash DESC NULLS LAST, t_s_symb DESC NULLS LAST, t_qty DESC NULLS LAST, t_bid_price DESC NULLS LAST,
+          t_ca_id DESC NULLS LAST, t_exec_name DESC NULLS LAST, t_trade_price DESC NULLS LAST, t_chrg DESC NULLS LAST,
+          t_comm DESC NULLS LAST, t_tax DESC NULLS LAST) = 1) f
+  LEFT JOIN h ON h.th_t_id = f.t_id)
 SELECT t.t_id AS trade_id, t.t_ca_id AS account_id, a.customer_id, a.broker_id, t.t_s_symb AS symbol, s.company_id,
   t.create_ts, t.close_ts,
   CASE t.t_st_id WHEN 'ACTV' THEN 'Active' WHEN 'INAC' THEN 'Inactive' WHEN 'PNDG' THEN 'Pending'

@@ -32,7 +32,7 @@ INCREMENTAL: dict[str, Callable[["Warehouse", int], DataFrame]] = {}
 
 # Append-only tables: each batch stores only its own rows; the table after batch b is the
 # union of the parts of batches 1..b (earlier parts are never rewritten).
-APPEND_ONLY = {"fact_holdings"}
+APPEND_ONLY = {"fact_holdings", "trade_quarantine"}
 
 
 def historical(name: str):
@@ -53,12 +53,16 @@ class Warehouse:
     """One brokerage warehouse built from the feeds in ``source_dir``."""
 
     def __init__(self, spark: SparkSession, source_dir: str, root: str | None = None,
-                 batch_dates: dict[int, dt.date] | None = None, first_date: dt.date = DEFAULT_FIRST_DATE):
+                 batch_dates: dict[int, dt.date] | None = None, first_date: dt.date = DEFAULT_FIRST_DATE,
+                 quarantine_trades: bool = False):
         self.spark = spark
         self.source_dir = source_dir
         self.root = root or storage.fresh_dir(spark, "warehouse")
         self.batch_dates = dict(batch_dates or DEFAULT_BATCH_DATES)
         self.first_date = first_date
+        # Keep trade rows that fail validation out of the trade loads (they are written to
+        # the quarantine table either way).
+        self.quarantine_trades = quarantine_trades
         self._tables: dict[tuple[str, int], DataFrame] = {}
         # Row counts observed while writing each table version: {"rows", "batch_rows"}.
         self.written: dict[tuple[str, int], dict] = {}

@@ -75,3 +75,18 @@ def test_surrogate_keys_dense_and_stable(wh):
     for r in rows:
         by_batch.setdefault(r.batch_id, []).append(r)
     assert max(r.sk_customer_id for r in by_batch[1]) < min(r.sk_customer_id for r in by_batch[2])
+
+
+def test_quarantined_trades_stay_out_when_asked(spark, data_root_dir):
+    import os
+
+    from dimforge.plans.warehouse import Warehouse
+
+    odd = os.path.join(data_root_dir, "odd")
+    strict = Warehouse(spark, odd, quarantine_trades=True)
+    bad = strict.table("trade_quarantine").where("batch_id = 1").select("t_id").distinct()
+    assert bad.count() > 0
+    loaded = strict.table("dim_trade").select(F.col("trade_id").alias("t_id"))
+    assert loaded.join(bad, "t_id").count() == 0
+    lenient = Warehouse(spark, odd)
+    assert lenient.table("dim_trade").count() == loaded.count() + bad.count()
