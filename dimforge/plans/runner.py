@@ -144,19 +144,18 @@ METRIC_COLUMNS = ["run_id", "scale", "phase", "batch_id", "seconds", "rows", "so
 
 
 def batch_output_rows(wh: Warehouse, batch_id: int) -> int:
-    """Rows the batch wrote, summed over its tables (rows stamped with the batch).  Counts
-    observed during the writes are used; a table published by an earlier run is counted."""
-    total = 0
+    """Rows the batch wrote, summed over its tables (rows stamped with the batch), counted
+    in one job over the published versions."""
+    parts = []
     for n in order_for(batch_id):
-        seen = wh.written.get((n, batch_id))
-        if seen is not None:
-            total += int(seen["batch_rows"])
-            continue
         t = wh.part(n, batch_id)
         if "batch_id" in t.columns:
             t = t.where(F.col("batch_id") == batch_id)
-        total += t.count()
-    return total
+        parts.append(t.agg(F.count(F.lit(1)).alias("n")))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return int(out.agg(F.sum("n")).first()[0] or 0)
 
 
 def source_counts(wh: Warehouse) -> dict[tuple[str, int], int]:
