@@ -226,8 +226,9 @@ def _incremental_sql():
     from dimforge.plans.trades import DIM_TRADE_SQL
 
     batch_dates = "(VALUES (2, DATE '2017-01-03'), (3, DATE '2017-01-04')) AS bd(batch_id, batch_date)"
-    status = ("CASE {c} WHEN 'ACTV' THEN 'Active' WHEN 'INAC' THEN 'Inactive' WHEN 'PNDG' THEN 'Pending' "
-              "WHEN 'SBMT' THEN 'Submitted' WHEN 'CMPT' THEN 'Completed' WHEN 'CNCL' THEN 'Canceled' ELSE {c} END")
+    status = "CASE {c} WHEN 'ACTV' THEN 'Active' WHEN 'INAC' THEN 'Inactive' ELSE {c} END"
+    trade_status = ("CASE {c} WHEN 'PNDG' THEN 'Pending' WHEN 'SBMT' THEN 'Submitted' WHEN 'CMPT' THEN 'Completed' "
+                    "WHEN 'CNCL' THEN 'Canceled' ELSE {c} END")
     out = {}
     out["dim_account_incremental"] = f"""
 WITH b1 AS ({DIM_ACCOUNT_SQL}),
@@ -292,7 +293,7 @@ UNION ALL
 SELECT l.t_id, coalesce(o.account_id, n.account_id), coalesce(o.symbol, n.symbol),
   CASE WHEN o.trade_id IS NOT NULL THEN o.create_ts ELSE n.create_ts END,
   coalesce(c.ts, o.close_ts),
-  {status.format(c="l.t_st_id")},
+  {trade_status.format(c="l.t_st_id")},
   CASE l.t_tt_id WHEN 'TMB' THEN 'Market Buy' WHEN 'TMS' THEN 'Market Sell' WHEN 'TLB' THEN 'Limit Buy'
     WHEN 'TLS' THEN 'Limit Sell' WHEN 'TSL' THEN 'Stop Loss' ELSE l.t_tt_id END,
   l.t_trade_price, l.t_comm, l.batch_id

@@ -700,8 +700,7 @@ SELECT account_id, broker_id, customer_id, status, account_desc, tax_status, bat
 FROM b1 WHERE is_current AND account_id NOT IN (SELECT ca_id FROM w)
 UNION ALL
 SELECT ca_id, ca_b_id, ca_c_id,
-  CASE ca_st_id WHEN 'ACTV' THEN 'Active' WHEN 'INAC' THEN 'Inactive' WHEN 'PNDG' THEN 'Pending'
-    WHEN 'SBMT' THEN 'Submitted' WHEN 'CMPT' THEN 'Completed' WHEN 'CNCL' THEN 'Canceled' ELSE ca_st_id END,
+  CASE ca_st_id WHEN 'ACTV' THEN 'Active' WHEN 'INAC' THEN 'Inactive' ELSE ca_st_id END,
   nullif(trim(ca_name), ''), CAST(ca_tax_st AS INTEGER), batch_id
 FROM w
 """

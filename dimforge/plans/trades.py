@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dimforge.functions.codes import MARKET_TRADE_TYPES, status_name, trade_type_name
+from dimforge.functions.codes import MARKET_TRADE_TYPES, trade_status_name, trade_type_name
 from dimforge.functions.text import clean
 from dimforge.operators.rows import latest_per_key
 from dimforge.operators.versions import join_as_of
@@ -37,7 +37,7 @@ def creation_time(type_col: str = "t_tt_id") -> F.Column:
 def trade_measures() -> list[F.Column]:
     """Decoded and cleaned trade attributes taken from a trade feed row."""
     return [
-        status_name("t_st_id").alias("status"),
+        trade_status_name("t_st_id").alias("status"),
         trade_type_name("t_tt_id").alias("type"),
         F.col("t_is_cash").alias("cash_flag"),
         F.col("t_qty").alias("quantity"),
@@ -173,8 +173,8 @@ t AS (
   LEFT JOIN h ON h.th_t_id = f.t_id)
 SELECT t.t_id AS trade_id, t.t_ca_id AS account_id, a.customer_id, a.broker_id, t.t_s_symb AS symbol, s.company_id,
   t.create_ts, t.close_ts,
-  CASE t.t_st_id WHEN 'ACTV' THEN 'Active' WHEN 'INAC' THEN 'Inactive' WHEN 'PNDG' THEN 'Pending'
-    WHEN 'SBMT' THEN 'Submitted' WHEN 'CMPT' THEN 'Completed' WHEN 'CNCL' THEN 'Canceled' ELSE t.t_st_id END AS status,
+  CASE t.t_st_id WHEN 'PNDG' THEN 'Pending' WHEN 'SBMT' THEN 'Submitted' WHEN 'CMPT' THEN 'Completed'
+    WHEN 'CNCL' THEN 'Canceled' ELSE t.t_st_id END AS status,
   CASE t.t_tt_id WHEN 'TMB' THEN 'Market Buy' WHEN 'TMS' THEN 'Market Sell' WHEN 'TLB' THEN 'Limit Buy'
     WHEN 'TLS' THEN 'Limit Sell' WHEN 'TSL' THEN 'Stop Loss' ELSE t.t_tt_id END AS type,
   t.t_is_cash AS cash_flag, t.t_qty AS quantity, t.t_bid_price AS bid_price,
