@@ -46,3 +46,26 @@ def date_dimension(span: DataFrame, partitions: int = 8) -> DataFrame:
         F.concat(year.cast("string"), F.lit(" Q"), qtr.cast("string")).alias("fiscal_qtr_desc"),
         F.lit(False).alias("holiday_flag"),
     )
+
+
+# Reference SQL (DuckDB) for the date dimension over the feeds' span, used to test it.
+DIM_DATE_SQL = """
+WITH span AS (
+  SELECT min(d) AS first, max(d) AS last FROM (
+    SELECT CAST(t_dts AS DATE) AS d FROM trade_feed UNION ALL SELECT CAST(ct_dts AS DATE) FROM cash_transaction
+    UNION ALL SELECT dm_date FROM daily_market UNION ALL SELECT CAST(action_ts AS DATE) FROM customer_mgmt
+    UNION ALL SELECT CAST(w_dts AS DATE) FROM watch_history UNION ALL SELECT CAST(th_dts AS DATE) FROM trade_history)),
+days AS (SELECT CAST(unnest(generate_series(first, last, INTERVAL 1 DAY)) AS DATE) AS d FROM span)
+SELECT CAST(strftime(d, '%Y%m%d') AS INTEGER) AS sk_date_id, d AS date_value,
+  strftime(d, '%B ') || day(d) || strftime(d, ', %Y') AS date_desc,
+  year(d) AS calendar_year_id, CAST(year(d) AS VARCHAR) AS calendar_year_desc,
+  year(d) * 10 + quarter(d) AS calendar_qtr_id, year(d) || ' Q' || quarter(d) AS calendar_qtr_desc,
+  year(d) * 100 + month(d) AS calendar_month_id, year(d) || ' ' || strftime(d, '%B') AS calendar_month_desc,
+  isoyear(d) * 100 + weekofyear(d) AS calendar_week_id,
+  isoyear(d) || '-W' || lpad(CAST(weekofyear(d) AS VARCHAR), 2, '0') AS calendar_week_desc,
+  isodow(d) AS day_of_week_num, strftime(d, '%A') AS day_of_week_desc,
+  year(d) AS fiscal_year_id, CAST(year(d) AS VARCHAR) AS fiscal_year_desc,
+  year(d) * 10 + quarter(d) AS fiscal_qtr_id, year(d) || ' Q' || quarter(d) AS fiscal_qtr_desc,
+  FALSE AS holiday_flag
+FROM days
+"""

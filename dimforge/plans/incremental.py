@@ -251,24 +251,29 @@ FROM v WINDOW x AS (PARTITION BY account_id ORDER BY effective_date)
         f"THEN '(' || trim(c_area_{n}) || ') ' || trim(c_local_{n}) WHEN nullif(trim(c_ctry_{n}), '') IS NULL AND "
         f"nullif(trim(c_area_{n}), '') IS NULL THEN trim(c_local_{n}) END) || coalesce(nullif(trim(c_ext_{n}), ''), '') "
         f"END AS phone{n}" for n in (1,))
-    out["dim_customer_incremental"] = f"""
+    out["_customer_versions"] = f"""
 WITH b1 AS ({DIM_CUSTOMER_SQL}),
 w AS (SELECT * FROM customer_cdc WHERE batch_id IN (2, 3)
       QUALIFY row_number() OVER (PARTITION BY c_id, batch_id ORDER BY cdc_dsn DESC) = 1),
 v AS (
   SELECT customer_id, effective_date, batch_id, status, last_name, first_name, gender, tier, dob, address_line1, city,
-    phone1, email1, local_tax_id, national_tax_id FROM b1
+    phone1, email1, local_tax_id, national_tax_id, address_line2, postal_code FROM b1
   UNION ALL
   SELECT c_id, bd.batch_date, batch_id, {status.format(c="c_st_id")}, nullif(trim(c_l_name), ''),
     nullif(trim(c_f_name), ''),
     CASE WHEN upper(trim(c_gndr)) IN ('F', 'M') THEN upper(trim(c_gndr)) ELSE 'U' END, CAST(c_tier AS INTEGER), c_dob,
     nullif(trim(c_adline1), ''), nullif(trim(c_city), ''), {phones}, nullif(trim(c_email_1), ''),
-    nullif(trim(c_lcl_tx_id), ''), nullif(trim(c_nat_tx_id), '')
+    nullif(trim(c_lcl_tx_id), ''), nullif(trim(c_nat_tx_id), ''), nullif(trim(c_adline2), ''),
+    nullif(trim(c_zipcode), '')
   FROM w JOIN {batch_dates} USING (batch_id))
-SELECT customer_id, effective_date, coalesce(lead(effective_date) OVER x, DATE '9999-12-31') AS end_date,
-  lead(effective_date) OVER x IS NULL AS is_current, batch_id, status, last_name, first_name, gender, tier, dob,
-  address_line1, city, phone1, email1, local_tax_id, national_tax_id
+SELECT *, coalesce(lead(effective_date) OVER x, DATE '9999-12-31') AS end_date,
+  lead(effective_date) OVER x IS NULL AS is_current
 FROM v WINDOW x AS (PARTITION BY customer_id ORDER BY effective_date)
+"""
+    out["dim_customer_incremental"] = f"""
+SELECT customer_id, effective_date, end_date, is_current, batch_id, status, last_name, first_name, gender, tier, dob,
+  address_line1, city, phone1, email1, local_tax_id, national_tax_id
+FROM ({out["_customer_versions"]})
 """
     out["dim_trade_incremental"] = f"""
 WITH old AS ({DIM_TRADE_SQL}),
@@ -306,6 +311,7 @@ LEFT JOIN closing c ON c.t_id = l.t_id
 # Reference SQL (DuckDB) for the incremental dimensions after batch 3, used to test them:
 # each batch's winning change becomes a version on its batch date.
 INCREMENTAL_SQL = _incremental_sql()
+CUSTOMER_VERSIONS_SQL = INCREMENTAL_SQL.pop("_customer_versions")
 
 
 def _fact_incremental_sql():

@@ -715,3 +715,61 @@ FROM v
 # Reference SQL (DuckDB) for the action-log reports, the prospect load, the account
 # upsert and the surrogate keys.
 MORE_SQL = _more_sql()
+
+
+def _quality_sql():
+    from dimforge.plans.dimensions import DIM_CUSTOMER_SQL
+    from dimforge.plans.facts import FACT_MARKET_HISTORY_SQL
+    from dimforge.plans.incremental import CUSTOMER_VERSIONS_SQL
+    from dimforge.plans.trades import DIM_TRADE_SQL
+
+    out = {}
+    out["data_quality_alerts"] = f"""
+WITH dim_customer AS ({DIM_CUSTOMER_SQL}), dim_trade AS ({DIM_TRADE_SQL}), fmh AS ({FACT_MARKET_HISTORY_SQL})
+SELECT DISTINCT 1 AS batch_id, message_text, message_data, 'Alert' AS message_type FROM (
+  SELECT 'Invalid customer tier' AS message_text,
+    'C_ID = ' || customer_id || ', C_TIER = ' || coalesce(CAST(tier AS VARCHAR), 'NULL') AS message_data
+  FROM dim_customer WHERE tier IS NULL OR tier NOT BETWEEN 1 AND 3
+  UNION ALL
+  SELECT 'DOB out of range', 'C_ID = ' || customer_id || ', C_DOB = ' || coalesce(CAST(dob AS VARCHAR), 'NULL')
+  FROM dim_customer WHERE dob < DATE '1900-01-01' OR dob > DATE '2016-12-30'
+  UNION ALL
+  SELECT 'Invalid trade commission', 'T_ID = ' || trade_id FROM dim_trade
+  WHERE status = 'Completed' AND commission > trade_price * quantity
+  UNION ALL
+  SELECT 'Invalid trade fee', 'T_ID = ' || trade_id FROM dim_trade
+  WHERE status = 'Completed' AND fee > trade_price * quantity
+  UNION ALL
+  SELECT 'No earnings for company', 'CO_ID = ' || company_id FROM fmh WHERE pe_ratio IS NULL)
+"""
+    strings = ["last_name", "first_name", "address_line1", "address_line2", "postal_code"]
+    numbers = ["income", "age", "net_worth", "number_children", "number_credit_cards", "credit_rating", "number_cars"]
+    merged = ", ".join([f"arg_max({c}, batch_id) FILTER (WHERE {c} IS NOT NULL) AS {c}" for c in strings + numbers])
+    cleaned = ", ".join([f"nullif(trim({c}), '') AS {c}" for c in strings] + numbers)
+    out["prospect_merge"] = f"""
+WITH cust AS ({CUSTOMER_VERSIONS_SQL}),
+p AS (SELECT DISTINCT nullif(trim(agency_id), '') AS agency_id, batch_id, {cleaned} FROM prospect),
+m AS (SELECT agency_id, min(batch_id) AS batch_id, {merged} FROM p GROUP BY agency_id),
+c AS (SELECT DISTINCT upper(last_name) AS ln, upper(first_name) AS fn, upper(address_line1) AS a1,
+        upper(address_line2) AS a2, upper(postal_code) AS pc FROM cust WHERE is_current AND status = 'Active')
+SELECT agency_id, batch_id,
+  CASE batch_id WHEN 1 THEN DATE '2016-12-30' WHEN 2 THEN DATE '2017-01-03' ELSE DATE '2017-01-04' END AS record_date,
+  CASE batch_id WHEN 1 THEN DATE '2016-12-30' WHEN 2 THEN DATE '2017-01-03' ELSE DATE '2017-01-04' END AS update_date,
+  EXISTS (SELECT 1 FROM c WHERE c.ln = upper(m.last_name) AND c.fn = upper(m.first_name)
+          AND c.a1 = upper(m.address_line1) AND c.pc = upper(m.postal_code)
+          AND c.a2 IS NOT DISTINCT FROM upper(m.address_line2)) AS is_customer,
+  last_name, first_name, address_line1, postal_code, income, age, net_worth,
+  nullif(concat_ws('+',
+    CASE WHEN net_worth > 1000000 OR income > 200000 THEN 'HighValue' END,
+    CASE WHEN number_children > 3 OR number_credit_cards > 5 THEN 'Expenses' END,
+    CASE WHEN age > 45 THEN 'Boomer' END,
+    CASE WHEN income < 50000 OR credit_rating < 600 OR net_worth < 100000 THEN 'MoneyAlert' END,
+    CASE WHEN number_cars > 3 OR number_credit_cards > 7 THEN 'Spender' END,
+    CASE WHEN age < 25 AND net_worth > 1000000 THEN 'Inherited' END), '') AS marketing_nameplate
+FROM m
+"""
+    return out
+
+
+# Reference SQL (DuckDB) for the quality alerts and the merged prospect list.
+QUALITY_SQL = _quality_sql()
