@@ -498,3 +498,27 @@ def dim_date(spark, d):
              (_src(spark, d, "daily_market"), "dm_date"), (_src(spark, d, "customer_mgmt"), "action_ts"),
              (_src(spark, d, "watch_history"), "w_dts"), (_src(spark, d, "trade_history"), "th_dts")]
     return date_dimension(feed_date_span(feeds))
+
+
+# Reference SQL (DuckDB): the rows the delimited round trip must give back.
+DELIMITED_ROUND_TRIP_SQL = """
+SELECT t_id, t_dts, nullif(t_st_id, '') AS t_st_id, nullif(t_exec_name, '') AS t_exec_name, t_trade_price, batch_id
+FROM trade_feed
+"""
+
+# Reference SQL (DuckDB): management chains walked one link at a time.
+BROKER_HIERARCHY_LEVELS_SQL = """
+WITH RECURSIVE e AS (
+  SELECT employee_id AS id,
+    CASE WHEN manager_id IN (SELECT employee_id FROM hr_employee) THEN manager_id END AS m FROM hr_employee),
+walk AS (
+  SELECT id AS start, id AS cur, 0 AS steps, [id] AS path, FALSE AS cyc FROM e
+  UNION ALL
+  SELECT w.start, e.m, w.steps + 1, list_append(w.path, e.m), list_contains(w.path, e.m)
+  FROM walk w JOIN e ON e.id = w.cur WHERE e.m IS NOT NULL AND NOT w.cyc)
+SELECT start AS employee_id,
+  CAST(CASE WHEN bool_or(cyc) THEN NULL ELSE max(steps) END AS INTEGER) AS level,
+  CASE WHEN bool_or(cyc) THEN NULL ELSE arg_max(cur, steps) END AS top_id,
+  bool_or(cyc) AS in_cycle
+FROM walk GROUP BY start
+"""
