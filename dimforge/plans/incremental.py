@@ -275,7 +275,7 @@ SELECT customer_id, effective_date, end_date, is_current, batch_id, status, last
   address_line1, city, phone1, email1, local_tax_id, national_tax_id
 FROM ({out["_customer_versions"]})
 """
-    out["dim_trade_incremental"] = f"""
+    out["_trades_after"] = f"""
 WITH old AS ({DIM_TRADE_SQL}),
 acc AS ({out["dim_account_incremental"]}),
 dim_security AS ({DIM_SECURITY_SQL}),
@@ -290,20 +290,39 @@ new AS (
   SELECT w.t_id, w.t_ca_id AS account_id, w.t_s_symb AS symbol, ins.ts AS create_ts
   FROM w JOIN firstb f ON f.t_id = w.t_id AND f.b = w.batch_id
   LEFT JOIN ins ON ins.t_id = w.t_id AND ins.batch_id = w.batch_id
-  WHERE w.t_id NOT IN (SELECT trade_id FROM old))
-SELECT o.trade_id, o.account_id, o.symbol, o.create_ts, o.close_ts, o.status, o.type, o.trade_price, o.commission,
-  o.batch_id
+  WHERE w.t_id NOT IN (SELECT trade_id FROM old)),
+newk AS (
+  SELECT n.*, a.customer_id, s.company_id FROM new n
+  LEFT JOIN acc a ON a.account_id = n.account_id
+    AND a.effective_date <= CAST(n.create_ts AS DATE) AND CAST(n.create_ts AS DATE) < a.end_date
+  LEFT JOIN dim_security s ON s.symbol = n.symbol
+    AND s.effective_date <= CAST(n.create_ts AS DATE) AND CAST(n.create_ts AS DATE) < s.end_date)
+SELECT o.trade_id, o.account_id, o.customer_id, o.symbol, o.company_id, o.create_ts, o.close_ts, o.status, o.type,
+  o.trade_price, o.commission, o.batch_id
 FROM old o WHERE o.trade_id NOT IN (SELECT t_id FROM w)
 UNION ALL
-SELECT l.t_id, coalesce(o.account_id, n.account_id), coalesce(o.symbol, n.symbol),
+SELECT l.t_id, coalesce(o.account_id, n.account_id), CASE WHEN o.trade_id IS NOT NULL THEN o.customer_id
+    ELSE n.customer_id END, coalesce(o.symbol, n.symbol),
+  CASE WHEN o.trade_id IS NOT NULL THEN o.company_id ELSE n.company_id END,
   CASE WHEN o.trade_id IS NOT NULL THEN o.create_ts ELSE n.create_ts END,
   coalesce(c.ts, o.close_ts),
   {trade_status.format(c="l.t_st_id")},
   CASE l.t_tt_id WHEN 'TMB' THEN 'Market Buy' WHEN 'TMS' THEN 'Market Sell' WHEN 'TLB' THEN 'Limit Buy'
     WHEN 'TLS' THEN 'Limit Sell' WHEN 'TSL' THEN 'Stop Loss' ELSE l.t_tt_id END,
   l.t_trade_price, l.t_comm, l.batch_id
-FROM last l LEFT JOIN old o ON o.trade_id = l.t_id LEFT JOIN new n ON n.t_id = l.t_id
+FROM last l LEFT JOIN old o ON o.trade_id = l.t_id LEFT JOIN newk n ON n.t_id = l.t_id
 LEFT JOIN closing c ON c.t_id = l.t_id
+"""
+    out["dim_trade_incremental"] = f"""
+SELECT trade_id, account_id, symbol, create_ts, close_ts, status, type, trade_price, commission, batch_id
+FROM ({out["_trades_after"]})
+"""
+    out["fact_holdings_incremental"] = f"""
+WITH t AS ({out["_trades_after"]}),
+h AS (SELECT DISTINCT * FROM holding_history WHERE batch_id <= 3)
+SELECT h.hh_h_t_id AS trade_id, h.hh_t_id AS current_trade_id, t.account_id, t.customer_id, t.symbol, t.close_ts,
+  t.trade_price AS current_price, h.hh_after_qty AS current_holding, h.batch_id
+FROM h JOIN t ON t.trade_id = h.hh_t_id
 """
     return out
 
@@ -312,6 +331,7 @@ LEFT JOIN closing c ON c.t_id = l.t_id
 # each batch's winning change becomes a version on its batch date.
 INCREMENTAL_SQL = _incremental_sql()
 CUSTOMER_VERSIONS_SQL = INCREMENTAL_SQL.pop("_customer_versions")
+TRADES_AFTER_SQL = INCREMENTAL_SQL.pop("_trades_after")
 
 
 def _fact_incremental_sql():
