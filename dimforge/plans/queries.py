@@ -522,3 +522,29 @@ SELECT start AS employee_id,
   bool_or(cyc) AS in_cycle
 FROM walk GROUP BY start
 """
+
+
+def _resolution_sql() -> str:
+    from dimforge.plans.dimensions import DIM_COMPANY_SQL
+
+    return f"""
+WITH dim_company AS ({DIM_COMPANY_SQL}),
+r AS (
+  SELECT file_name, substr(line, 16, 3) AS rec_type,
+    CASE WHEN regexp_full_match(substr(line, 1, 15), '[0-9]{{8}}-[0-9]{{6}}')
+         THEN try_strptime(substr(line, 1, 15), '%Y%m%d-%H%M%S') END AS posting_ts,
+    nullif(trim(CASE WHEN substr(line, 16, 3) = 'SEC' THEN substr(line, 161) ELSE substr(line, 187) END), '')
+      AS reference
+  FROM finwire WHERE NOT contains(file_name, '_audit') AND substr(line, 16, 3) IN ('SEC', 'FIN'))
+SELECT file_name, rec_type, posting_ts, reference,
+  CASE WHEN regexp_full_match(reference, '[0-9]+') THEN 'cik' ELSE 'name' END AS ref_kind,
+  (SELECT min(c.company_id) FROM dim_company c
+   WHERE c.effective_date <= CAST(r.posting_ts AS DATE) AND CAST(r.posting_ts AS DATE) < c.end_date
+     AND CASE WHEN regexp_full_match(r.reference, '[0-9]+') THEN c.company_id = TRY_CAST(r.reference AS BIGINT)
+              ELSE c.name = r.reference END) AS company_id
+FROM r
+"""
+
+
+# Reference SQL (DuckDB): each newswire reference resolved by a correlated lookup.
+FINWIRE_COMPANY_RESOLUTION_SQL = _resolution_sql()
