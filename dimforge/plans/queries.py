@@ -548,3 +548,17 @@ FROM r
 
 # Reference SQL (DuckDB): each newswire reference resolved by a correlated lookup.
 FINWIRE_COMPANY_RESOLUTION_SQL = _resolution_sql()
+
+
+# Book and lifecycle reports -----------------------------------------------------------
+
+def broker_book_value(spark, d):
+    return rp.broker_book_value(holdings_valuation(spark, d), warehouse(spark, d).table("dim_account"))
+
+
+def customer_tier_changes(spark, d):
+    return rp.customer_tier_changes(warehouse(spark, d).table("dim_customer"))
+
+
+def account_closures_by_broker(spark, d):
+    return rp.account_closures_by_broker(warehouse(spark, d).table("dim_account"))

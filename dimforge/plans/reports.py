@@ -773,3 +773,70 @@ FROM m
 
 # Reference SQL (DuckDB) for the quality alerts and the merged prospect list.
 QUALITY_SQL = _quality_sql()
+
+
+# Book and lifecycle reports -------------------------------------------------------------
+
+def broker_book_value(valuation: DataFrame, dim_account: DataFrame) -> DataFrame:
+    """Per broker: accounts holding open positions, positions, and their market value at the
+    end of the historical period (positions without a price add no value)."""
+    acc = dim_account.where(F.col("is_current")).select("account_id", "broker_id")
+    v = valuation.join(acc, "account_id", "left")
+    return v.groupBy("broker_id").agg(
+        F.countDistinct("account_id").alias("accounts"), F.count(F.lit(1)).alias("positions"),
+        F.coalesce(F.sum("market_value"), F.lit(0)).cast("decimal(24,2)").alias("market_value"))
+
+
+def customer_tier_changes(dim_customer: DataFrame) -> DataFrame:
+    """Per quarter: customers whose tier changed from one value to another between
+    consecutive versions (the quarter of the new version's effective date)."""
+    from dimforge.functions.dates import quarter_start
+
+    w = Window.partitionBy("customer_id").orderBy("effective_date")
+    v = dim_customer.select("customer_id", "effective_date", "tier", F.lag("tier").over(w).alias("from_tier"))
+    ch = v.where(F.col("from_tier").isNotNull() & F.col("tier").isNotNull() & (F.col("from_tier") != F.col("tier")))
+    return ch.groupBy(quarter_start("effective_date").alias("quarter"), "from_tier",
+                      F.col("tier").alias("to_tier")).agg(F.countDistinct("customer_id").alias("customers"))
+
+
+def account_closures_by_broker(dim_account: DataFrame) -> DataFrame:
+    """Per broker and month: accounts whose status turned from Active to Inactive."""
+    w = Window.partitionBy("account_id").orderBy("effective_date")
+    v = dim_account.select("account_id", "broker_id", "effective_date", "status",
+                           F.lag("status").over(w).alias("_prev"))
+    closed = v.where((F.col("_prev") == "Active") & (F.col("status") == "Inactive"))
+    return closed.groupBy("broker_id", month_start("effective_date").alias("month")).agg(
+        F.count(F.lit(1)).alias("closures"))
+
+
+def _book_sql():
+    from dimforge.plans.dimensions import DIM_ACCOUNT_SQL, DIM_CUSTOMER_SQL
+
+    return {
+        "broker_book_value": f"""
+WITH hv AS ({REPORT_SQL["holdings_valuation"]}), dim_account AS ({DIM_ACCOUNT_SQL})
+SELECT a.broker_id, count(DISTINCT hv.account_id) AS accounts, count(*) AS positions,
+  CAST(coalesce(sum(hv.market_value), 0) AS DECIMAL(24,2)) AS market_value
+FROM hv LEFT JOIN dim_account a ON a.account_id = hv.account_id AND a.is_current
+GROUP BY 1
+""",
+        "customer_tier_changes": f"""
+WITH v AS (SELECT customer_id, effective_date, tier,
+             lag(tier) OVER (PARTITION BY customer_id ORDER BY effective_date) AS from_tier
+           FROM ({DIM_CUSTOMER_SQL}))
+SELECT CAST(date_trunc('quarter', effective_date) AS DATE) AS quarter, from_tier, tier AS to_tier,
+  count(DISTINCT customer_id) AS customers
+FROM v WHERE from_tier IS NOT NULL AND tier IS NOT NULL AND from_tier <> tier GROUP BY 1, 2, 3
+""",
+        "account_closures_by_broker": f"""
+WITH v AS (SELECT account_id, broker_id, effective_date, status,
+             lag(status) OVER (PARTITION BY account_id ORDER BY effective_date) AS prev
+           FROM ({DIM_ACCOUNT_SQL}))
+SELECT broker_id, CAST(date_trunc('month', effective_date) AS DATE) AS month, count(*) AS closures
+FROM v WHERE prev = 'Active' AND status = 'Inactive' GROUP BY 1, 2
+""",
+    }
+
+
+# Reference SQL (DuckDB) for the book and lifecycle reports.
+BOOK_SQL = _book_sql()

@@ -79,7 +79,7 @@ def order_for(batch_id: int) -> list[str]:
     return HISTORICAL_ORDER if batch_id == 1 else INCREMENTAL_ORDER
 
 
-def load_tables(wh: Warehouse, batch_id: int, max_parallel: int = 4) -> None:
+def load_tables(wh: Warehouse, batch_id: int, max_parallel: int = 6) -> None:
     """Publish every table of the batch, wave by wave, with a wave's loads running as
     concurrent Spark jobs (the tasks of all of them share the cluster's slots)."""
     waves = HISTORICAL_WAVES if batch_id == 1 else INCREMENTAL_WAVES
