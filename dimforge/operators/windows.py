@@ -13,21 +13,55 @@ def rolling_extremes(df: DataFrame, keys: Sequence[str], date: str, high: str, l
     """Highest ``high`` and lowest ``low`` per key over ``[date - days, date]``, each with the
     earliest date on which it was reached.
 
-    Input must hold one row per key and date (reduce first), which bounds a frame to
-    ``days + 1`` rows.  The extreme and its earliest date come from one ``max``/``min`` over
-    a struct, so no self-join is needed: ``max((high, -day))`` picks the highest value and,
-    among equal values, the smallest day number.
+    Input must hold one row per key and date.  The extreme and its earliest date come from
+    ``max``/``min`` over a struct: ``max((high, -day))`` picks the highest value and, among
+    equal values, the smallest day number.
+
+    The windows are computed by block decomposition rather than a sliding frame (which
+    would re-aggregate the whole frame for every row).  Days are cut into blocks of
+    ``days + 1``; a window then is a suffix of the previous block plus a prefix of its own
+    block.  Prefix extremes come from a running window over the row's own block; suffix
+    extremes from a running window, in reverse day order, over the previous block, read
+    at the window's start by a probe copy of the row placed in that block.  Both are
+    running aggregates over partitions of at most one block per key, so the cost is
+    linear in the rows whatever the window length, and a busy key is spread over blocks.
     """
+    size = days + 1
     dn = F.unix_date(F.col(date))
-    w = Window.partitionBy(*keys).orderBy(dn).rangeBetween(-days, 0)
-    hi = F.max(F.struct(F.col(high).alias("v"), (-dn).alias("d"))).over(w)
-    lo = F.min(F.struct(F.col(low).alias("v"), dn.alias("d"))).over(w)
-    return (df.withColumn("_hi", hi).withColumn("_lo", lo)
-              .withColumn(f"{prefix}high", F.col("_hi.v"))
-              .withColumn(f"{prefix}high_date", F.date_from_unix_date(-F.col("_hi.d")))
-              .withColumn(f"{prefix}low", F.col("_lo.v"))
-              .withColumn(f"{prefix}low_date", F.date_from_unix_date(F.col("_lo.d")))
-              .drop("_hi", "_lo"))
+    rows = df.withColumn("_dn", dn)
+    hi_s = F.struct(F.col(high).alias("v"), (-F.col("_dn")).alias("d"))
+    lo_s = F.struct(F.col(low).alias("v"), F.col("_dn").alias("d"))
+    # Data rows in their own block, and probe rows (values NULL) at the window start.
+    data = rows.select(*keys, "_dn", F.floor(F.col("_dn") / size).cast("bigint").alias("_blk"),
+                       F.col("_dn").alias("_at"), F.lit(False).alias("_probe"), hi_s.alias("_h"), lo_s.alias("_l"))
+    probe = rows.select(*keys, F.col("_dn"), F.floor((F.col("_dn") - days) / size).cast("bigint").alias("_blk"),
+                        (F.col("_dn") - days).alias("_at"), F.lit(True).alias("_probe"),
+                        F.lit(None).cast(data.schema["_h"].dataType).alias("_h"),
+                        F.lit(None).cast(data.schema["_l"].dataType).alias("_l"))
+    both = data.unionByName(probe)
+    part = [*keys, "_blk"]
+    # Prefix within the block (data rows up to this day) and suffix within the block (data
+    # rows from this day on; at equal days data rows come first).
+    w_pre = Window.partitionBy(*part).orderBy(F.col("_at"), F.col("_probe")).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    w_suf = Window.partitionBy(*part).orderBy(F.col("_at").desc(), F.col("_probe")).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    scored = both.select(*keys, "_dn", "_probe", "_blk", F.floor(F.col("_dn") / size).cast("bigint").alias("_own"),
+                         F.max("_h").over(w_pre).alias("_ph"), F.min("_l").over(w_pre).alias("_pl"),
+                         F.max("_h").over(w_suf).alias("_sh"), F.min("_l").over(w_suf).alias("_sl"))
+    # A data row contributes its block prefix; a probe row contributes the suffix of the
+    # start block when the window reaches back into an earlier block.
+    contrib = scored.select(
+        *keys, "_dn",
+        F.when(~F.col("_probe"), F.col("_ph")).when(F.col("_blk") < F.col("_own"), F.col("_sh")).alias("_h"),
+        F.when(~F.col("_probe"), F.col("_pl")).when(F.col("_blk") < F.col("_own"), F.col("_sl")).alias("_l"))
+    ext = contrib.groupBy(*keys, "_dn").agg(F.max("_h").alias("_hi"), F.min("_l").alias("_lo"))
+    out = rows.join(ext, [*keys, "_dn"])
+    return (out.withColumn(f"{prefix}high", F.col("_hi.v"))
+               .withColumn(f"{prefix}high_date", F.date_from_unix_date(-F.col("_hi.d")))
+               .withColumn(f"{prefix}low", F.col("_lo.v"))
+               .withColumn(f"{prefix}low_date", F.date_from_unix_date(F.col("_lo.d")))
+               .drop("_hi", "_lo", "_dn"))
 
 
 def trailing_sum(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str,

@@ -168,3 +168,20 @@ def test_split_by_rules(spark):
     ok, bad = split_by_rules(df, rules)
     assert [r.a for r in ok.collect()] == [1]
     assert sorted((r.a or 0, r.reasons) for r in bad.collect()) == [(0, "a_missing,b_negative"), (2, "b_negative")]
+
+
+def test_rolling_extremes_match_brute_force(spark):
+    rng = random.Random(5)
+    rows = []
+    for key in ("A", "B"):
+        for n in sorted(rng.sample(range(0, 1500), 400)):
+            rows.append((key, day(n), rng.randrange(10), rng.randrange(10)))  # few values: many ties
+    df = spark.createDataFrame(rows, "s string, d date, hi int, lo int")
+    got = {(r.s, r.d): (r.high, r.high_date, r.low, r.low_date)
+           for r in rolling_extremes(df, ["s"], "d", "hi", "lo").collect()}
+    for s, d, _, _ in rows:
+        win = [(dd, h, lo) for ss, dd, h, lo in rows if ss == s and d - dt.timedelta(days=364) <= dd <= d]
+        hi = max(h for _, h, _ in win)
+        lo = min(v for _, _, v in win)
+        expected = (hi, min(dd for dd, h, _ in win if h == hi), lo, min(dd for dd, _, v in win if v == lo))
+        assert got[(s, d)] == expected
