@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from dimforge.functions.contact import format_phone, gender_code, phone_digits, phone_parts
 from dimforge.functions.dates import parse_stamp, parse_ymd

@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 import random
 
-from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from dimforge.operators.fill import patched_state_per_row
