@@ -86,27 +86,52 @@ def cash_balances(spark: SparkSession, folder: str, schema: StructType, checkpoi
 
 
 def daily_cash_by_event_time(spark: SparkSession, folder: str, schema: StructType, checkpoint: str,
-                             table_path: str, lateness: str = "7 days") -> DataFrame:
-    """Per-day cash totals by event time, accepting rows up to ``lateness`` late.
+                             table_path: str, lateness_days: int = 7) -> DataFrame:
+    """Per-day cash totals by event time, accepting rows up to ``lateness_days`` late.
 
     An event-time watermark bounds the state (de-duplication and day totals): a day is
-    final once the watermark passes its end, its state is evicted and later rows for it
-    are dropped.  Update mode upserts each micro-batch's changed day totals, so the table
-    holds finished days and the running totals of days still open.
+    final once the watermark passes its end; its state is evicted and later rows for it are
+    dropped.  Each micro-batch upserts the changed running totals into ``<table>/running``
+    and appends the days that became final (day end at or before the latest event time
+    minus the lateness, the watermark's own rule) to ``<table>/finished``, once each.  The result is the finished
+    days plus the running totals of the days still open.
     """
     # Watermarks need an instant; a zone-less stamp is taken as UTC wall-clock time, so
     # day windows (aligned to UTC midnight) are calendar days whatever the session zone.
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
     rows = (read_stream(spark, folder, schema)
             .withColumn("_event", F.timestamp_seconds(F.timestamp_diff("SECOND", epoch, F.col("ct_dts"))))
-            .withWatermark("_event", lateness).dropDuplicates())
+            .withWatermark("_event", f"{lateness_days} days").dropDuplicates())
     day = F.date_from_unix_date(F.floor(F.unix_seconds(F.col("w.start")) / 86400).cast("int"))
     agg = (rows.groupBy(F.window("_event", "1 day").alias("w"))
-               .agg(F.sum("ct_amt").cast("decimal(20,2)").alias("total"), F.count(F.lit(1)).alias("transactions"))
-               .select(day.alias("day"), "total", "transactions"))
-    table = VersionedTable(spark, table_path)
-    _run(agg.writeStream.outputMode("update").foreachBatch(upsert_sink(table, ["day"])), checkpoint)
-    return table.latest()
+               .agg(F.sum("ct_amt").cast("decimal(20,2)").alias("total"), F.count(F.lit(1)).alias("transactions"),
+                    F.max("ct_dts").alias("last_event"))
+               .select(day.alias("day"), "total", "transactions", "last_event"))
+    running = VersionedTable(spark, f"{table_path}/running")
+    finished = VersionedTable(spark, f"{table_path}/finished")
+    upsert = upsert_sink(running, ["day"])
+
+    def sink(batch: DataFrame, epoch_id: int) -> None:
+        upsert(batch, epoch_id)
+        if epoch_id + 1 in finished.versions():
+            return
+        totals = running.latest()
+        latest = totals.agg(F.max("last_event")).first()[0]
+        # The same rule as the watermark: a day is final once its end plus the lateness is
+        # at or before the latest event time seen.
+        closed = totals.where(
+            F.date_add(F.col("day"), 1 + lateness_days).cast("timestamp_ntz") <= F.lit(latest).cast("timestamp_ntz"))
+        done = finished.union()
+        if done is not None:
+            closed = closed.join(done.select("day"), "day", "left_anti")
+        finished.commit(epoch_id + 1, closed)
+
+    _run(agg.writeStream.outputMode("update").foreachBatch(sink), checkpoint)
+    done = finished.union()
+    totals = running.latest()
+    open_days = totals if done is None else totals.join(done.select("day"), "day", "left_anti")
+    out = open_days if done is None else done.unionByName(open_days)
+    return out.drop("last_event")
 
 
 # Watches ----------------------------------------------------------------------------------

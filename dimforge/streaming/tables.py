@@ -45,3 +45,9 @@ class VersionedTable:
         path = self.version_path(version)
         if not storage.is_published(self.spark, path):
             df.write.mode("overwrite").parquet(path)
+
+    def union(self) -> DataFrame | None:
+        """All committed versions together (for append-only tables, whose versions hold only
+        the rows each micro-batch added)."""
+        vs = self.versions()
+        return self.spark.read.parquet(*[self.version_path(v) for v in vs]) if vs else None
