@@ -132,3 +132,35 @@ def test_audit_reports_ok_and_scores_follow_the_formula(spark, data_dir):
         hist = max(r.rows / r.seconds for r in mine if r.phase == "historical")
         inc = min(r.rows / max(r.seconds, 1800.0) for r in mine if r.phase == "incremental")
         assert s.score == math.floor(math.sqrt(hist * inc))
+
+
+def test_completion_records_once_per_batch(spark, data_dir):
+    from dimforge.plans import runner
+
+    first = q.batch_completion_message(spark, data_dir).collect()
+    assert sorted(r.batch_id for r in first) == [1, 2, 3]
+    assert {(r.message_type, r.message_source, r.message_text) for r in first} == {
+        ("PCR", "PCR", "Phase Complete Record")}
+    runner.run_batches(q.warehouse(spark, data_dir), (1, 2, 3))  # a replay adds nothing
+    assert q.batch_completion_message(spark, data_dir).count() == 3
+
+
+def test_run_metrics_pivot_is_the_mean(spark, data_dir):
+    runs = q.run_metrics_collect(spark, data_dir).collect()
+    pivot = {r.scale: r for r in q.run_metrics_pivot(spark, data_dir).collect()}
+    for scale, row in pivot.items():
+        mine = [r for r in runs if r.scale == scale]
+        assert abs(row["all"] - sum(r.seconds for r in mine) / len(mine)) < 1e-9
+        inc = [r.seconds for r in mine if r.phase == "incremental"]
+        assert abs(row["incremental"] - sum(inc) / len(inc)) < 1e-9
+
+
+def test_prospect_model_ranks_customers_higher(spark, data_root_dir):
+    d = os.path.join(data_root_dir, "sf0.1")
+    rows = q.prospect_conversion_model(spark, d).collect()
+    pos = [r.p_customer for r in rows if r.is_customer]
+    neg = [r.p_customer for r in rows if not r.is_customer]
+    auc = sum((p > n) + 0.5 * (p == n) for p in pos for n in neg) / (len(pos) * len(neg))
+    assert auc > 0.5
+    ranks = sorted(r.rank for r in rows if not r.is_customer)
+    assert ranks == list(range(1, len(neg) + 1))
