@@ -9,6 +9,7 @@ An interrupted batch resumes by reusing the table versions it already published.
 
 from __future__ import annotations
 
+import threading
 import time
 import uuid
 from concurrent.futures import ThreadPoolExecutor
@@ -96,6 +97,11 @@ def run_batch(wh: Warehouse, batch_id: int, run_id: str | None = None, scale: st
     if batch_id > 1 and not is_complete(wh, batch_id - 1):
         raise BatchOrderError(f"batch {batch_id} needs batch {batch_id - 1} to be complete first")
     started = time.time()
+    counting = None
+    if run_id is not None and getattr(wh, "_source_counts", None) is None:
+        # Count the feeds for the run metrics while the first load wave runs.
+        counting = ThreadPoolExecutor(max_workers=1)
+        counting.submit(source_counts, wh)
     load_tables(wh, batch_id)
     checks = batch_checks(wh, batch_id)
     _publish_messages(wh, batch_id, "validation", audit.validation_messages(checks))
@@ -104,6 +110,8 @@ def run_batch(wh: Warehouse, batch_id: int, run_id: str | None = None, scale: st
                                       wh.table("fact_market_history"), 1, wh.batch_date(1))
         _publish_messages(wh, batch_id, "alert", alerts)
     seconds = time.time() - started
+    if counting is not None:
+        counting.shutdown(wait=True)
     if run_id is not None:
         record_metrics(wh, batch_id, run_id, scale, seconds)
     pcr = wh.spark.range(1).select(
@@ -161,6 +169,14 @@ def batch_output_rows(wh: Warehouse, batch_id: int) -> int:
 def source_counts(wh: Warehouse) -> dict[tuple[str, int], int]:
     """Rows per feed and batch, counted once per warehouse in a single job (feeds without
     batches count as batch 1)."""
+    with _COUNT_LOCK:
+        return _source_counts(wh)
+
+
+_COUNT_LOCK = threading.Lock()
+
+
+def _source_counts(wh: Warehouse) -> dict[tuple[str, int], int]:
     if getattr(wh, "_source_counts", None) is None:
         parts = [wh.source(n).groupBy(F.col("batch_id").cast("int").alias("b")).agg(F.count(F.lit(1)).alias("n"))
                  .select(F.lit(n).alias("feed"), "b", "n") for n in BATCH_FEEDS]
