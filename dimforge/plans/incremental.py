@@ -16,7 +16,7 @@ from dimforge.functions.text import clean
 from dimforge.operators.keys import dense_keys
 from dimforge.operators.pairing import open_close_periods
 from dimforge.operators.rows import latest_per_key
-from dimforge.operators.versions import apply_new_versions
+from dimforge.operators.versions import apply_new_versions, join_as_of
 from dimforge.plans import facts as fx
 from dimforge.plans.dimensions import DIM_ACCOUNT_COLUMNS, DIM_CUSTOMER_COLUMNS
 from dimforge.plans.warehouse import Warehouse, historical, incremental
@@ -124,33 +124,49 @@ def _account_current_batch(wh: Warehouse, batch_id: int) -> DataFrame:
 
 # Cash balances ----------------------------------------------------------------------
 
-def apply_cash_batch(balances: DataFrame, cash_rows: DataFrame, dim_account: DataFrame) -> DataFrame:
-    """Extend running balances with one batch of cash rows, late rows included.
+def apply_cash_batch(recent: DataFrame, earlier: DataFrame, cash_rows: DataFrame, dim_account: DataFrame) -> DataFrame:
+    """Balances from the batch's first month on, after one batch of cash rows (late rows
+    included).
 
-    Only accounts with new rows are touched: their stored balances are turned back into
-    daily nets (difference to the previous day's balance), the batch's daily nets are
-    added, and the running total is recomputed.  Other accounts pass through unchanged.
+    ``recent`` holds the stored balances from that month on, ``earlier`` those before it.
+    Only accounts with new rows change: their latest balance before the month is the
+    carried-in prior balance, their stored balances from the month on are turned back into
+    daily nets, the batch's nets are added and the running total is recomputed.  Other
+    accounts' rows in those months pass through unchanged.
     """
     new_daily = fx.daily_cash(cash_rows).select("account_id", "balance_date", "net", "batch_id")
     touched = new_daily.select("account_id").distinct()
+    prior = (earlier.join(touched, "account_id", "left_semi").groupBy("account_id")
+                    .agg(F.max(F.struct("balance_date", "cash")).alias("_p"))
+                    .select("account_id", F.col("_p.cash").alias("_prior")))
     w = Window.partitionBy("account_id").orderBy("balance_date")
-    old_touched = balances.join(touched, "account_id", "left_semi")
+    old_touched = recent.join(touched, "account_id", "left_semi").join(prior, "account_id", "left")
     old_daily = old_touched.select(
         "account_id", "balance_date",
-        (F.col("cash") - F.coalesce(F.lag("cash").over(w), F.lit(0))).alias("net"), "batch_id")
+        (F.col("cash") - F.coalesce(F.lag("cash").over(w), F.col("_prior"), F.lit(0))).alias("net"), "batch_id")
     combined = (old_daily.unionByName(new_daily).groupBy("account_id", "balance_date")
                 .agg(F.sum("net").alias("net"), F.max("batch_id").alias("batch_id")))
-    restated = fx.running_balances(combined)
-    restated = fx.join_as_of(restated, dim_account, {"account_id": "account_id"}, "balance_date",
-                             {"customer_id": "customer_id"})
-    untouched = balances.join(touched, "account_id", "left_anti")
+    w_run = Window.partitionBy("account_id").orderBy("balance_date").rowsBetween(Window.unboundedPreceding, 0)
+    restated = (combined.join(prior, "account_id", "left")
+                .withColumn("cash", (F.coalesce(F.col("_prior"), F.lit(0)) + F.sum("net").over(w_run))
+                            .cast("decimal(18,2)")))
+    restated = join_as_of(restated, dim_account, {"account_id": "account_id"}, "balance_date",
+                          {"customer_id": "customer_id"})
+    untouched = recent.join(touched, "account_id", "left_anti")
     return untouched.select(*fx.FACT_CASH_COLUMNS).unionByName(restated.select(*fx.FACT_CASH_COLUMNS))
 
 
 @incremental("fact_cash_balances")
 def _fact_cash_batch(wh: Warehouse, batch_id: int) -> DataFrame:
+    """Rewrites only the months from the batch's earliest cash date on."""
     rows = wh.source("cash_transaction").where(F.col("batch_id") == batch_id)
-    return apply_cash_batch(wh.table("fact_cash_balances", batch_id - 1), rows, wh.table("dim_account", batch_id))
+    first = rows.agg(F.min(F.to_date("ct_dts"))).first()[0]
+    if first is None:
+        return wh.monthly("fact_cash_balances", batch_id - 1).limit(0)
+    since = first.year * 100 + first.month
+    recent = wh.monthly("fact_cash_balances", batch_id - 1, since=since)
+    earlier = wh.monthly("fact_cash_balances", batch_id - 1, before=since)
+    return apply_cash_batch(recent, earlier, rows, wh.table("dim_account", batch_id))
 
 
 # Holdings ---------------------------------------------------------------------------

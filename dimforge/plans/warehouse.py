@@ -14,6 +14,7 @@ import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dimforge.plans import storage
 from dimforge.sources.tables import read_source
@@ -34,6 +35,18 @@ INCREMENTAL: dict[str, Callable[["Warehouse", int], DataFrame]] = {}
 # union of the parts of batches 1..b (earlier parts are never rewritten).
 APPEND_ONLY = {"fact_holdings", "trade_quarantine"}
 
+# Tables stored by month of a date column.  A batch writes only the months it changes;
+# the table after batch b holds, for every month, the copy of the latest batch that wrote
+# it.  Used where changes are confined to recent dates (late rows restate only balances
+# from their own date on), so a batch never rewrites the whole history.
+MONTHLY = {"fact_cash_balances": "balance_date"}
+MONTH_COLUMN = "part_month"
+
+
+def month_number(c: str) -> F.Column:
+    """``yyyyMM`` of a date column, the month partition value."""
+    return (F.year(F.col(c)) * 100 + F.month(F.col(c))).cast("int")
+
 
 def historical(name: str):
     def register(fn):
@@ -96,8 +109,48 @@ class Warehouse:
             for p in parts[1:]:
                 out = out.unionByName(p)
             return out
+        if name in MONTHLY:
+            return self.monthly(name, batch_id)
         return self.part(name, batch_id)
 
+    def months_written(self, name: str, batch_id: int) -> list[int]:
+        """Month partitions stored by one batch's version of a monthly table."""
+        self.part(name, batch_id)
+        jvm = self.spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(self.path(name, batch_id))
+        fs = p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        prefix = f"{MONTH_COLUMN}="
+        return sorted(int(st.getPath().getName()[len(prefix):]) for st in fs.listStatus(p)
+                      if st.isDirectory() and st.getPath().getName().startswith(prefix))
+
+    def month_sources(self, name: str, batch_id: int, since: int | None = None,
+                      before: int | None = None) -> dict[int, list[int]]:
+        """For a monthly table after ``batch_id``: the batch whose copy holds each month,
+        as {batch: [months]}, limited to ``since <= month < before``."""
+        latest: dict[int, int] = {}
+        for b in range(1, batch_id + 1):
+            for m in self.months_written(name, b):
+                latest[m] = b
+        out: dict[int, list[int]] = {}
+        for m, b in latest.items():
+            if (since is None or m >= since) and (before is None or m < before):
+                out.setdefault(b, []).append(m)
+        return out
+
+    def monthly(self, name: str, batch_id: int, since: int | None = None, before: int | None = None) -> DataFrame:
+        """A monthly table after ``batch_id``, reading only the month partitions asked for."""
+        parts = []
+        for b, months in sorted(self.month_sources(name, batch_id, since, before).items()):
+            base = self.path(name, b)
+            parts.append(self.spark.read.option("basePath", base)
+                         .parquet(*[f"{base}/{MONTH_COLUMN}={m}" for m in sorted(months)]))
+        if not parts:
+            return self.part(name, 1).limit(0).drop(MONTH_COLUMN)
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out.drop(MONTH_COLUMN)
+
     def part(self, name: str, batch_id: int) -> DataFrame:
         """The stored version (or, for append-only tables, the rows) written by one batch."""
         key = (name, batch_id)
@@ -111,7 +164,11 @@ class Warehouse:
                     df = self.spark.read.parquet(path)
                 else:
                     built = HISTORICAL[name](self) if batch_id == 1 else INCREMENTAL[name](self, batch_id)
-                    df = storage.publish(built, path)
+                    if name in MONTHLY:
+                        built = built.withColumn(MONTH_COLUMN, month_number(MONTHLY[name]))
+                        df = storage.publish(built, path, partition_by=[MONTH_COLUMN])
+                    else:
+                        df = storage.publish(built, path)
                 self._tables[key] = df
         return self._tables[key]
 
@@ -137,6 +194,13 @@ def register_tables(wh: Warehouse, database: str, batch_id: int, names: list[str
         if name in APPEND_ONLY:
             spark.catalog.createTable(f"{database}.{name}", path=f"{wh.root}/{name}", source="parquet")
             spark.sql(f"MSCK REPAIR TABLE {database}.{name}")
+        elif name in MONTHLY:
+            cols = ", ".join(f"`{c}`" for c in wh.table(name, batch_id).columns)
+            selects = [f"SELECT {cols} FROM parquet.`{wh.path(name, b)}` WHERE {MONTH_COLUMN} IN "
+                       f"({', '.join(str(m) for m in months)})"
+                       for b, months in sorted(wh.month_sources(name, batch_id).items())]
+            spark.sql(f"DROP VIEW IF EXISTS {database}.{name}")
+            spark.sql(f"CREATE VIEW {database}.{name} AS " + " UNION ALL ".join(selects))
         else:
             spark.catalog.createTable(f"{database}.{name}", path=wh.path(name, batch_id), source="parquet")
         done.append(f"{database}.{name}")
