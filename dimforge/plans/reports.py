@@ -640,14 +640,15 @@ def _more_sql():
     sel = ", ".join(f"{paths[f]} AS {f}" if f in typed else f"nullif({paths[f]}, '') AS {f}" for f in fields)
     agg = ", ".join(f"arg_max(a.{f}, (a.action_ts, a.p, a.{f})) FILTER (WHERE a.{f} IS NOT NULL) AS {f}"
                     for f in fields)
-    # Brute force: each action looks back over all of its customer's actions up to its time.
+    # Brute force: each action looks back over all of its customer's actions up to its time
+    # (at the same time, NEW actions come before updates).
     out["customer_state_fill_forward"] = f"""
 WITH a AS (
   SELECT row_number() OVER () AS rid, customer.c_id AS c_id, action_type, action_ts,
     CASE WHEN action_type = 'NEW' THEN 0 ELSE 1 END AS p, {sel}
   FROM customer_mgmt WHERE action_type IN ('NEW', 'UPDCUST'))
 SELECT r.c_id, r.action_type, r.action_ts, {agg}
-FROM a r JOIN a ON a.c_id = r.c_id AND a.action_ts <= r.action_ts
+FROM a r JOIN a ON a.c_id = r.c_id AND (a.action_ts, a.p) <= (r.action_ts, r.p)
 GROUP BY r.rid, r.c_id, r.action_type, r.action_ts
 """
     out["account_broker_periods"] = """
