@@ -1,15 +1,13 @@
-"""Imports every module that registers table builders."""
+"""Registration of the table builders, which happens when their modules are imported."""
 
 from __future__ import annotations
 
-_DONE = False
+import importlib
 
+BUILDER_MODULES = ("dimensions", "facts", "incremental", "prospects", "trades")
 
-def ensure_registered() -> None:
-    global _DONE
-    if _DONE:
-        return
-    from dimforge.plans import dimensions, facts, incremental, prospects, trades
 
-    _ = (dimensions, facts, incremental, prospects, trades)
-    _DONE = True
+def ensure_registered() -> None:
+    """Import every module that registers table builders (idempotent)."""
+    for name in BUILDER_MODULES:
+        importlib.import_module(f"dimforge.plans.{name}")

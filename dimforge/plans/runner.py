@@ -209,10 +209,6 @@ def record_metrics(wh: Warehouse, batch_id: int, run_id: str, scale: str, second
         row.coalesce(1).write.mode("overwrite").option("header", "true").csv(path)
 
 
-def new_run_id() -> str:
-    return uuid.uuid4().hex[:6]
-
-
 def collect_runs(spark, folder: str) -> DataFrame:
     """Read every run's result files under ``folder``; the run, scale and phase come from
     the file's path; duplicate rows (the same file read twice) are removed."""

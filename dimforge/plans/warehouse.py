@@ -172,11 +172,6 @@ class Warehouse:
                 self._tables[key] = df
         return self._tables[key]
 
-    def put(self, name: str, batch_id: int, df: DataFrame) -> DataFrame:
-        """Publish ``df`` as the batch's version of ``name`` (no-op if already published)."""
-        out = storage.publish(df, self.path(name, batch_id))
-        self._tables[(name, batch_id)] = out
-        return out
 
 
 def register_tables(wh: Warehouse, database: str, batch_id: int, names: list[str]) -> list[str]:
