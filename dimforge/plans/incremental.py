@@ -180,33 +180,35 @@ def _fact_holdings_batch(wh: Warehouse, batch_id: int) -> DataFrame:
 
 # Watches ----------------------------------------------------------------------------
 
-def apply_watch_batch(watches: DataFrame, watch_rows: DataFrame) -> DataFrame:
-    """Extend watch periods with one batch of events.
+def apply_watch_batch(open_watches: DataFrame, watch_rows: DataFrame) -> DataFrame:
+    """Watch periods changed by one batch of events, given the watches still open before it.
 
-    Open watches of earlier batches re-enter the event walk as their opening event, so a
-    removal in this batch can close them; closed watches and keys without new events are
-    unchanged.
+    Open watches re-enter the event walk as their opening event, so a removal in this batch
+    can close them.  Returns the open watches of untouched keys unchanged plus every period
+    the walk produces for touched keys (closed ones included); closed watches of earlier
+    batches are final and not part of the input or the output.
     """
     ev = watch_rows.dropDuplicates().select(
         F.col("w_c_id").alias("customer_id"), F.col("w_s_symb").alias("symbol"), "w_dts", "w_action",
         "batch_id", F.coalesce(F.col("cdc_dsn"), F.lit(-1)).alias("_dsn"))
     keys = ["customer_id", "symbol"]
     touched = ev.select(*keys).distinct()
-    open_old = watches.where(F.col("date_removed").isNull()).join(touched, keys, "left_semi")
-    reopened = open_old.select(*keys, F.col("placed_ts").alias("w_dts"), F.lit("ACTV").alias("w_action"),
-                               "batch_id", F.lit(-1).cast("bigint").alias("_dsn"))
+    open_touched = open_watches.join(touched, keys, "left_semi")
+    reopened = open_touched.select(*keys, F.col("placed_ts").alias("w_dts"), F.lit("ACTV").alias("w_action"),
+                                   "batch_id", F.lit(-1).cast("bigint").alias("_dsn"))
     periods = open_close_periods(ev.unionByName(reopened), keys, "w_dts", "w_action", "ACTV", "CNCL",
                                  order=["batch_id", "_dsn"])
     new_rows = periods.select(*keys, F.col("w_dts").alias("placed_ts"), F.to_date("w_dts").alias("date_placed"),
                               F.to_date("close_ts").alias("date_removed"), "batch_id")
-    kept = watches.join(open_old.select(*keys, "placed_ts"), [*keys, "placed_ts"], "left_anti")
+    kept = open_watches.join(touched, keys, "left_anti")
     return kept.select(*fx.FACT_WATCHES_COLUMNS).unionByName(new_rows.select(*fx.FACT_WATCHES_COLUMNS))
 
 
 @incremental("fact_watches")
 def _fact_watches_batch(wh: Warehouse, batch_id: int) -> DataFrame:
+    """Rewrites only the open watches; closed ones stay with the batch that closed them."""
     rows = wh.source("watch_history").where(F.col("batch_id") == batch_id)
-    return apply_watch_batch(wh.table("fact_watches", batch_id - 1), rows)
+    return apply_watch_batch(wh.unsettled("fact_watches", batch_id - 1), rows)
 
 
 # Market history ---------------------------------------------------------------------

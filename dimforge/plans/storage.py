@@ -48,6 +48,10 @@ def _fs_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    return _fs_exists(spark, path)
+
+
 def is_published(spark: SparkSession, path: str) -> bool:
     return _fs_exists(spark, f"{path}/_SUCCESS")
 

@@ -42,6 +42,14 @@ APPEND_ONLY = {"fact_holdings", "trade_quarantine"}
 MONTHLY = {"fact_cash_balances": "balance_date"}
 MONTH_COLUMN = "part_month"
 
+# Tables whose rows settle: once settled (a watch is closed) a row never changes again.
+# Each batch stores the rows it settled plus every unsettled row; the table after batch b
+# is the settled rows of batches 1..b and the unsettled rows of batch b, so a batch
+# rewrites only the open rows, never the settled history.
+# Maps each such table to the column that is non-NULL once a row has settled.
+SETTLING = {"fact_watches": "date_removed"}
+SETTLED_COLUMN = "settled"
+
 
 def month_number(c: str) -> F.Column:
     """``yyyyMM`` of a date column, the month partition value."""
@@ -111,8 +119,30 @@ class Warehouse:
             return out
         if name in MONTHLY:
             return self.monthly(name, batch_id)
+        if name in SETTLING:
+            return self.settled(name, batch_id).unionByName(self.unsettled(name, batch_id))
         return self.part(name, batch_id)
 
+    def _settling_part(self, name: str, batch_id: int, settled: bool) -> DataFrame:
+        self.part(name, batch_id)
+        base = self.path(name, batch_id)
+        leaf = f"{base}/{SETTLED_COLUMN}={'true' if settled else 'false'}"
+        if not storage.path_exists(self.spark, leaf):
+            return self.part(name, batch_id).limit(0).drop(SETTLED_COLUMN)
+        return self.spark.read.option("basePath", base).parquet(leaf).drop(SETTLED_COLUMN)
+
+    def settled(self, name: str, batch_id: int) -> DataFrame:
+        """Settled rows of a settling table after ``batch_id`` (kept by the batch that settled them)."""
+        parts = [self._settling_part(name, b, True) for b in range(1, batch_id + 1)]
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out
+
+    def unsettled(self, name: str, batch_id: int) -> DataFrame:
+        """Rows of a settling table that may still change, as of ``batch_id``."""
+        return self._settling_part(name, batch_id, False)
+
     def months_written(self, name: str, batch_id: int) -> list[int]:
         """Month partitions stored by one batch's version of a monthly table."""
         self.part(name, batch_id)
@@ -167,6 +197,9 @@ class Warehouse:
                     if name in MONTHLY:
                         built = built.withColumn(MONTH_COLUMN, month_number(MONTHLY[name]))
                         df = storage.publish(built, path, partition_by=[MONTH_COLUMN])
+                    elif name in SETTLING:
+                        built = built.withColumn(SETTLED_COLUMN, F.col(SETTLING[name]).isNotNull())
+                        df = storage.publish(built, path, partition_by=[SETTLED_COLUMN])
                     else:
                         df = storage.publish(built, path)
                 self._tables[key] = df
@@ -189,6 +222,14 @@ def register_tables(wh: Warehouse, database: str, batch_id: int, names: list[str
         if name in APPEND_ONLY:
             spark.catalog.createTable(f"{database}.{name}", path=f"{wh.root}/{name}", source="parquet")
             spark.sql(f"MSCK REPAIR TABLE {database}.{name}")
+        elif name in SETTLING:
+            cols = ", ".join(f"`{c}`" for c in wh.table(name, batch_id).columns)
+            picks = [(b, True) for b in range(1, batch_id + 1)] + [(batch_id, False)]
+            selects = [f"SELECT {cols} FROM parquet.`{wh.path(name, b)}` WHERE {SETTLED_COLUMN} = {str(flag).lower()}"
+                       for b, flag in picks
+                       if storage.path_exists(spark, f"{wh.path(name, b)}/{SETTLED_COLUMN}={str(flag).lower()}")]
+            spark.sql(f"DROP VIEW IF EXISTS {database}.{name}")
+            spark.sql(f"CREATE VIEW {database}.{name} AS " + " UNION ALL ".join(selects))
         elif name in MONTHLY:
             cols = ", ".join(f"`{c}`" for c in wh.table(name, batch_id).columns)
             selects = [f"SELECT {cols} FROM parquet.`{wh.path(name, b)}` WHERE {MONTH_COLUMN} IN "

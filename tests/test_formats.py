@@ -68,3 +68,11 @@ def test_catalog_registration(spark, small_dir):
     assert n == wh.table("dim_broker").count()
     h = spark.sql("SELECT count(*) AS n FROM brokerage_test.fact_holdings WHERE batch = 1").first()["n"]
     assert h == wh.table("fact_holdings").count()
+    from dimforge.plans import runner
+
+    runner.run_batches(wh, (1, 2, 3))
+    register_tables(wh, "brokerage_test", 3, ["fact_watches", "fact_cash_balances"])
+    for name in ("fact_watches", "fact_cash_balances"):
+        got = spark.sql(f"SELECT * FROM brokerage_test.{name}")
+        want = wh.table(name, 3)
+        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
