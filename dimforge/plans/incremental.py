@@ -29,7 +29,10 @@ def next_key_start(versions: DataFrame, key: str) -> int:
 
 
 def add_surrogate_keys(versions: DataFrame, key: str, order: list[str], batch_id: int) -> DataFrame:
-    """Keep keys already given; number the versions added by this batch after the largest key."""
+    """Keep keys already given; number the versions added by this batch after the largest key.
+
+    ``versions`` may be just the current versions: every expired version was expired by a
+    newer one with a larger key, so the largest key is always on a current version."""
     old = versions.where(F.col(key).isNotNull())
     new = versions.where(F.col(key).isNull()).drop(key)
     start = next_key_start(old, key)
@@ -67,8 +70,9 @@ def apply_customer_batch(dim_customer: DataFrame, cdc_rows: DataFrame, batch_id:
 
 @incremental("dim_customer")
 def _dim_customer_batch(wh: Warehouse, batch_id: int) -> DataFrame:
+    """Rewrites only the current versions; expired versions stay where they were written."""
     rows = wh.source("customer_cdc").where(F.col("batch_id") == batch_id)
-    return apply_customer_batch(wh.table("dim_customer", batch_id - 1), rows, batch_id, wh.batch_date(batch_id))
+    return apply_customer_batch(wh.unsettled("dim_customer", batch_id - 1), rows, batch_id, wh.batch_date(batch_id))
 
 
 # Accounts ---------------------------------------------------------------------------
@@ -94,8 +98,9 @@ def apply_account_batch(dim_account: DataFrame, cdc_rows: DataFrame, batch_id: i
 
 @incremental("dim_account")
 def _dim_account_batch(wh: Warehouse, batch_id: int) -> DataFrame:
+    """Rewrites only the current versions; expired versions stay where they were written."""
     rows = wh.source("account_cdc").where(F.col("batch_id") == batch_id)
-    return apply_account_batch(wh.table("dim_account", batch_id - 1), rows, batch_id, wh.batch_date(batch_id))
+    return apply_account_batch(wh.unsettled("dim_account", batch_id - 1), rows, batch_id, wh.batch_date(batch_id))
 
 
 # Current accounts (type 1) ------------------------------------------------------------

@@ -46,8 +46,13 @@ MONTH_COLUMN = "part_month"
 # Each batch stores the rows it settled plus every unsettled row; the table after batch b
 # is the settled rows of batches 1..b and the unsettled rows of batch b, so a batch
 # rewrites only the open rows, never the settled history.
-# Maps each such table to the column that is non-NULL once a row has settled.
-SETTLING = {"fact_watches": "date_removed"}
+# Maps each such table to its settled-row condition: a closed watch, or a dimension
+# version that is no longer current.
+SETTLING = {
+    "fact_watches": lambda: F.col("date_removed").isNotNull(),
+    "dim_customer": lambda: ~F.col("is_current"),
+    "dim_account": lambda: ~F.col("is_current"),
+}
 SETTLED_COLUMN = "settled"
 
 
@@ -198,7 +203,7 @@ class Warehouse:
                         built = built.withColumn(MONTH_COLUMN, month_number(MONTHLY[name]))
                         df = storage.publish(built, path, partition_by=[MONTH_COLUMN])
                     elif name in SETTLING:
-                        built = built.withColumn(SETTLED_COLUMN, F.col(SETTLING[name]).isNotNull())
+                        built = built.withColumn(SETTLED_COLUMN, SETTLING[name]())
                         df = storage.publish(built, path, partition_by=[SETTLED_COLUMN])
                     else:
                         df = storage.publish(built, path)
