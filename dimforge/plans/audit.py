@@ -209,3 +209,71 @@ def reconcile(expected: DataFrame, actual: DataFrame) -> DataFrame:
                                                              "full")
     ok = F.col("expected").eqNullSafe(F.col("actual"))
     return j.select(*keys, "expected", "actual", F.when(ok, F.lit("OK")).otherwise(F.lit("Mismatch")).alias("result"))
+
+
+def _tables_after_sql(b: int) -> dict[str, str]:
+    """Reference SQL (DuckDB) of the warehouse tables after batch ``b``."""
+    from dimforge.plans import facts
+    from dimforge.plans.dimensions import DIM_ACCOUNT_SQL, DIM_CUSTOMER_SQL
+    from dimforge.plans.incremental import _incremental_sql
+    from dimforge.plans.trades import DIM_TRADE_SQL
+
+    if b == 1:
+        customers, accounts, trades = DIM_CUSTOMER_SQL, DIM_ACCOUNT_SQL, DIM_TRADE_SQL
+        holdings = facts.FACT_HOLDINGS_SQL
+    else:
+        inc = _incremental_sql(b)
+        customers, accounts, trades = inc["_customer_versions"], inc["dim_account_incremental"], inc["_trades_after"]
+        holdings = inc["fact_holdings_incremental"]
+    cash, _, watches, market = facts._facts_sql(upto=b, account_sql=accounts)
+    prospects = f"SELECT DISTINCT nullif(trim(agency_id), '') AS agency_id FROM prospect WHERE batch_id <= {b}"
+    return {"dim_customer": customers, "dim_account": accounts, "dim_trade": trades, "fact_cash_balances": cash,
+            "fact_holdings": holdings, "fact_watches": watches, "fact_market_history": market, "prospect": prospects}
+
+
+def _visibility_sql() -> str:
+    parts = []
+    for b in (1, 2, 3):
+        for name, sql in _tables_after_sql(b).items():
+            parts.append(f"SELECT {b} AS batch_id, '{name}' AS table_name, (SELECT count(*) FROM ({sql})) AS row_count")
+    counts = "\nUNION ALL\n".join(parts)
+    return f"""
+SELECT batch_id, table_name, row_count,
+  coalesce(row_count < lag(row_count) OVER (PARTITION BY table_name ORDER BY batch_id), FALSE) AS count_fell
+FROM ({counts})
+"""
+
+
+def _validation_sql() -> str:
+    parts = []
+    for b in (1, 2, 3):
+        t = _tables_after_sql(b)
+        checks = {
+            "customer_current": f"SELECT customer_id FROM ({t['dim_customer']}) GROUP BY 1 "
+                                f"HAVING count(*) FILTER (WHERE is_current) <> 1",
+            "account_current": f"SELECT account_id FROM ({t['dim_account']}) GROUP BY 1 "
+                               f"HAVING count(*) FILTER (WHERE is_current) <> 1",
+            "customer_gap": f"SELECT DISTINCT customer_id FROM (SELECT customer_id, end_date, lead(effective_date) OVER "
+                            f"(PARTITION BY customer_id ORDER BY effective_date) AS nxt FROM ({t['dim_customer']})) "
+                            f"WHERE (nxt IS NOT NULL AND end_date <> nxt) OR (nxt IS NULL AND end_date <> DATE '9999-12-31')",
+            "account_gap": f"SELECT DISTINCT account_id FROM (SELECT account_id, end_date, lead(effective_date) OVER "
+                           f"(PARTITION BY account_id ORDER BY effective_date) AS nxt FROM ({t['dim_account']})) "
+                           f"WHERE (nxt IS NOT NULL AND end_date <> nxt) OR (nxt IS NULL AND end_date <> DATE '9999-12-31')",
+            "trade_account_orphan": f"SELECT * FROM ({t['dim_trade']}) x WHERE NOT EXISTS "
+                                    f"(SELECT 1 FROM ({t['dim_account']}) a WHERE a.account_id = x.account_id)",
+            "cash_account_orphan": f"SELECT * FROM ({t['fact_cash_balances']}) x WHERE NOT EXISTS "
+                                   f"(SELECT 1 FROM ({t['dim_account']}) a WHERE a.account_id = x.account_id)",
+            "holding_trade_orphan": f"SELECT * FROM ({t['fact_holdings']}) x WHERE NOT EXISTS "
+                                    f"(SELECT 1 FROM ({t['dim_trade']}) d WHERE d.trade_id = x.current_trade_id)",
+            "watch_customer_orphan": f"SELECT * FROM ({t['fact_watches']}) x WHERE NOT EXISTS "
+                                     f"(SELECT 1 FROM ({t['dim_customer']}) c WHERE c.customer_id = x.customer_id)",
+        }
+        for name, sql in checks.items():
+            parts.append(f"SELECT {b} AS batch_id, '{name}' AS check_name, (SELECT count(*) FROM ({sql})) AS violations")
+    return "\nUNION ALL\n".join(parts)
+
+
+# Reference SQL (DuckDB) for the row counts per batch and the integrity checks per batch,
+# over the reference definitions of the tables after each batch.
+VISIBILITY_COUNTS_SQL = _visibility_sql()
+BATCH_VALIDATION_SQL = _validation_sql()

@@ -244,7 +244,7 @@ def _fact_market_batch(wh: Warehouse, batch_id: int) -> DataFrame:
                               wh.table("dim_security"), wh.table("financial"))
 
 
-def _incremental_sql():
+def _incremental_sql(upto: int = 3):
     from dimforge.plans.dimensions import DIM_ACCOUNT_SQL, DIM_CUSTOMER_SQL, DIM_SECURITY_SQL
     from dimforge.plans.trades import DIM_TRADE_SQL
 
@@ -255,7 +255,7 @@ def _incremental_sql():
     out = {}
     out["dim_account_incremental"] = f"""
 WITH b1 AS ({DIM_ACCOUNT_SQL}),
-w AS (SELECT * FROM account_cdc WHERE batch_id IN (2, 3)
+w AS (SELECT * FROM account_cdc WHERE batch_id BETWEEN 2 AND {upto}
       QUALIFY row_number() OVER (PARTITION BY ca_id, batch_id ORDER BY cdc_dsn DESC) = 1),
 v AS (
   SELECT account_id, effective_date, batch_id, broker_id, customer_id, status, account_desc, tax_status FROM b1
@@ -276,7 +276,7 @@ FROM v WINDOW x AS (PARTITION BY account_id ORDER BY effective_date)
         f"END AS phone{n}" for n in (1,))
     out["_customer_versions"] = f"""
 WITH b1 AS ({DIM_CUSTOMER_SQL}),
-w AS (SELECT * FROM customer_cdc WHERE batch_id IN (2, 3)
+w AS (SELECT * FROM customer_cdc WHERE batch_id BETWEEN 2 AND {upto}
       QUALIFY row_number() OVER (PARTITION BY c_id, batch_id ORDER BY cdc_dsn DESC) = 1),
 v AS (
   SELECT customer_id, effective_date, batch_id, status, last_name, first_name, gender, tier, dob, address_line1, city,
@@ -302,9 +302,9 @@ FROM ({out["_customer_versions"]})
 WITH old AS ({DIM_TRADE_SQL}),
 acc AS ({out["dim_account_incremental"]}),
 dim_security AS ({DIM_SECURITY_SQL}),
-w AS (SELECT * FROM trade_feed WHERE batch_id IN (2, 3)
+w AS (SELECT * FROM trade_feed WHERE batch_id BETWEEN 2 AND {upto}
       QUALIFY row_number() OVER (PARTITION BY t_id, batch_id ORDER BY cdc_dsn DESC) = 1),
-ins AS (SELECT t_id, batch_id, min(t_dts) AS ts FROM trade_feed WHERE batch_id IN (2, 3) AND cdc_flag = 'I'
+ins AS (SELECT t_id, batch_id, min(t_dts) AS ts FROM trade_feed WHERE batch_id BETWEEN 2 AND {upto} AND cdc_flag = 'I'
         GROUP BY 1, 2),
 last AS (SELECT * FROM w QUALIFY row_number() OVER (PARTITION BY t_id ORDER BY batch_id DESC) = 1),
 firstb AS (SELECT t_id, min(batch_id) AS b FROM w GROUP BY 1),
@@ -342,7 +342,7 @@ FROM ({out["_trades_after"]})
 """
     out["fact_holdings_incremental"] = f"""
 WITH t AS ({out["_trades_after"]}),
-h AS (SELECT DISTINCT * FROM holding_history WHERE batch_id <= 3)
+h AS (SELECT DISTINCT * FROM holding_history WHERE batch_id <= {upto})
 SELECT h.hh_h_t_id AS trade_id, h.hh_t_id AS current_trade_id, t.account_id, t.customer_id, t.symbol, t.close_ts,
   t.trade_price AS current_price, h.hh_after_qty AS current_holding, h.batch_id
 FROM h JOIN t ON t.trade_id = h.hh_t_id
