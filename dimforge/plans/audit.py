@@ -277,3 +277,70 @@ def _validation_sql() -> str:
 # over the reference definitions of the tables after each batch.
 VISIBILITY_COUNTS_SQL = _visibility_sql()
 BATCH_VALIDATION_SQL = _validation_sql()
+
+
+def _load_summaries_sql() -> dict[str, str]:
+    from dimforge.plans import dimensions as dims
+    from dimforge.plans.reports import QUALITY_SQL, REPORT_SQL
+
+    b1 = _tables_after_sql(1)
+    historical = {
+        "dim_broker": dims.DIM_BROKER_SQL, "dim_company": dims.DIM_COMPANY_SQL, "dim_customer": b1["dim_customer"],
+        "dim_account": b1["dim_account"], "fact_watches": b1["fact_watches"],
+        "trade_quarantine": f"SELECT * FROM ({REPORT_SQL['trade_feed_validation']}) WHERE batch_id = 1",
+        "dim_security": dims.DIM_SECURITY_SQL, "financial": dims.FINANCIAL_SQL, "prospect": b1["prospect"],
+        "fact_cash_balances": b1["fact_cash_balances"],
+        "account_current": f"SELECT * FROM ({b1['dim_account']}) WHERE is_current",
+        "fact_market_history": b1["fact_market_history"], "dim_trade": b1["dim_trade"],
+        "fact_holdings": b1["fact_holdings"],
+    }
+    rows = [f"SELECT 1 AS batch_id, '{n}' AS table_name, (SELECT count(*) FROM ({sql})) AS row_count"
+            for n, sql in historical.items()]
+    # Completion, validation (eight checks) and alert records of batch 1.
+    rows.append("SELECT 1, 'load_messages', 9 + (SELECT count(*) FROM ("
+                + QUALITY_SQL["data_quality_alerts"] + "))")
+    out = {"historical_warehouse_load": "\nUNION ALL\n".join(rows)}
+    inc = []
+    for b in (2, 3):
+        for n, sql in _tables_after_sql(b).items():
+            inc.append(f"SELECT {b} AS batch_id, '{n}' AS table_name, (SELECT count(*) FROM ({sql})) AS row_count")
+    out["incremental_batch_load"] = "\nUNION ALL\n".join(inc)
+    # Audit: totals from the feeds against the same totals over the reference tables.
+    parts = []
+    for b in (1, 2, 3):
+        t = _tables_after_sql(b)
+        cash = f"(SELECT DISTINCT * FROM cash_transaction WHERE batch_id <= {b})"
+        exp = {
+            ("DimTrade", "trades"): f"SELECT count(DISTINCT t_id) FROM trade_feed WHERE batch_id <= {b}",
+            ("FactCashBalances", "account_days"): f"SELECT count(*) FROM (SELECT DISTINCT ct_ca_id, "
+                                                   f"CAST(ct_dts AS DATE) FROM {cash})",
+            ("FactCashBalances", "total_cash"): f"SELECT coalesce(sum(ct_amt), 0) FROM {cash}",
+            ("Prospect", "agencies"): f"SELECT count(DISTINCT trim(agency_id)) FROM prospect WHERE batch_id <= {b}",
+        }
+        act = {
+            ("DimTrade", "trades"): f"SELECT count(*) FROM ({t['dim_trade']})",
+            ("FactCashBalances", "account_days"): f"SELECT count(*) FROM ({t['fact_cash_balances']})",
+            ("FactCashBalances", "total_cash"): f"SELECT coalesce(sum(cash), 0) FROM (SELECT arg_max(cash, balance_date)"
+                                                f" AS cash FROM ({t['fact_cash_balances']}) GROUP BY account_id)",
+            ("Prospect", "agencies"): f"SELECT count(*) FROM ({t['prospect']})",
+        }
+        if b == 1:
+            exp[("DimBroker", "brokers")] = "SELECT count(*) FROM hr_employee WHERE employee_job_code = 314"
+            act[("DimBroker", "brokers")] = f"SELECT count(*) FROM ({dims.DIM_BROKER_SQL})"
+        else:
+            exp[("DimCustomer", "versions_added")] = (f"SELECT count(DISTINCT c_id) FROM customer_cdc "
+                                                      f"WHERE batch_id = {b}")
+            act[("DimCustomer", "versions_added")] = f"SELECT count(*) FROM ({t['dim_customer']}) WHERE batch_id = {b}"
+            exp[("DimAccount", "versions_added")] = f"SELECT count(DISTINCT ca_id) FROM account_cdc WHERE batch_id = {b}"
+            act[("DimAccount", "versions_added")] = f"SELECT count(*) FROM ({t['dim_account']}) WHERE batch_id = {b}"
+        for (ds, attr), e in exp.items():
+            a = act[(ds, attr)]
+            parts.append(f"SELECT '{ds}' AS dataset, {b} AS batch_id, '{attr}' AS attribute, "
+                         f"CAST(({e}) AS DECIMAL(24,2)) AS expected, CAST(({a}) AS DECIMAL(24,2)) AS actual")
+    out["audit_reconcile"] = ("SELECT *, CASE WHEN expected IS NOT DISTINCT FROM actual THEN 'OK' ELSE 'Mismatch' END "
+                              "AS result FROM (" + "\nUNION ALL\n".join(parts) + ")")
+    return out
+
+
+# Reference SQL (DuckDB) for the load summaries and the audit.
+LOAD_SUMMARY_SQL = _load_summaries_sql()
