@@ -32,3 +32,22 @@ def household_groups(new_customers: DataFrame) -> DataFrame:
     sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
     return comp.join(sizes, "component").select(F.col("id").alias("c_id"), F.col("component").alias("household_id"),
                                                 "size")
+
+
+# Reference SQL (DuckDB): households as reachability over address and phone links.
+CUSTOMER_HOUSEHOLD_GROUPS_SQL = """
+WITH RECURSIVE n AS (
+  SELECT customer.c_id AS c_id,
+    upper(nullif(trim(customer.address.c_adline1), '')) AS a1, upper(nullif(trim(customer.address.c_zipcode), '')) AS z,
+    regexp_replace(concat_ws('', customer.contact_info.c_phone_1.c_ctry_code, customer.contact_info.c_phone_1.c_area_code,
+                             customer.contact_info.c_phone_1.c_local), '[^0-9]', '', 'g') AS ph
+  FROM customer_mgmt WHERE action_type = 'NEW' AND customer.c_id IS NOT NULL),
+links AS (
+  SELECT x.c_id AS a, y.c_id AS b FROM n x JOIN n y
+    ON (x.a1 = y.a1 AND x.z = y.z) OR (length(x.ph) >= 7 AND x.ph = y.ph)),
+reach(a, b) AS (
+  SELECT c_id, c_id FROM n
+  UNION
+  SELECT r.a, l.b FROM reach r JOIN links l ON l.a = r.b)
+SELECT a AS c_id, min(b) AS household_id, count(DISTINCT b) AS size FROM reach GROUP BY a
+"""
