@@ -92,6 +92,7 @@ class Warehouse:
         self._tables: dict[tuple[str, int], DataFrame] = {}
         self._guard = threading.Lock()
         self._locks: dict[tuple[str, int], threading.Lock] = {}
+        self._months: dict[tuple[str, int], list[int]] = {}
         # Identifies this warehouse's run in the run-metrics files.
         self.run_id = uuid.uuid4().hex[:6]
 
@@ -149,7 +150,14 @@ class Warehouse:
         return self._settling_part(name, batch_id, False)
 
     def months_written(self, name: str, batch_id: int) -> list[int]:
-        """Month partitions stored by one batch's version of a monthly table."""
+        """Month partitions stored by one batch's version of a monthly table (published
+        versions never change, so the listing is kept)."""
+        key = (name, batch_id)
+        if key not in self._months:
+            self._months[key] = self._list_months(name, batch_id)
+        return self._months[key]
+
+    def _list_months(self, name: str, batch_id: int) -> list[int]:
         self.part(name, batch_id)
         jvm = self.spark.sparkContext._jvm
         p = jvm.org.apache.hadoop.fs.Path(self.path(name, batch_id))
