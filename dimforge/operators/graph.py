@@ -1,9 +1,9 @@
 """Iterative graph computations as repeated joins, with lineage cut every round.
 
-Both algorithms keep one row per node and double the distance they cover each round
-(pointer jumping), so they finish in about log2(longest path) rounds.  Each round is
-checkpointed to the shared checkpoint folder so the plan never grows with the number of
-rounds and a lost executor only recomputes one round.
+Chains are followed by pointer jumping, components are found by contracting links into
+stars; both run until nothing changes, in a number of rounds that grows with the logarithm
+of the longest path.  Each round is stored in the shared folder, so the plan never grows
+with the number of rounds and a lost executor only recomputes one round.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dimforge.plans.storage import shared_dir
+from dimforge.plans.storage import discard, shared_dir, stage
 
 
 def _cut(df: DataFrame) -> DataFrame:
@@ -19,7 +19,7 @@ def _cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def chain_ends(nodes: DataFrame, node: str, parent: str, max_rounds: int = 64) -> DataFrame:
+def chain_ends(nodes: DataFrame, node: str, parent: str) -> DataFrame:
     """Follow ``parent`` links from every node to the end of its chain.
 
     A chain ends at a node whose parent is NULL or names no node.  Returns ``node``,
@@ -40,9 +40,7 @@ def chain_ends(nodes: DataFrame, node: str, parent: str, max_rounds: int = 64) -
                               F.when(F.col("p").isNull(), F.lit(0)).otherwise(F.lit(1)).cast("bigint").alias("dist"),
                               F.col("p").isNull().alias("done")))
     open_before = state.where(~F.col("done")).count()
-    for _ in range(max_rounds):
-        if open_before == 0:
-            break
+    while open_before:
         look = state.select(F.col("n").alias("_k"), F.col("ptr").alias("_ptr"), F.col("dist").alias("_dist"),
                             F.col("done").alias("_done"))
         j = state.join(look, state["ptr"] == look["_k"], "left")
@@ -62,28 +60,46 @@ def chain_ends(nodes: DataFrame, node: str, parent: str, max_rounds: int = 64) -
         (~F.col("done")).alias("in_cycle"))
 
 
+def _towards_smallest(links: DataFrame) -> DataFrame:
+    """One round of star contraction on links (a, b) with a > b.
+
+    First every vertex points its larger neighbours to the smallest vertex it knows, then
+    every vertex joins its smaller neighbours to the smallest of them.  Both steps keep
+    components connected, and no step makes more links than it reads.
+    """
+    both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
+    large = (both.where(F.col("b") > F.col("a")).join(least, "a")
+             .select(F.col("b").alias("a"), F.col("m").alias("b")).distinct())
+    least = large.groupBy("a").agg(F.min("b").alias("m"))
+    small = large.join(least, "a").select(F.when(F.col("b") == F.col("m"), F.col("a")).otherwise(F.col("b")).alias("a"),
+                                          F.col("m").alias("b"))
+    return small.where(F.col("a") != F.col("b")).distinct()
+
+
 def connected_components(vertices: DataFrame, edges: DataFrame, vertex: str = "id", src: str = "src",
-                         dst: str = "dst", max_rounds: int = 100) -> DataFrame:
+                         dst: str = "dst") -> DataFrame:
     """Label every vertex with the smallest vertex id of its connected component.
 
-    Alternates min-label propagation along edges with pointer jumping on the labels
-    (label := label of label).  Returns ``vertex`` and ``component``.
+    Links are contracted into stars round by round until a round changes nothing; then each
+    vertex is linked to its component's smallest vertex alone.  The number of rounds grows
+    with the logarithm of the longest chain.  Every round is written to the shared folder
+    and read back, so plans stay short and size estimates come from files.  Returns
+    ``vertex`` and ``component``; NULL vertices and links with a NULL end are left out.
     """
-    e = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).where(F.col("a") != F.col("b"))
-    und = e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
-    und = _cut(und)
-    labels = _cut(vertices.select(F.col(vertex).alias("v")).distinct().withColumn("c", F.col("v")))
-    for _ in range(max_rounds):
-        # Propagate: each vertex takes the smallest label among itself and its neighbours.
-        nb = und.join(labels.withColumnRenamed("v", "b").withColumnRenamed("c", "cb"), "b")
-        best = nb.groupBy(F.col("a").alias("v")).agg(F.min("cb").alias("_m"))
-        prop = labels.join(best, "v", "left").select("v", F.least("c", F.coalesce("_m", "c")).alias("c"))
-        # Jump: a vertex's label takes its label's label.
-        jump = (prop.join(prop.select(F.col("v").alias("c"), F.col("c").alias("_cc")), "c", "left")
-                    .select("v", F.least("c", F.coalesce("_cc", "c")).alias("c")))
-        jump = _cut(jump)
-        changed = jump.join(labels.withColumnRenamed("c", "_old"), "v").where(F.col("c") != F.col("_old"))
-        labels = jump
-        if changed.limit(1).count() == 0:
+    spark = edges.sparkSession
+    ends = edges.select(F.greatest(src, dst).alias("a"), F.least(src, dst).alias("b"),
+                        (F.col(src) != F.col(dst)).alias("_apart"))
+    links, path = stage(ends.where("_apart").select("a", "b").distinct(), "links")
+    before = None
+    while True:
+        state = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if state == before or state[0] == 0:
             break
-    return labels.select(F.col("v").alias(vertex), F.col("c").alias("component"))
+        before = state
+        contracted, new_path = stage(_towards_smallest(links), "links")
+        discard(spark, path)
+        links, path = contracted, new_path
+    ids = vertices.select(F.col(vertex).alias("_v")).where(F.col("_v").isNotNull()).distinct()
+    return ids.join(links, F.col("_v") == F.col("a"), "left").select(
+        F.col("_v").alias(vertex), F.coalesce("b", "_v").alias("component"))

@@ -19,7 +19,7 @@ def household_groups(new_customers: DataFrame) -> DataFrame:
     addr, zipc = match_key("c_adline1"), match_key("c_zipcode")
     c = new_customers.select(
         "c_id",
-        F.when(addr.isNotNull() & zipc.isNotNull(), F.concat_ws("|", addr, zipc)).alias("_addr"),
+        F.when(addr.isNotNull() & zipc.isNotNull(), F.struct(addr, zipc)).alias("_addr"),
         phone_digits("phone1_ctry", "phone1_area", "phone1_local").alias("_phone"))
     c = c.where(F.col("c_id").isNotNull())
     edges = None

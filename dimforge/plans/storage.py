@@ -15,6 +15,9 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Folders made by ``stage`` in this process and not yet removed.
+_STAGED: set[str] = set()
+
 
 def shared_dir(spark: SparkSession) -> str:
     """The session's checkpoint folder (shared storage on a cluster).
@@ -41,6 +44,25 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
     return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def stage(df: DataFrame, label: str) -> tuple[DataFrame, str]:
+    """Write ``df`` to a new folder under the shared folder; return the stored rows and the folder.
+
+    Reading the files back cuts the lineage and gives the optimizer true sizes.
+    """
+    path = fresh_dir(df.sparkSession, label)
+    _STAGED.add(path)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path), path
+
+
+def discard(spark: SparkSession, path: str) -> None:
+    """Remove a folder that ``stage`` made in this run, once nothing reads it any more."""
+    if path in _STAGED:
+        p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
+        _STAGED.discard(path)
+
+
 def _fs_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)

@@ -184,3 +184,20 @@ def test_rolling_extremes_match_brute_force(spark):
         lo = min(v for _, _, v in win)
         expected = (hi, min(dd for dd, h, _ in win if h == hi), lo, min(dd for dd, _, v in win if v == lo))
         assert got[(s, d)] == expected
+
+
+def test_long_chain_is_one_component(spark):
+    names = list(range(5000))
+    random.Random(3).shuffle(names)
+    edges = spark.createDataFrame(list(zip(names, names[1:])), "src long, dst long")
+    vertices = spark.range(5001)
+    got = {r.id: r.component for r in connected_components(vertices, edges).collect()}
+    assert got == {k: 0 if k < 5000 else 5000 for k in range(5001)}
+
+
+def test_dense_keys_are_unique_on_many_aggregated_rows(spark):
+    df = (spark.range(240_000).selectExpr("id % 120000 as k", "id as x", "repeat('y', 20) as extra")
+          .groupBy("k", "extra").agg(F.max("x").alias("x")))
+    got = dense_keys(df, ["x"], "sk", partitions=16)
+    ordered = got.selectExpr("sk", "x - 119999 as place").where("sk = place")
+    assert ordered.count() == 120_000
