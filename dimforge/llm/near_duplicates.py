@@ -128,7 +128,7 @@ def _prefix_rows(members: DataFrame, sketch: np.ndarray, size: int, percent: int
 
 
 def few(ids: DataFrame) -> DataFrame:
-    """Distinct ids to join with documents: sent to every task if they are few, else shuffled."""
+    """Ids or pairs to join with wide rows: sent to every task if they are few, else shuffled."""
     return F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
 
 
@@ -142,10 +142,11 @@ def verified(pairs: DataFrame, docs: DataFrame, profiles: DataFrame, size: int,
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, n), lists], ["id", "elements"])
 
     def both(pairs: DataFrame, rows: DataFrame, *columns: str) -> DataFrame:
-        for end in "ab":
-            pairs = pairs.join(rows.select(F.col("id").alias(end), *(F.col(c).alias(c + end) for c in columns)), end)
-        return pairs
+        side = lambda end: rows.select(F.col("id").alias(end), *(F.col(c).alias(c + end) for c in columns))
+        return side("a").join(few(pairs), "a").join(side("b"), "b")
 
+    asked, _ = stage(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "near")
+    profiles = profiles.join(few(asked), "id", "left_semi")
     # Elements of different hash ranges can't match, so the smaller counts bound the overlap.
     bound = F.aggregate(F.zip_with("rangesa", "rangesb", lambda x, y: F.least(x, y)), F.lit(0), lambda s, x: s + x)
     close = both(pairs, profiles, "n", "ranges").where(bound >= least_overlap(F.col("na"), F.col("nb"), percent))
