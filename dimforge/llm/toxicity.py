@@ -84,7 +84,7 @@ def fit(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000) -> Model:
                                F.pmod(F.xxhash64("doc_id"), F.lit(SHARDS)).cast("int").alias("shard")), "toxicity")
     counts = rows.select("text").mapInArrow(_document_counts, "feature long, n long")
     frequent = counts.groupBy("feature").agg(F.sum("n").alias("n")).where(F.col("n") >= LEAST_DOCUMENTS)
-    known = np.sort(frequent.select("feature").toPandas()["feature"].to_numpy(np.int64).view(np.uint64))
+    known = np.sort(frequent.select("feature").toArrow().column("feature").to_numpy().view(np.uint64))
     lookup = spark.sparkContext.broadcast(known)
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -117,9 +117,10 @@ def fit(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000) -> Model:
             return pa.table({"at": at, "z": (zs - state.value[0])[at], "n": (ns - state.value[1])[at]})
 
         moved = (examples.groupBy("shard").applyInArrow(trained, "at long, z double, n double")
-                 .groupBy("at").agg(F.sum("z").alias("z"), F.sum("n").alias("n")).toPandas())
-        z[moved["at"]] += moved["z"] / SHARDS
-        n[moved["at"]] += moved["n"] / SHARDS
+                 .groupBy("at").agg(F.sum("z").alias("z"), F.sum("n").alias("n")).toArrow())
+        at, dz, dn = (moved.column(c).to_numpy() for c in ("at", "z", "n"))
+        z[at] += dz / SHARDS
+        n[at] += dn / SHARDS
     for made in (path, examples_path):
         discard(spark, made)
     scale = (BETA + np.sqrt(n)) / ALPHA + L2
