@@ -22,7 +22,8 @@ from dimforge.plans.storage import discard, stage
 ALPHA, BETA, L1, L2 = 0.2, 1.0, 3.0, 0.1
 #: The training rows are split over so many tasks, whose updates are averaged after each round.
 SHARDS, ROUNDS = 4, 6
-#: A feature is learned if so many training documents have it.
+#: A feature is learned if so many training documents have it. Documents are counted some hundreds at a
+#: time, and a feature that only one of them has isn't counted there; most features are that rare.
 LEAST_DOCUMENTS = 5
 
 
@@ -55,6 +56,7 @@ def _document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
             new = np.ones(len(values), bool)
             new[1:] = (values[1:] != values[:-1]) | (rows[1:] != rows[:-1])
             kept, counts = np.unique(values[new], return_counts=True)
+            kept, counts = kept[counts > 1], counts[counts > 1]
             yield pa.RecordBatch.from_arrays([pa.array(kept.view(np.int64)), pa.array(counts)], ["feature", "n"])
 
 
