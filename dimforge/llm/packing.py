@@ -24,8 +24,8 @@ from dimforge.llm.pretokens import MEMO_SIZE, Splitter, byte_symbols
 #: Costs of a cut, in tokens of padding.
 SENTENCE_CUT = 16
 HARD_CUT = 64
-#: Least distance between two sentence cuts that are weighed.
-CUT_DISTANCE = 48
+#: Cuts after sentences are weighed about so many times per window.
+CUTS_PER_WINDOW = 64
 
 
 class WordEncoder(dict):
@@ -85,15 +85,16 @@ def window_cuts(points: np.ndarray, costs: np.ndarray, size: int) -> list[int]:
 
 def cut_points(ids: np.ndarray, doc_ends: np.ndarray, ends: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Document ends, well-spaced sentence ends, and evenly spaced places where neither comes in time."""
+    step = max(1, size // CUTS_PER_WINDOW)
     sentences = np.flatnonzero(ends[ids]) + 1
     if len(sentences):
-        sentences = sentences[np.diff(sentences // CUT_DISTANCE, prepend=-1) > 0]
+        sentences = sentences[np.diff(sentences // step, prepend=-1) > 0]
     points = np.union1d(sentences, doc_ends)
     costs = np.where(np.isin(points, doc_ends), 0, SENTENCE_CUT)
     gaps = np.diff(points, prepend=0)
     wide = np.flatnonzero(gaps > size // 4)
     if len(wide):
-        extra = np.concatenate([np.arange(points[k] - gaps[k] + CUT_DISTANCE, points[k], CUT_DISTANCE) for k in wide])
+        extra = np.concatenate([np.arange(points[k] - gaps[k] + step, points[k], step) for k in wide])
         points, costs = np.concatenate([points, extra]), np.concatenate([costs, np.full(len(extra), HARD_CUT)])
         order = np.argsort(points, kind="stable")
         points, costs = points[order], costs[order]

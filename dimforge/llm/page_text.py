@@ -131,8 +131,8 @@ def main_text(html: str) -> str:
     kept = []
     for k, block in enumerate(found):
         label = labels[k]
-        if label is None:  # ties go to the block before
-            label = labels[min(decided, key=lambda d: (abs(d - k), d))] if decided else True
+        if label is None:  # a tie goes to the article
+            label = labels[min(decided, key=lambda d: (abs(d - k), not labels[d]))] if decided else True
         if label:
             kept.append(block.text)
     return " ".join(kept)
