@@ -183,7 +183,7 @@ def _search(index: Index, members: HashSet, column: pa.Array) -> list[list[dict]
         likely = np.flatnonzero(inside[ends] - inside[begins] >= LEAST_COSINE**2 * norm2)
         vocabulary_place = np.full(n, -1)
         vocabulary_place[at] = place
-        for part in np.array_split(likely, len(likely) // 4096 + 1):
+        for part in np.array_split(likely, len(likely) // 512 + 1):
             if not len(part):
                 continue
             window = begins[part][:, None] + np.arange(PASSAGE)

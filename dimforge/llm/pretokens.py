@@ -12,7 +12,7 @@ import re
 from tokenizers import Tokenizer
 
 #: Words remembered per worker; a full memo is emptied.
-MEMO_SIZE = 400_000
+MEMO_SIZE = 200_000
 
 _CONTRACTIONS = "'s|'t|'re|'ve|'m|'ll|'d"
 _PATTERN = rf"{_CONTRACTIONS}|[\p{{L}}]+|[\p{{N}}]|[^\s\p{{L}}\p{{N}}]+"
