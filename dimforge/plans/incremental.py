@@ -209,11 +209,45 @@ def apply_watch_batch(open_watches: DataFrame, watch_rows: DataFrame) -> DataFra
     return kept.select(*fx.FACT_WATCHES_COLUMNS).unionByName(new_rows.select(*fx.FACT_WATCHES_COLUMNS))
 
 
+def restated_watch_keys(watch_rows: DataFrame, batch_id: int) -> DataFrame:
+    """Watches for which ``batch_id`` brings an event no later than one of an earlier batch.
+
+    Earlier rows are read only from the batch's first event time on, so a batch without late
+    events reads hardly any of a feed stored in time order.  Events without a time come first.
+    """
+    keys = ["w_c_id", "w_s_symb"]
+    batch = watch_rows.where(F.col("batch_id") == batch_id)
+    earlier = watch_rows.where(F.col("batch_id") < batch_id)
+    first = batch.agg(F.min("w_dts").alias("at"), F.count_if(F.col("w_dts").isNull()).alias("undated")).first()
+    if not first["undated"]:
+        earlier = earlier.where(F.col("w_dts") >= F.lit(first["at"]))
+    time = F.coalesce("w_dts", F.lit("0001-01-01").cast(watch_rows.schema["w_dts"].dataType))
+    late = (batch.groupBy(*keys).agg(F.min(time).alias("_first"))
+            .join(earlier.groupBy(*keys).agg(F.max(time).alias("_last")), keys)
+            .where(F.col("_first") <= F.col("_last")))
+    return late.select(F.col("w_c_id").alias("customer_id"), F.col("w_s_symb").alias("symbol"))
+
+
+@incremental("restated_watches")
+def _restated_watches(wh: Warehouse, batch_id: int) -> DataFrame:
+    return restated_watch_keys(wh.source("watch_history"), batch_id)
+
+
 @incremental("fact_watches")
 def _fact_watches_batch(wh: Warehouse, batch_id: int) -> DataFrame:
-    """Rewrites only the open watches; closed ones stay with the batch that closed them."""
-    rows = wh.source("watch_history").where(F.col("batch_id") == batch_id)
-    return apply_watch_batch(wh.unsettled("fact_watches", batch_id - 1), rows)
+    """Rewrites the open watches; closed ones stay with the batch that closed them.
+
+    Only watches with late events are walked again from their first event on.
+    """
+    feed = wh.source("watch_history")
+    rows, open_watches = feed.where(F.col("batch_id") == batch_id), wh.unsettled("fact_watches", batch_id - 1)
+    late = wh.restated("fact_watches", batch_id)
+    if late is None:
+        return apply_watch_batch(open_watches, rows)
+    late_rows = late.select(F.col("customer_id").alias("w_c_id"), F.col("symbol").alias("w_s_symb"))
+    again = feed.where(F.col("batch_id") <= batch_id).join(late_rows, late_rows.columns, "left_semi")
+    return apply_watch_batch(open_watches.join(late, late.columns, "left_anti"),
+                             rows.join(late_rows, late_rows.columns, "left_anti")).unionByName(fx.build_fact_watches(again))
 
 
 # Market history ---------------------------------------------------------------------

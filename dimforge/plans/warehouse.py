@@ -55,6 +55,11 @@ SETTLING = {
 }
 SETTLED_COLUMN = "settled"
 
+# Settling tables whose settled rows a late event can still change: the table that lists,
+# per batch, the keys whose rows that batch wrote anew, and its key columns.  Rows settled
+# for these keys in earlier batches no longer count.
+RESTATED = {"fact_watches": ("restated_watches", ["customer_id", "symbol"])}
+
 
 def month_number(c: str) -> F.Column:
     """``yyyyMM`` of a date column, the month partition value."""
@@ -93,6 +98,7 @@ class Warehouse:
         self._guard = threading.Lock()
         self._locks: dict[tuple[str, int], threading.Lock] = {}
         self._months: dict[tuple[str, int], list[int]] = {}
+        self._any_restated: dict[tuple[str, int], bool] = {}
         # Identifies this warehouse's run in the run-metrics files.
         self.run_id = uuid.uuid4().hex[:6]
 
@@ -139,12 +145,29 @@ class Warehouse:
 
     def settled(self, name: str, batch_id: int) -> DataFrame:
         """Settled rows of a settling table after ``batch_id`` (kept by the batch that settled them)."""
-        parts = [self._settling_part(name, b, True) for b in range(1, batch_id + 1)]
+        parts = []
+        for b in range(1, batch_id + 1):
+            part = self._settling_part(name, b, True)
+            for later in range(b + 1, batch_id + 1):
+                keys = self.restated(name, later)
+                if keys is not None:
+                    part = part.join(keys, keys.columns, "left_anti")
+            parts.append(part)
         out = parts[0]
         for p in parts[1:]:
             out = out.unionByName(p)
         return out
 
+    def restated(self, name: str, batch_id: int) -> DataFrame | None:
+        """Keys of a settling table whose rows ``batch_id`` wrote anew; None if there are none."""
+        if name not in RESTATED or batch_id == 1:
+            return None
+        table, columns = RESTATED[name]
+        keys = self.part(table, batch_id).select(*columns)
+        if (table, batch_id) not in self._any_restated:
+            self._any_restated[table, batch_id] = not keys.isEmpty()
+        return keys if self._any_restated[table, batch_id] else None
+
     def unsettled(self, name: str, batch_id: int) -> DataFrame:
         """Rows of a settling table that may still change, as of ``batch_id``."""
         return self._settling_part(name, batch_id, False)
@@ -219,6 +242,12 @@ class Warehouse:
         return self._tables[key]
 
 
+def _without_restated(wh: Warehouse, name: str, written: int, upto: int, settled: bool) -> str:
+    """SQL joins that leave out the settled rows of one batch which later batches wrote anew."""
+    later = range(written + 1, upto + 1) if settled else ()
+    return "".join(f" LEFT ANTI JOIN parquet.`{wh.path(RESTATED[name][0], b)}` USING ({', '.join(RESTATED[name][1])})"
+                   for b in later if wh.restated(name, b) is not None)
+
 
 def register_tables(wh: Warehouse, database: str, batch_id: int, names: list[str]) -> list[str]:
     """Expose the tables as they stand after ``batch_id`` in a catalog database, as external
@@ -231,24 +260,24 @@ def register_tables(wh: Warehouse, database: str, batch_id: int, names: list[str
     done = []
     for name in names:
         wh.table(name, batch_id)
-        spark.sql(f"DROP TABLE IF EXISTS {database}.{name}")
+        kind = "VIEW" if name in SETTLING or name in MONTHLY else "TABLE"
+        spark.sql(f"DROP {kind} IF EXISTS {database}.{name}")
         if name in APPEND_ONLY:
             spark.catalog.createTable(f"{database}.{name}", path=f"{wh.root}/{name}", source="parquet")
             spark.sql(f"MSCK REPAIR TABLE {database}.{name}")
         elif name in SETTLING:
             cols = ", ".join(f"`{c}`" for c in wh.table(name, batch_id).columns)
             picks = [(b, True) for b in range(1, batch_id + 1)] + [(batch_id, False)]
-            selects = [f"SELECT {cols} FROM parquet.`{wh.path(name, b)}` WHERE {SETTLED_COLUMN} = {str(flag).lower()}"
+            selects = [f"SELECT {cols} FROM parquet.`{wh.path(name, b)}`{_without_restated(wh, name, b, batch_id, flag)} "
+                       f"WHERE {SETTLED_COLUMN} = {str(flag).lower()}"
                        for b, flag in picks
                        if storage.path_exists(spark, f"{wh.path(name, b)}/{SETTLED_COLUMN}={str(flag).lower()}")]
-            spark.sql(f"DROP VIEW IF EXISTS {database}.{name}")
             spark.sql(f"CREATE VIEW {database}.{name} AS " + " UNION ALL ".join(selects))
         elif name in MONTHLY:
             cols = ", ".join(f"`{c}`" for c in wh.table(name, batch_id).columns)
             selects = [f"SELECT {cols} FROM parquet.`{wh.path(name, b)}` WHERE {MONTH_COLUMN} IN "
                        f"({', '.join(str(m) for m in months)})"
                        for b, months in sorted(wh.month_sources(name, batch_id).items())]
-            spark.sql(f"DROP VIEW IF EXISTS {database}.{name}")
             spark.sql(f"CREATE VIEW {database}.{name} AS " + " UNION ALL ".join(selects))
         else:
             spark.catalog.createTable(f"{database}.{name}", path=wh.path(name, batch_id), source="parquet")

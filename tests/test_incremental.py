@@ -3,6 +3,8 @@ stay consistent; replays change nothing."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -34,6 +36,34 @@ def test_watches_one_by_one_equal_all_at_once(wh):
     same_rows(wh.table("fact_watches", 3), fx.build_fact_watches(wh.source("watch_history")))
 
 
+def test_late_watch_events_one_by_one_equal_all_at_once(spark, tmp_path):
+    """Events made up for the test, all of which reach the warehouse after later ones of their watch."""
+    from dimforge.plans.warehouse import Warehouse, register_tables
+
+    def event(customer, day, action, batch):
+        return (customer, "AAA", dt.datetime(2016, 5, day) if day else None, action, batch, None if batch == 1 else day)
+
+    events = [
+        event(1, 1, "ACTV", 1), event(1, 5, "CNCL", 1), event(1, 3, "CNCL", 2),  # removed earlier than known
+        event(2, 4, "ACTV", 1), event(2, 2, "ACTV", 2), event(2, 6, "CNCL", 3),  # placed earlier than known
+        event(3, 1, "ACTV", 1), event(3, 5, "ACTV", 1), event(3, 3, "CNCL", 2),  # removed between placements
+        event(4, 1, "ACTV", 1), event(4, 2, "CNCL", 2), event(4, 2, "ACTV", 3),  # at the time of a removal
+        event(5, 1, "ACTV", 1), event(5, 9, "CNCL", 1), event(5, 3, "CNCL", 2), event(5, 2, "CNCL", 3),  # twice
+        event(6, 4, "ACTV", 1), event(6, 6, "CNCL", 1), event(6, None, "ACTV", 3),  # without a time
+        event(7, 1, "ACTV", 1), event(7, 2, "CNCL", 1), event(7, 20, "ACTV", 2),  # in order
+    ]
+    feed = spark.createDataFrame(events, "w_c_id long, w_s_symb string, w_dts timestamp, w_action string, "
+                                         "batch_id int, cdc_dsn long")
+    feed.write.parquet(str(tmp_path / "watch_history.parquet"))
+    wh = Warehouse(spark, str(tmp_path))
+    for batch in (1, 2, 3):
+        once = fx.build_fact_watches(feed.where(F.col("batch_id") <= batch))
+        same_rows(wh.table("fact_watches", batch), once)
+        register_tables(wh, "late_watches", batch, ["fact_watches"])
+        same_rows(spark.table("late_watches.fact_watches"), once)
+    assert {r.customer_id for r in wh.part("restated_watches", 2).collect()} == {1, 2, 3, 5}
+
+
 def test_market_history_one_by_one_equal_all_at_once(wh):
     once = fx.build_fact_market_history(wh.source("daily_market"), wh.table("dim_security"), wh.table("financial"))
     same_rows(wh.table("fact_market_history", 3), once)
