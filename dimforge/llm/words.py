@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Bytes of text hashed at a time; the arrays made for a slice take about 40 times as much.
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 500_000
 
 #: Bytes at a word's beginning that inflected and compounded forms are taken to share.
 STEM_BYTES = 4
