@@ -191,7 +191,8 @@ def apply_watch_batch(open_watches: DataFrame, watch_rows: DataFrame) -> DataFra
     Open watches re-enter the event walk as their opening event, so a removal in this batch
     can close them.  Returns the open watches of untouched keys unchanged plus every period
     the walk produces for touched keys (closed ones included); closed watches of earlier
-    batches are final and not part of the input or the output.
+    batches are not part of the input or the output.  The batch's events must be later than
+    all earlier events of their watch (see ``restated_watch_keys``).
     """
     ev = watch_rows.dropDuplicates().select(
         F.col("w_c_id").alias("customer_id"), F.col("w_s_symb").alias("symbol"), "w_dts", "w_action",

@@ -42,7 +42,8 @@ APPEND_ONLY = {"fact_holdings", "trade_quarantine"}
 MONTHLY = {"fact_cash_balances": "balance_date"}
 MONTH_COLUMN = "part_month"
 
-# Tables whose rows settle: once settled (a watch is closed) a row never changes again.
+# Tables whose rows settle: once settled (a watch is closed) a row stays as it is, unless
+# RESTATED names the table and a late event changes it.
 # Each batch stores the rows it settled plus every unsettled row; the table after batch b
 # is the settled rows of batches 1..b and the unsettled rows of batch b, so a batch
 # rewrites only the open rows, never the settled history.
