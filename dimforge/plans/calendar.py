@@ -54,7 +54,9 @@ WITH span AS (
   SELECT min(d) AS first, max(d) AS last FROM (
     SELECT CAST(t_dts AS DATE) AS d FROM trade_feed UNION ALL SELECT CAST(ct_dts AS DATE) FROM cash_transaction
     UNION ALL SELECT dm_date FROM daily_market UNION ALL SELECT CAST(action_ts AS DATE) FROM customer_mgmt
-    UNION ALL SELECT CAST(w_dts AS DATE) FROM watch_history UNION ALL SELECT CAST(th_dts AS DATE) FROM trade_history)),
+    UNION ALL SELECT CAST(w_dts AS DATE) FROM watch_history UNION ALL SELECT CAST(th_dts AS DATE) FROM trade_history
+    UNION ALL SELECT CAST(try_strptime(substr(line, 1, 15), '%Y%m%d-%H%M%S') AS DATE) FROM finwire
+              WHERE file_name NOT LIKE '%\\_audit%' ESCAPE '\\')),
 days AS (SELECT CAST(unnest(generate_series(first, last, INTERVAL 1 DAY)) AS DATE) AS d FROM span)
 SELECT CAST(strftime(d, '%Y%m%d') AS INTEGER) AS sk_date_id, d AS date_value,
   strftime(d, '%B ') || day(d) || strftime(d, ', %Y') AS date_desc,

@@ -491,12 +491,14 @@ def prospect_conversion_model(spark, d):
 
 
 def dim_date(spark, d):
-    """Calendar dimension over the span of dates the feeds cover."""
+    """Calendar dimension over the span of dates the feeds cover, newswire postings included."""
     from dimforge.plans.calendar import date_dimension, feed_date_span
+    from dimforge.sources.finwire import postings
 
     feeds = [(_src(spark, d, "trade_feed"), "t_dts"), (_src(spark, d, "cash_transaction"), "ct_dts"),
              (_src(spark, d, "daily_market"), "dm_date"), (_src(spark, d, "customer_mgmt"), "action_ts"),
-             (_src(spark, d, "watch_history"), "w_dts"), (_src(spark, d, "trade_history"), "th_dts")]
+             (_src(spark, d, "watch_history"), "w_dts"), (_src(spark, d, "trade_history"), "th_dts"),
+             (postings(_src(spark, d, "finwire")), "posting_ts")]
     return date_dimension(feed_date_span(feeds))
 
 

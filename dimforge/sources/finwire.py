@@ -141,6 +141,12 @@ def financial_records(finwire: DataFrame, keep_line: bool = False) -> DataFrame:
     return records(finwire, "FIN", FIN_LAYOUT, FIN_TYPES, keep_line)
 
 
+def postings(finwire: DataFrame) -> DataFrame:
+    """When each line was posted (audit files skipped)."""
+    lines = finwire.where(~F.col("file_name").contains("_audit"))
+    return lines.select(parse_stamp(F.substring("line", 1, 15)).alias("posting_ts"))
+
+
 def company_references(finwire: DataFrame) -> DataFrame:
     """SEC and FIN lines (audit files skipped, repeats kept) with the trimmed company reference."""
     line = F.col("line")
