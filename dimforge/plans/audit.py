@@ -7,6 +7,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dimforge.operators.quality import split_by_rules
+from dimforge.plans.dimensions import BROKER_JOB_CODE, with_resolved_company
+from dimforge.sources import finwire as fw
 
 # Codes the trade feed may carry.
 TRADE_STATUSES = ("PNDG", "SBMT", "CMPT", "CNCL")
@@ -139,6 +141,60 @@ def counts_never_fall(counts: DataFrame) -> DataFrame:
 
 # Audit ---------------------------------------------------------------------------------
 
+def named_keys(rows: DataFrame, *columns: str | Column) -> DataFrame:
+    """Distinct keys of the rows; a key with a null or blank part doesn't count."""
+    keys = rows.select(*columns).distinct()
+    for c in keys.columns:
+        keys = keys.where(F.trim(F.col(c).cast("string")) != "")
+    return keys
+
+
+def feed_keys(source, dim_company: DataFrame) -> dict[str, tuple[DataFrame, list[str]]]:
+    """Per warehouse table: the keys its feeds of all batches name, and the table's columns they match."""
+    actions, wire = source("customer_mgmt"), source("finwire")
+    opened = actions.where(F.col("action_type").isin("NEW", "ADDACCT")).select("customer.account.ca_id")
+    new = actions.where("action_type = 'NEW'").select("customer.c_id")
+    brokers = source("hr_employee").where(F.col("employee_job_code") == BROKER_JOB_CODE)
+    # A quarter is known by its company reference; it can arrive if any of its lines finds the company.
+    lines = fw.financial_records(wire)
+    found = with_resolved_company(lines, dim_company).groupBy("co_name_or_cik", "year", "quarter").agg(
+        F.min("company_id").alias("company_id"))
+    quarters = named_keys(lines, "co_name_or_cik", "year", "quarter").join(
+        found, ["co_name_or_cik", "year", "quarter"], "left")
+    return {
+        "dim_broker": (named_keys(brokers, "employee_id"), ["broker_id"]),
+        "dim_company": (named_keys(fw.company_records(wire), "cik"), ["company_id"]),
+        "dim_security": (named_keys(fw.security_records(wire), "symbol"), ["symbol"]),
+        "financial": (quarters.select("company_id", "year", "quarter"), ["company_id", "fi_year", "fi_qtr"]),
+        "dim_customer": (named_keys(source("customer_cdc").select("c_id").union(new), "c_id"), ["customer_id"]),
+        "dim_account": (named_keys(source("account_cdc").select("ca_id").union(opened), "ca_id"), ["account_id"]),
+        "dim_trade": (named_keys(source("trade_feed"), "t_id"), ["trade_id"]),
+        "fact_cash_balances": (named_keys(source("cash_transaction"), "ct_ca_id", F.to_date("ct_dts").alias("day")),
+                               ["account_id", "balance_date"]),
+        "fact_holdings": (named_keys(source("holding_history"), "hh_t_id"), ["current_trade_id"]),
+        "fact_watches": (named_keys(source("watch_history").where("w_action = 'ACTV'"), "w_c_id", "w_s_symb"),
+                         ["customer_id", "symbol"]),
+        "fact_market_history": (named_keys(source("daily_market"), "dm_s_symb", "dm_date"), ["symbol", "dm_date"]),
+        "prospect": (named_keys(source("prospect"), F.trim("agency_id").alias("agency_id")), ["agency_id"]),
+    }
+
+
+def completeness(source, table) -> DataFrame:
+    """Per warehouse table: keys found in its feeds, and how many of them the table lacks.
+
+    ``source`` and ``table`` give a feed and a loaded table by name; nothing is written.
+    """
+    out = None
+    for name, (keys, columns) in feed_keys(source, table("dim_company")).items():
+        loaded = table(name).select(*columns).distinct().withColumn("loaded", F.lit(True))
+        part = keys.toDF(*columns).join(loaded, columns, "left").agg(
+            F.count(F.lit(1)).alias("source_keys"), F.count_if(F.col("loaded").isNull()).alias("missing_keys"))
+        part = part.select(F.lit(name).alias("table_name"), "source_keys", "missing_keys",
+                           F.when(F.col("missing_keys") == 0, "OK").otherwise("Missing").alias("result"))
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
 def _total(df: DataFrame, dataset: str, batch_id: int, attribute: str, value: Column) -> DataFrame:
     return df.agg(value.cast("decimal(24,2)").alias("value")).select(
         F.lit(dataset).alias("dataset"), F.lit(batch_id).cast("int").alias("batch_id"),

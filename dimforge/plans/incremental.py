@@ -315,14 +315,14 @@ w AS (SELECT * FROM customer_cdc WHERE batch_id BETWEEN 2 AND {upto}
       QUALIFY row_number() OVER (PARTITION BY c_id, batch_id ORDER BY cdc_dsn DESC) = 1),
 v AS (
   SELECT customer_id, effective_date, batch_id, status, last_name, first_name, gender, tier, dob, address_line1, city,
-    phone1, email1, local_tax_id, national_tax_id, address_line2, postal_code FROM b1
+    phone1, email1, local_tax_id, national_tax_id, address_line2, postal_code, state_prov FROM b1
   UNION ALL
   SELECT c_id, bd.batch_date, batch_id, {status.format(c="c_st_id")}, nullif(trim(c_l_name), ''),
     nullif(trim(c_f_name), ''),
     CASE WHEN upper(trim(c_gndr)) IN ('F', 'M') THEN upper(trim(c_gndr)) ELSE 'U' END, CAST(c_tier AS INTEGER), c_dob,
     nullif(trim(c_adline1), ''), nullif(trim(c_city), ''), {phones}, nullif(trim(c_email_1), ''),
     nullif(trim(c_lcl_tx_id), ''), nullif(trim(c_nat_tx_id), ''), nullif(trim(c_adline2), ''),
-    nullif(trim(c_zipcode), '')
+    nullif(trim(c_zipcode), ''), nullif(trim(c_state_prov), '')
   FROM w JOIN {batch_dates} USING (batch_id))
 SELECT *, coalesce(lead(effective_date) OVER x, DATE '9999-12-31') AS end_date,
   lead(effective_date) OVER x IS NULL AS is_current

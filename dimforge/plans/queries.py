@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dimforge.plans import marts
 from dimforge.plans import reports as rp
 from dimforge.plans.warehouse import Warehouse
 from dimforge.sources import actions as act
@@ -564,3 +565,45 @@ def customer_tier_changes(spark, d):
 
 def account_closures_by_broker(spark, d):
     return rp.account_closures_by_broker(warehouse(spark, d).table("dim_account"))
+
+
+# Marts, statements and code tables ------------------------------------------------------
+
+def customer_tax_rates(spark, d):
+    return marts.customer_tax_rates(warehouse(spark, d).table("dim_customer", LAST_BATCH), _src(spark, d, "tax_rate"))
+
+
+def trade_type_breakdown(spark, d):
+    return marts.trade_type_breakdown(_src(spark, d, "trade_feed"), warehouse(spark, d).table("dim_trade", LAST_BATCH),
+                                      _src(spark, d, "trade_type"))
+
+
+def industry_sector_earnings(spark, d):
+    wh = warehouse(spark, d)
+    return marts.industry_sector_earnings(wh.table("financial"), wh.table("dim_company"), _src(spark, d, "industry"))
+
+
+def undefined_code_report(spark, d):
+    return marts.undefined_codes(warehouse(spark, d).source)
+
+
+def customer_prospect_profile(spark, d):
+    wh = warehouse(spark, d)
+    return marts.customer_prospect_profile(wh.table("dim_customer", LAST_BATCH), wh.table("prospect", LAST_BATCH))
+
+
+def trade_mart(spark, d):
+    return warehouse(spark, d).table("trade_mart", LAST_BATCH)
+
+
+def account_monthly_statements(spark, d):
+    wh = warehouse(spark, d)
+    return marts.account_monthly_statements(wh.source("cash_transaction"), wh.table("fact_holdings", LAST_BATCH),
+                                            wh.source("daily_market"), wh.batch_date(LAST_BATCH))
+
+
+def warehouse_completeness_audit(spark, d):
+    from dimforge.plans import audit
+
+    wh = warehouse(spark, d)
+    return audit.completeness(wh.source, lambda name: wh.table(name, LAST_BATCH))
