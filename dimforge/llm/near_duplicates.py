@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from dimforge.llm.words import hash_words, mix, windows
 from dimforge.operators.graph import connected_components
-from dimforge.plans.storage import stage
+from dimforge.plans.storage import discard, stage
 
 #: Counters of the frequency sketch. A frequent element stands out from the elements that
 #: share its counter once its count exceeds a few times the square root of their number.
@@ -152,9 +152,12 @@ def verified(pairs: DataFrame, docs: DataFrame, profiles: DataFrame, size: int,
     close = both(pairs, profiles, "n", "ranges").where(bound >= least_overlap(F.col("na"), F.col("nb"), percent))
     close, _ = stage(close.select("a", "b"), "near")
     ids, _ = stage(close.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "near")
-    sets, _ = stage(docs.join(few(ids), "id", "left_semi").mapInArrow(listed, "id long, elements array<long>"), "near")
+    sets, path = stage(docs.join(few(ids), "id", "left_semi").mapInArrow(listed, "id long, elements array<long>"), "near")
     need = least_overlap(F.size("elementsa"), F.size("elementsb"), percent)
-    return both(close, sets, "elements").where(F.size(F.array_intersect("elementsa", "elementsb")) >= need).select("a", "b")
+    similar = both(close, sets, "elements").where(F.size(F.array_intersect("elementsa", "elementsb")) >= need)
+    links, _ = stage(similar.select("a", "b"), "near")
+    discard(docs.sparkSession, path)
+    return links
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", size: int = 5,
@@ -178,9 +181,11 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", si
     profiles = classes.where("n > 0 and id is not null").select("id", "n", "ranges")
 
     sketch = frequency_sketch(once, "text", size)
-    prefix = _prefix_rows(once, sketch, size, percent)
+    # Both uses below read every column, so that Spark shuffles the elements once for the two of them.
+    prefix = _prefix_rows(once, sketch, size, percent).repartition("element")
     # An element joins documents only if several have it; its smallest document becomes the hub.
-    hubs = prefix.groupBy("element").agg(F.min("id").alias("hub"), F.max("id").alias("last")).where("hub <> last")
+    hubs = (prefix.groupBy("element").agg(F.min(F.struct("id", "n", "place")).alias("hub"), F.max("id").alias("last"))
+            .where("hub.id <> last"))
     shared, _ = stage(prefix.join(hubs.select("element", "hub"), "element"), "near")
 
     def near_enough(x: str, y: str) -> Column:
@@ -188,10 +193,10 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", si
         n, m = F.col(f"{x}.n"), F.col(f"{y}.n")
         return F.least(n - F.col(f"{x}.place"), m - F.col(f"{y}.place")) >= least_overlap(n, m, percent)
 
-    tops = shared.where("id = hub").alias("x")
-    stars, _ = stage(shared.where("id <> hub").alias("y").join(tops, F.col("x.element") == F.col("y.element"))
-                     .where(near_enough("x", "y")).select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct(), "near")
-    links, _ = stage(verified(stars, once, profiles, size, percent), "near")
+    stars, _ = stage(shared.alias("y").where((F.col("id") != F.col("hub.id")) & near_enough("hub", "y"))
+                     .select(F.col("hub.id").alias("a"), F.col("id").alias("b")).distinct(), "near")
+    shared = shared.drop("hub")
+    links = verified(stars, once, profiles, size, percent)
     vertices = shared.select("id")
     found, _ = stage(connected_components(vertices, links, "id", "a", "b"), "near")
 
