@@ -11,9 +11,15 @@ from dimforge.sources.tables import read_source
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep documents whose toxicity score is below the limit."""
+    """Keep documents whose toxicity score is below the limit.
+
+    Without labelled documents, or with too few to learn any feature, the model gives all
+    documents the same score and can't tell them apart; then all of them stay.
+    """
     ship(spark)
     model = toxicity.fit(docs, read_source(spark, sf_dir, "labels"))
+    if not len(model.features):
+        return docs
     return toxicity.score(docs, model, out="_score").where(F.col("_score") < queries.TOXIC_SCORE).drop("_score")
 
 

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from dimforge.llm import (decontamination, languages, line_dedup, near_duplicates, packing, page_text, ship, token_counts,
                           toxicity, url_lists, vector_search)
 
@@ -157,6 +158,13 @@ def test_toxicity_on_held_out_rows(spark):
     assert {r.score for r in nothing.collect()} == {0.5}
 
 
+@pytest.mark.parametrize("labels", [[], [(900, 1), (901, 0), (None, 1)], [(0, 0), (1, None)]])
+def test_all_documents_stay_without_usable_labels(spark, tmp_path, labels):
+    spark.createDataFrame(labels, "doc_id long, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    docs = documents(spark, [prose(1, 50), prose(2, 50), None, ""])
+    assert sorted(corpus_pipeline.drop_toxic(spark, docs, str(tmp_path)).collect()) == sorted(docs.collect())
+
+
 def test_main_text_of_pages():
     body = "The cat and the dog sat on the mat with a hat, and it was the best of the days that they had in the sun."
     page = (f"<html><head><title>T</title><script>var a='</p><p>no';</script></head><body><nav><a href=/>Home</a></nav>"
