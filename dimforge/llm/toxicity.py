@@ -22,9 +22,11 @@ from dimforge.plans.storage import discard, stage
 ALPHA, BETA, L1, L2 = 0.2, 1.0, 3.0, 0.1
 #: The training rows are split over so many tasks, whose updates are averaged after each round.
 SHARDS, ROUNDS = 4, 6
-#: A feature is learned if so many training documents have it. Documents are counted some hundreds at a
-#: time, and a feature that only one of them has isn't counted there; most features are that rare.
+#: A feature is learned if so many training documents have it.
 LEAST_DOCUMENTS = 5
+#: Most features are rarer. To leave them out of the exact count, 2^COUNTER_BITS counters first add up all
+#: features that fall on them; a counter is never below the count of any of its features.
+COUNTER_BITS, BLOCK = 23, 1 << 17
 
 
 class Model(NamedTuple):
@@ -47,7 +49,12 @@ def features(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(found), np.concatenate(owners)
 
 
-def _document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _counter(values: np.ndarray) -> np.ndarray:
+    return (values >> np.uint64(64 - COUNTER_BITS)).astype(np.int64)
+
+
+def _document_features(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """Sorted features of some texts at a time; each is there once for every text that has it."""
     for batch in batches:
         for words in hash_words(batch.column("text"), PUNCTUATION):
             values, rows = features(words)
@@ -55,10 +62,49 @@ def _document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
             values, rows = values[order], rows[order]
             new = np.ones(len(values), bool)
             new[1:] = (values[1:] != values[:-1]) | (rows[1:] != rows[:-1])
-            kept, counts = np.unique(values[new], return_counts=True)
-            kept, counts = kept[counts > 1], counts[counts > 1]
+            yield values[new]
+
+
+def _full_counters(rows: DataFrame) -> np.ndarray:
+    """Which counters reach LEAST_DOCUMENTS over all rows, one bit each."""
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(1 << COUNTER_BITS, np.uint8)
+        for values in _document_features(batches):
+            at, counts = np.unique(_counter(values), return_counts=True)
+            total[at] = np.minimum(total[at] + counts, LEAST_DOCUMENTS)
+        if total.any():
+            blocks = total.reshape(-1, BLOCK)
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(blocks), dtype=np.int32)),
+                                              pa.array([block.tobytes() for block in blocks], pa.binary())], ["block", "counts"])
+
+    def added(table: pa.Table) -> pa.Table:
+        total = np.zeros(BLOCK, np.int64)
+        for counts in table.column("counts"):
+            total += np.frombuffer(counts.as_buffer(), np.uint8)
+        return pa.table({"block": table.column("block")[:1], "full": pa.array([np.packbits(total >= LEAST_DOCUMENTS).tobytes()])})
+
+    full = np.zeros(((1 << COUNTER_BITS) // BLOCK, BLOCK // 8), np.uint8)
+    partial = rows.select("text").mapInArrow(counted, "block int, counts binary")
+    for block, bits in partial.groupBy("block").applyInArrow(added, "block int, full binary").collect():
+        full[block] = np.frombuffer(bits, np.uint8)
+    return full.ravel()
+
+
+def frequent_features(rows: DataFrame) -> np.ndarray:
+    """The features that at least LEAST_DOCUMENTS of all rows have, sorted."""
+    full = rows.sparkSession.sparkContext.broadcast(_full_counters(rows))
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        likely = np.unpackbits(full.value).view(bool)
+        for values in _document_features(batches):
+            kept, counts = np.unique(values[likely[_counter(values)]], return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(kept.view(np.int64)), pa.array(counts)], ["feature", "n"])
 
+    counts = rows.select("text").mapInArrow(counted, "feature long, n long").groupBy("feature").agg(F.sum("n").alias("n"))
+    found = counts.where(F.col("n") >= LEAST_DOCUMENTS).select("feature").toArrow()
+    return np.sort(found.column("feature").to_numpy().view(np.uint64))
+
 
 def _train(examples: list[tuple[int, np.ndarray]], z: np.ndarray, n: np.ndarray) -> None:
     """One pass of FTRL-proximal over the examples, updating its sums in place; coordinate 0 is the bias."""
@@ -84,9 +130,7 @@ def fit(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000) -> Model:
     rows, path = stage(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
                        .select("text", F.col("toxic").cast("int").alias("toxic"),
                                F.pmod(F.xxhash64("doc_id"), F.lit(SHARDS)).cast("int").alias("shard")), "toxicity")
-    counts = rows.select("text").mapInArrow(_document_counts, "feature long, n long")
-    frequent = counts.groupBy("feature").agg(F.sum("n").alias("n")).where(F.col("n") >= LEAST_DOCUMENTS)
-    known = np.sort(frequent.select("feature").toArrow().column("feature").to_numpy().view(np.uint64))
+    known = frequent_features(rows)
     lookup = spark.sparkContext.broadcast(known)
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -6,12 +6,14 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
 from dimforge.llm import (decontamination, languages, line_dedup, near_duplicates, packing, page_text, ship, token_counts,
                           toxicity, url_lists, vector_search)
+from dimforge.llm.words import hash_words
 
 VOCABULARY = [a + b + c for a in "bdfgklm" for b in "aeiou" for c in ("n", "r", "st", "l")]
 
@@ -158,6 +160,21 @@ def test_toxicity_on_held_out_rows(spark):
     assert {r.score for r in nothing.collect()} == {0.5}
 
 
+def test_toxic_words_are_learned_however_few_documents_are_read_at_once(spark):
+    texts = [prose(2000 + k, 40) + (" zwockel" if k % 3 == 0 else "") for k in range(150)]  # a made-up insult
+    docs = documents(spark, texts)
+    labels = spark.createDataFrame([(k, int(k % 3 == 0)) for k in range(150)], "doc_id long, toxic int")
+    word = next(hash_words(pa.array(["zwockel"]))).hashes[0]
+    records = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    usual = spark.conf.get(records)
+    spark.conf.set(records, "1")
+    try:
+        model = toxicity.fit(docs, labels)
+    finally:
+        spark.conf.set(records, usual)
+    assert model.weights[model.features == word] > 0
+
+
 @pytest.mark.parametrize("labels", [[], [(900, 1), (901, 0), (None, 1)], [(0, 0), (1, None)]])
 def test_all_documents_stay_without_usable_labels(spark, tmp_path, labels):
     spark.createDataFrame(labels, "doc_id long, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
