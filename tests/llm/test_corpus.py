@@ -141,6 +141,16 @@ def test_leaks_and_paraphrases_are_found(spark):
     assert all(r.leaks == [] for r in clean.collect())
 
 
+def test_copies_of_a_large_benchmark_are_found(spark):
+    rng = random.Random(8)
+    names = ["".join(rng.choices("abcdefghijklmnop", k=6)) for _ in range(9000)]
+    items = [" ".join(rng.choices(names, k=30)) for _ in range(3000)]
+    copied = range(0, 3000, 25)
+    docs = documents(spark, [prose(k, 40) + " " + items[k] + " " + prose(k + 1, 40) for k in copied])
+    found = decontamination.find_leaks(docs, spark.createDataFrame([*enumerate(items)], "item_id long, text string"))
+    assert [[leak.item_id for leak in r.leaks] for r in found.orderBy("doc_id").collect()] == [[k] for k in copied]
+
+
 def test_toxicity_on_held_out_rows(spark):
     rng = random.Random(5)
     texts, toxic = [], []
