@@ -1,10 +1,11 @@
 """Removal of multi-line passages that a corpus repeats, in DataFrame operations alone.
 
 A text is read as lines; sentences end a line too, so passages pasted into a paragraph are
-seen. A rolling hash over every two neighbouring lines tells where the corpus repeats
-itself: a chunk begins and ends where the rolling hash starts and stops being shared. Such
-boundaries depend on the chunk's own lines, not on where in a document it stands. Chunks are
-compared byte by byte before anything is removed.
+seen. A rolling hash tells where the corpus repeats itself. It runs over chunks of two or
+more neighbouring lines: from every line on, and up to every line, the fewest that are long
+enough together. These cover each line of a repeated passage, however short the line is, and
+nothing beside it. Chunks depend on their own lines, not on where in a document they stand.
+They are compared byte by byte before anything is removed.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from dimforge.plans.storage import stage
 
-#: Two neighbouring lines count from so many characters on; shorter ones repeat by chance.
+#: Passages count from so many characters on; shorter ones repeat by chance.
 LEAST_CHARS = 60
 #: Documents sent to every task as ids, at most; more are found by a shuffled join.
 BROADCAST_IDS = 1_000_000
@@ -37,23 +38,45 @@ def _bound(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), body), 0)
 
 
-def _pairs(text: str, *more: str) -> Column:
-    """Rolling hash and length of every two neighbouring lines, in order; with "bytes", their text too."""
-    described = F.transform(lines(text), lambda line: F.struct(
-        F.xxhash64(_bare(line)).alias("hash"), F.length(line).alias("chars"), *(_bare(line).alias(m) for m in more)))
+def _chunks(text: str, *more: str) -> Column:
+    """Place, number of lines and rolling hash of every chunk; with "bytes", its lines' text too.
 
-    def neighbours(parts: Column) -> Column:
-        n = F.greatest(F.size(parts) - 1, F.lit(0))
-        return F.zip_with(F.slice(parts, 1, n), F.slice(parts, 2, n), lambda a, b: F.struct(
-            F.xxhash64(a["hash"], b["hash"]).alias("chunk"), (a["chars"] + b["chars"]).alias("chars"),
-            *(F.struct(a[m], b[m]).alias(m) for m in more)))
+    Every line counts with one character for its end, so it has the same length wherever it stands.
+    """
+    described = F.transform(lines(text), lambda line: _bound(_bare(line), lambda bare: F.struct(
+        F.xxhash64(bare).alias("hash"), (F.length(bare) + 1).alias("chars"), *(bare.alias(m) for m in more))))
+
+    def chunk(parts: Column, place: Column, size: Column) -> Column:
+        own = F.slice(parts, place + 1, size)
+        return F.struct(place.alias("place"), size.alias("size"), F.xxhash64(F.transform(own, lambda x: x["hash"])).alias("chunk"),
+                        *(F.transform(own, lambda x: x[m]).alias(m) for m in more))
+
+    def reach(near: Column) -> Column:
+        """How many of the lines are long enough together, and their length."""
+        none = F.struct(F.lit(0).alias("chars"), F.lit(0).alias("size"))
+        return F.aggregate(near, none, lambda sum_, x: F.when(sum_["chars"] >= LEAST_CHARS, sum_).otherwise(
+            F.struct((sum_["chars"] + x["chars"]).alias("chars"), (sum_["size"] + 1).alias("size"))))
+
+    def from_line(parts: Column, line: Column, k: Column) -> Column:
+        longer = _bound(reach(F.slice(parts, k + 1, LEAST_CHARS)), lambda found: F.when(
+            (found["chars"] >= LEAST_CHARS) & (found["size"] > 1), chunk(parts, k, found["size"])))
+        return F.when(line["chars"] + F.get(parts, k + 1)["chars"] >= LEAST_CHARS, chunk(parts, k, F.lit(2))).otherwise(longer)
+
+    def up_to_line(parts: Column, line: Column, k: Column) -> Column:
+        begin = F.greatest(k + 1 - LEAST_CHARS, F.lit(0))
+        # Where the chunk is long enough without its last line, no chunk from a line on equals it.
+        longer = _bound(reach(F.reverse(F.slice(parts, begin + 1, k + 1 - begin))), lambda found: F.when(
+            found["chars"] - line["chars"] >= LEAST_CHARS, chunk(parts, k + 1 - found["size"], found["size"])))
+        return F.when((k > 0) & (line["chars"] + F.get(parts, k - 1)["chars"] < LEAST_CHARS), longer)
 
-    return _bound(described, neighbours)
+    return _bound(described, lambda parts: F.filter(F.concat(
+        F.transform(parts, lambda line, k: from_line(parts, line, k)),
+        F.transform(parts, lambda line, k: up_to_line(parts, line, k))), lambda found: found.isNotNull()))
 
 
 def remove_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text",
                              removed: str = "removed_chars") -> DataFrame:
-    """Take out every passage of two or more lines that stands elsewhere in the corpus too.
+    """Take out every passage of two or more lines and LEAST_CHARS characters that stands elsewhere in the corpus too.
 
     The occurrence in the document with the smallest key, and there the first, stays. Adds
     `removed`, the number of characters taken out; all rows and other columns stay. A null
@@ -63,8 +86,7 @@ def remove_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "
     columns = [c for c in docs.columns if c not in (removed,)]
     docs = docs.select(*(F.col(f"`{c}`") for c in columns), F.col(key).alias("_id"), F.col(text).alias("_text"),
                        F.xxhash64(F.col(text)).alias("_print"))
-    rolled, _ = stage(docs.select("_id", "_print", F.posexplode(_pairs("_text")).alias("place", "pair"))
-                      .where(F.col("pair.chars") >= LEAST_CHARS).select("_id", "_print", "place", "pair.chunk"), "lines")
+    rolled, _ = stage(docs.select("_id", "_print", F.inline(_chunks("_text"))), "lines")
     often = rolled.groupBy("chunk").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("chunk")
     shared, _ = stage(rolled.join(often, "chunk"), "lines")
 
@@ -74,17 +96,17 @@ def remove_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "
     touched, rest = (docs.join(marked, same(docs, marked), how) for how in ("left_semi", "left_anti"))
 
     # Compare the bytes: a chunk whose hash stands for different lines stays where it is.
-    mixed = (touched.select(F.explode(_pairs("_text", "bytes")).alias("pair")).where(F.col("pair.chars") >= LEAST_CHARS)
-             .select("pair.chunk", "pair.bytes").distinct()
+    mixed = (touched.select(F.inline(_chunks("_text", "bytes"))).select("chunk", "bytes").distinct()
              .groupBy("chunk").agg(F.count(F.lit(1)).alias("texts")).where("texts > 1").select("chunk"))
     first = shared.groupBy("chunk").agg(F.min(F.struct(F.col("_id").isNull().alias("last"), "_id", "place")).alias("first"))
     again = (shared.join(first, "chunk").join(mixed, "chunk", "left_anti")
-             .where(~(F.col("_id").eqNullSafe(F.col("first._id")) & (F.col("place") == F.col("first.place")))))
-    places = again.groupBy("_id", "_print").agg(F.collect_set("place").alias("_at"))
+             # In a row of equal lines, a chunk that overlaps the first one is part of what stays.
+             .where(~(F.col("_id").eqNullSafe(F.col("first._id")) & (F.col("place") < F.col("first.place") + F.col("size")))))
+    places = again.groupBy("_id", "_print").agg(F.collect_set(F.struct("place", "size")).alias("_at"))
 
     left, right = touched.alias("l"), places.alias("r")
     joined = left.join(right, F.col("l._print").eqNullSafe(F.col("r._print")) & F.col("l._id").eqNullSafe(F.col("r._id")), "left")
-    gone = F.array_union("_at", F.transform("_at", lambda k: k + 1))
+    gone = F.flatten(F.transform("_at", lambda at: F.sequence(at["place"], at["place"] + at["size"] - 1)))
     cleaned = _bound(lines("_text"), lambda parts: F.array_join(F.transform(
         F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), gone), lambda k: F.get(parts, k)), ""))
     done = joined.select("l.*", F.when(F.col("_at").isNull(), F.col("_text")).otherwise(cleaned).alias("_new"))

@@ -128,6 +128,15 @@ def test_repeated_passages_go_and_own_text_stays(spark):
     assert all(r.n == 7 and r.removed_chars == len(texts[r.doc_id] or "") - len(r.text or "") for r in rows)
 
 
+def test_short_lines_of_repeated_passages_go(spark):
+    listed = "\n".join(["Salt", "Two eggs", prose(70, 20), "Oil", "A pan", "Rice", "Tea", "Milk", "Honey", "Bread", "Figs", "Plums", "Wine"])
+    chance = "Tea\nMilk\n"  # too short to count alone
+    own = [prose(k, 30) for k in range(71, 75)]
+    texts = [own[0] + "\n" + listed + "\n" + own[1], own[2] + "\n" + listed, chance + own[3], "No.\n" * 40]
+    got = [r.text for r in line_dedup.remove_repeated_passages(documents(spark, texts)).orderBy("doc_id").collect()]
+    assert got == [texts[0], own[2] + "\n", texts[2], "No.\n" * 15]
+
+
 def test_leaks_and_paraphrases_are_found(spark):
     items = [prose(k, 30) for k in range(100, 106)]
     changed = items[1].split()
