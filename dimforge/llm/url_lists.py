@@ -35,7 +35,7 @@ def patterns_of(url: Column) -> Column:
     host = F.lower(F.regexp_replace(F.substring_index(plain, "/", 1), r":\d+$", ""))
     labels = F.split(host, r"\.")
     hosts = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda k: F.array_join(F.slice(labels, k, F.size(labels)), "."))
-    folders = F.filter(F.slice(F.split(F.lower(plain), "/"), 2, 4), lambda part: part != "")
+    folders = F.filter(F.slice(F.split(F.lower(plain), "/"), 2, F.length(plain) + 1), lambda part: part != "")
     paths = F.transform(F.when(F.size(folders) > 0, F.sequence(F.lit(1), F.size(folders))).otherwise(F.array().cast("array<int>")),
                         lambda k: F.concat(host, F.lit("/"), F.array_join(F.slice(folders, 1, k), "/")))
     return F.array_distinct(F.concat(hosts, paths))

@@ -238,6 +238,16 @@ def test_lists_hold_as_of_the_fetch_time(spark):
     assert got == {1: False, 2: True, 3: False, 4: False, 5: True, 6: False, 7: False}
 
 
+def test_lists_reach_any_depth_of_a_path(spark):
+    deep = "news.example/2024/01/02/section/title"
+    events = spark.createDataFrame([(deep, "block", "add", 0), (deep + "/a/b/c", "allow", "add", 0)],
+                                   "pattern string, action string, change string, changed_at int")
+    pages = [(1, f"http://{deep}", 1), (2, f"http://{deep}/a/b", 1), (3, f"http://{deep}/a/b/c/d?q", 1), (4, "http://news.example/2024/01/02/section", 1)]
+    captures = spark.createDataFrame(pages, "page_id long, url string, fetched_at int")
+    got = {r.page_id: r.blocked for r in url_lists.check_captures(captures, events).collect()}
+    assert got == {1: True, 2: True, 3: False, 4: False}
+
+
 def test_languages_fuse_evidence(spark):
     docs = spark.createDataFrame([("the quick brown fox and the dog " * 5, "en"), ("der schnelle braune fuchs und der hund " * 5, "de")],
                                  "text string, lang string")
