@@ -19,6 +19,8 @@ from dimforge.plans.storage import stage
 
 #: Passages count from so many characters on; shorter ones repeat by chance.
 LEAST_CHARS = 60
+#: Lines looked at first for a chunk's end.
+FEW_LINES = 5
 #: Documents sent to every task as ids, at most; more are found by a shuffled join.
 BROADCAST_IDS = 1_000_000
 
@@ -51,21 +53,27 @@ def _chunks(text: str, *more: str) -> Column:
         return F.struct(place.alias("place"), size.alias("size"), F.xxhash64(F.transform(own, lambda x: x["hash"])).alias("chunk"),
                         *(F.transform(own, lambda x: x[m]).alias(m) for m in more))
 
-    def reach(near: Column) -> Column:
-        """How many of the lines are long enough together, and their length."""
+    def added(near: Column) -> Column:
         none = F.struct(F.lit(0).alias("chars"), F.lit(0).alias("size"))
         return F.aggregate(near, none, lambda sum_, x: F.when(sum_["chars"] >= LEAST_CHARS, sum_).otherwise(
             F.struct((sum_["chars"] + x["chars"]).alias("chars"), (sum_["size"] + 1).alias("size"))))
 
+    def reach(near: Callable[[int], Column]) -> Column:
+        """How many of the lines are long enough together, and their length; a few lines mostly are."""
+        return _bound(added(near(FEW_LINES)), lambda found: F.when(found["chars"] >= LEAST_CHARS, found).otherwise(added(near(LEAST_CHARS))))
+
     def from_line(parts: Column, line: Column, k: Column) -> Column:
-        longer = _bound(reach(F.slice(parts, k + 1, LEAST_CHARS)), lambda found: F.when(
+        longer = _bound(reach(lambda n: F.slice(parts, k + 1, n)), lambda found: F.when(
             (found["chars"] >= LEAST_CHARS) & (found["size"] > 1), chunk(parts, k, found["size"])))
         return F.when(line["chars"] + F.get(parts, k + 1)["chars"] >= LEAST_CHARS, chunk(parts, k, F.lit(2))).otherwise(longer)
 
     def up_to_line(parts: Column, line: Column, k: Column) -> Column:
-        begin = F.greatest(k + 1 - LEAST_CHARS, F.lit(0))
+        def before(n: int) -> Column:
+            begin = F.greatest(k + 1 - n, F.lit(0))
+            return F.reverse(F.slice(parts, begin + 1, k + 1 - begin))
+
         # Where the chunk is long enough without its last line, no chunk from a line on equals it.
-        longer = _bound(reach(F.reverse(F.slice(parts, begin + 1, k + 1 - begin))), lambda found: F.when(
+        longer = _bound(reach(before), lambda found: F.when(
             found["chars"] - line["chars"] >= LEAST_CHARS, chunk(parts, k + 1 - found["size"], found["size"])))
         return F.when((k > 0) & (line["chars"] + F.get(parts, k - 1)["chars"] < LEAST_CHARS), longer)
 

@@ -1,8 +1,10 @@
 """Main text of web pages, by two passes over their blocks.
 
-The first pass decides what it can from each block's length, its density of stop words and
-of links, and the page's own regions (an article, a menu, a footer). Short blocks that remain
-open take the label of their nearest decided neighbour in the second.
+Blocks in regions that the page marks as something else (a menu, a footer) are left out. The
+first pass decides what it can of the others from their length and their density of stop words
+and of links. Inside an article element, which pages use for teasers too, few stop words leave a
+block open instead of ruling it out. Open and short blocks take the label of their nearest
+decided neighbour in the second pass, within their own article element if it has one.
 """
 
 from __future__ import annotations
@@ -20,6 +22,8 @@ SHORT_BLOCK = 70
 #: Least share of stop words in running text, and most characters inside links.
 STOP_DENSITY, LINK_DENSITY = 0.2, 0.5
 
+#: Languages with stop words; in others, length and links decide alone.
+LISTED = frozenset(["en", "de", "fr", "es"])
 #: Frequent function words of English, German, French and Spanish.
 STOP_WORDS = frozenset(
     "a an and are as at be but by for from had has have he her his i in is it its not of on or she that the their they "
@@ -48,27 +52,29 @@ _TOKEN = re.compile(
     r"|<(/?)([a-z][^\s/>]*)((?:[^>\"']++|\"[^\"]*\"|'[^']*')*+)>"
     r"|<(/?)([a-z][^\s/>]*)([^>]*)>"
     r"|<[!?/][^>]*>", re.I | re.S)
+_LANGUAGE = re.compile(r"<html\b[^>]*?\slang\s*=\s*[\"']?([a-z]+)", re.I)
 _SPACE = re.compile(r"\s+")
 
 
 class Block(NamedTuple):
     text: str
     link_share: float
-    region: bool | None  # True: in an article, False: beside it, None: the page doesn't say
+    beside: bool  # in a region marked as boilerplate
+    article: int  # the number of the innermost article element around it, 0 outside
 
 
 def blocks(html: str) -> list[Block]:
     """The page's blocks of text in order, with character references decoded."""
     found: list[Block] = []
-    stack: list[tuple[str, bool | None]] = []
+    stack: list[tuple[str, bool, int]] = []
     pieces: list[str] = []
-    linked = in_link = 0
+    linked = in_link = articles = 0
 
     def close() -> None:
         nonlocal linked
         text = _SPACE.sub(" ", unescape("".join(pieces))).strip()
         if text:
-            found.append(Block(text, min(1.0, linked / len(text)), stack[-1][1] if stack else None))
+            found.append(Block(text, min(1.0, linked / len(text)), *(stack[-1][1:] if stack else (False, 0))))
         pieces.clear()
         linked = 0
 
@@ -97,42 +103,51 @@ def blocks(html: str) -> list[Block]:
             continue
         if stack and stack[-1][0] == "p" or name in ("li", "dt", "dd", "tr", "td") and stack and stack[-1][0] == name:
             stack.pop()
-        region = stack[-1][1] if stack else None
+        beside, article = stack[-1][1:] if stack else (False, 0)
         marks = " ".join(filter(None, (x for m in _MARKS.findall(token[4] or token[7] or "") for x in m)))
-        if region is not False:
-            if name in BOILERPLATE or name not in ("html", "body") and _BESIDE.search(marks):
-                region = False
-            elif name in ARTICLE:
-                region = True
-        stack.append((name, region))
+        if name in BOILERPLATE or name not in ("html", "body") and _BESIDE.search(marks):
+            beside = True
+        elif name in ARTICLE:
+            article = articles = articles + 1
+        stack.append((name, beside, article))
     pieces.append(html[at:])
     close()
     return found
 
 
-def _first_label(block: Block, has_article: bool) -> bool | None:
-    """Article, boilerplate, or (None) too short to tell."""
-    if block.region is not None:
-        return block.region
-    if has_article or block.link_share > LINK_DENSITY:
-        return False
-    if len(block.text) < SHORT_BLOCK:
-        return None
-    words = block.text.lower().split()
-    return sum(word.strip(".,;:!?\"'()") in STOP_WORDS for word in words) >= STOP_DENSITY * len(words)
+def _stop_words(text: str) -> tuple[int, int]:
+    """How many of the words are stop words, and how many words there are."""
+    words = text.lower().split()
+    return sum(word.strip(".,;:!?\"'()") in STOP_WORDS for word in words), len(words)
+
+
+def _first_labels(found: list[Block], language: str | None) -> list[bool | None]:
+    """For each block: main text, boilerplate, or (None) open."""
+    labels: list[bool | None] = [False if block.link_share > LINK_DENSITY else None for block in found]
+    long = {k: _stop_words(block.text) for k, block in enumerate(found) if labels[k] is None and len(block.text) >= SHORT_BLOCK}
+    # Text with few stop words as a whole is in a language that has no list, whatever the page declares.
+    listed = (language is None or language in LISTED) and (
+        sum(stop for stop, _ in long.values()) >= STOP_DENSITY * sum(n for _, n in long.values()))
+    for k, (stop, n) in long.items():
+        labels[k] = True if not listed or stop >= STOP_DENSITY * n else None if found[k].article else False
+    return labels
 
 
 def main_text(html: str) -> str:
-    """The article's blocks, joined by spaces."""
-    found = blocks(html)
-    has_article = any(block.region for block in found)
-    labels = [_first_label(block, has_article) for block in found]
+    """The main text's blocks, joined by spaces."""
+    found = [block for block in blocks(html) if not block.beside]
+    declared = _LANGUAGE.search(html)
+    labels = _first_labels(found, declared and declared[1].lower())
     decided = [k for k, label in enumerate(labels) if label is not None]
+    by_article: dict[int, list[int]] = {}
+    for k in decided:
+        by_article.setdefault(found[k].article, []).append(k)
     kept = []
     for k, block in enumerate(found):
         label = labels[k]
-        if label is None:  # a tie goes to the article
-            label = labels[min(decided, key=lambda d: (abs(d - k), not labels[d]))] if decided else True
+        if label is None:  # a tie goes to the main text
+            near = block.article and by_article.get(block.article) or decided
+            label = labels[min(near, key=lambda d: (abs(d - k), not labels[d]))] if near else True
         if label:
             kept.append(block.text)
     return " ".join(kept)

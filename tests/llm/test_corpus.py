@@ -212,6 +212,17 @@ def test_main_text_of_pages():
     assert page_text.main_text("") == "" and page_text.main_text("<a <b <!-- x") in ("", "<a <b")
 
 
+def test_article_elements_may_be_teasers():
+    body = "The cat and the dog sat on the mat with a hat, and it was the best of the days that they had in the sun."
+    teasers = "".join(f"<article><h2><a href=/{k}>A story with a long name</a></h2><p>In short</article>" for k in range(3))
+    assert page_text.main_text(f"<body><div><h1>Title</h1><p>{body}<p>{body}</div>{teasers}") == f"Title {body} {body}"
+
+
+def test_languages_without_stop_words_keep_their_text():
+    body = "Kissa ja koira istuivat matolla hattu päässä, ja se oli paras päivä, jonka he olivat viettäneet auringossa."
+    assert page_text.main_text(f"<body><div><a href=/>Koti</a></div><p>{body}</p><p>{body}</p>") == f"{body} {body}"
+
+
 def test_nearest_neighbours_equal_brute_force(spark):
     rng = np.random.default_rng(3)
     matrix = rng.standard_normal((300, 8)).astype(np.float32)
