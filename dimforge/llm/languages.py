@@ -92,7 +92,7 @@ def identify_languages(pages: DataFrame, languages: list[str], table: np.ndarray
     """
     host = F.lower(F.regexp_extract(F.coalesce(F.col(url), F.lit("")), r"^[a-zA-Z][\w+.-]*://(?:[^/@?#]*@)?([^/:?#]+)", 1))
     folder = F.lower(F.regexp_extract(F.coalesce(F.col(url), F.lit("")), r"^[^?#]*?//[^/?#]+/([a-zA-Z]{2})(?:[-_/?#.]|$)", 1))
-    declared = F.lower(F.regexp_extract(F.substring(F.coalesce(F.col(html), F.lit("")), 1, 4096),
+    declared = F.lower(F.regexp_extract(F.coalesce(F.col(html), F.lit("")),
                                         r"""(?i)<html\b[^>]*\blang\s*=\s*["']?([a-z]{2,3})""", 1))
     known = pages.select(F.col(key).alias("_key"), F.col(url).alias("_url"), F.col(text).alias("_text"),
                          declared.alias("declared"), host.alias("host"), folder.alias("folder"))

@@ -264,7 +264,10 @@ def test_languages_fuse_evidence(spark):
                                  "text string, lang string")
     names, table = languages.learn_languages(docs)
     pages = [(1, "http://a.example/en/1", "<html lang=en>", "the brown dog and the fox"), (2, "http://b.example/1", "<html>", "der hund und der fuchs"),
-             (3, "http://a.example/en/2", "<html lang='en'>", ""), (4, None, None, None)]
+             (3, "http://a.example/en/2", "<html lang='en'>", ""), (4, None, None, None),
+             (5, None, "<!--" + " " * 5000 + "--><html lang=de>", None)]
     frame = spark.createDataFrame(pages, "page_id long, url string, html string, text string")
-    got = {r.page_id: r.lang for r in languages.identify_languages(frame, names, table).collect()}
-    assert (got[1], got[2], got[3], len(got)) == ("en", "de", "en", 4)
+    rows = languages.identify_languages(frame, names, table).collect()
+    got = {r.page_id: r.lang for r in rows}
+    assert (got[1], got[2], got[3], len(got)) == ("en", "de", "en", 5)
+    assert {r.page_id: r.declared for r in rows}[5] == "de"
