@@ -148,7 +148,8 @@ def fit(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000) -> Model:
                 yield pa.RecordBatch.from_arrays([part.column("shard"), part.column("toxic"), lists],
                                                  ["shard", "toxic", "at"])
 
-    examples, examples_path = stage(rows.mapInArrow(encoded, "shard int, toxic int, at array<int>"), "toxicity")
+    # Dealt out once and kept, so that the rounds don't shuffle the examples again.
+    examples = rows.mapInArrow(encoded, "shard int, toxic int, at array<int>").repartition(SHARDS, "shard").persist()
     z, n = np.zeros(len(known) + 1), np.zeros(len(known) + 1)
     for _ in range(ROUNDS):
         state = spark.sparkContext.broadcast((z, n))
@@ -167,8 +168,8 @@ def fit(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000) -> Model:
         at, dz, dn = (moved.column(c).to_numpy() for c in ("at", "z", "n"))
         z[at] += dz / SHARDS
         n[at] += dn / SHARDS
-    for made in (path, examples_path):
-        discard(spark, made)
+    examples.unpersist()
+    discard(spark, path)
     scale = (BETA + np.sqrt(n)) / ALPHA + L2
     w = -np.sign(z) * np.maximum(np.abs(z) - L1, 0) / scale
     kept = np.flatnonzero(w[1:])
