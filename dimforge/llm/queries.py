@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimforge.llm import (decontamination, languages, line_dedup, near_duplicates, packing, page_text, ship, token_counts,
+from dimforge.llm import (decontamination, fingerprints, languages, line_dedup, near_duplicates, packing, page_text, ship, token_counts,
                           toxicity, vector_search)
 from dimforge.sources.tables import read_source
 
@@ -60,6 +60,11 @@ def duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     return near_duplicates.near_duplicates(table(spark, sf_dir, "documents"))
 
 
+def fingerprint_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """SimHash of every document and the group that fingerprints at most three bits apart connect it to."""
+    return fingerprints.close_fingerprints(table(spark, sf_dir, "documents"))
+
+
 def repeated_passages_removed(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document without the multi-line passages that an earlier document has, too."""
     docs = table(spark, sf_dir, "documents").select("doc_id", "text")
