@@ -49,13 +49,19 @@ class Splitter:
         split_only = self.config | {"pre_tokenizer": steps[0]}
         self.any_text = Tokenizer.from_str(json.dumps(split_only))
         self.specials = {token["content"]: token["id"] for token in self.config["added_tokens"]}
+        longest_first = sorted(self.specials, key=len, reverse=True)
+        self.special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
 
     def words(self, text: str) -> list[str]:
         """The text's words in lower case; a special token's string is a word of its own."""
-        found = [(text.find(s), s) for s in self.specials if s in text]
-        if found:
-            at, special = min(found)
-            return [*self.words(text[:at]), special, *self.words(text[at + len(special) :])]
+        if not any(special in text for special in self.specials):
+            return self._plain_words(text)
+        found: list[str] = []
+        for k, part in enumerate(self.special.split(text)):  # every other part is a special string
+            found.extend([part] if k % 2 else self._plain_words(part))
+        return found
+
+    def _plain_words(self, text: str) -> list[str]:
         try:
             text.encode("latin-1")
         except UnicodeEncodeError:

@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimforge.llm import (decontamination, fingerprints, languages, line_dedup, near_duplicates, packing, page_text, ship, token_counts,
-                          toxicity, vector_search)
+from dimforge.llm import (decontamination, fingerprints, languages, line_dedup, near_duplicates, packing, page_text, phrases,
+                          ranked_search, ship, token_counts, toxicity, vector_search)
 from dimforge.sources.tables import read_source
 
 #: From this score on a document counts as toxic.
@@ -65,6 +65,16 @@ def fingerprint_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     return fingerprints.close_fingerprints(table(spark, sf_dir, "documents"))
 
 
+def benchmark_matches(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The fifty documents that best match the words of each benchmark text."""
+    return ranked_search.search_documents(table(spark, sf_dir, "documents"), table(spark, sf_dir, "benchmark"))
+
+
+def frequent_collocations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per language, the two thousand phrases that hold together best, of those seen a hundred times."""
+    return phrases.collocations(table(spark, sf_dir, "documents"))
+
+
 def repeated_passages_removed(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document without the multi-line passages that an earlier document has, too."""
     docs = table(spark, sf_dir, "documents").select("doc_id", "text")

@@ -36,6 +36,7 @@ def prose(seed: int, words: int) -> str:
 
 def odd_texts() -> list[str | None]:
     return [None, "", " \n\t", "It's we'RE ''s don't 'stop", "a<|endoftext|>b", "ΟΔΟΣ İ ﬁ ½ 12a³ é", "日本語 🎉🎉", "a\x1cb",
+            "<|endoftext|>" * 10_000, "a <|endoftext|> " * 10_000, "<|endoftext|<|endoftext|>",
             prose(1, 3000), prose(1, 3000), "x" * 70_000]
 
 
