@@ -337,7 +337,7 @@ BATCH_VALIDATION_SQL = _validation_sql()
 
 def _load_summaries_sql() -> dict[str, str]:
     from dimforge.plans import dimensions as dims
-    from dimforge.plans.reports import QUALITY_SQL, REPORT_SQL
+    from dimforge.plans.reports import MORE_SQL, QUALITY_SQL, REPORT_SQL
 
     b1 = _tables_after_sql(1)
     historical = {
@@ -350,6 +350,11 @@ def _load_summaries_sql() -> dict[str, str]:
         "fact_market_history": b1["fact_market_history"], "dim_trade": b1["dim_trade"],
         "fact_holdings": b1["fact_holdings"],
     }
+    from dimforge.plans.calendar import DIM_DATE_SQL
+    from dimforge.sources.tables import CODE_TABLES
+
+    historical |= {"dim_date": DIM_DATE_SQL}
+    historical |= {n: f"SELECT DISTINCT {c} FROM {n} WHERE {c} IS NOT NULL" for n, c in CODE_TABLES.items()}
     rows = [f"SELECT 1 AS batch_id, '{n}' AS table_name, (SELECT count(*) FROM ({sql})) AS row_count"
             for n, sql in historical.items()]
     # Completion, validation (eight checks) and alert records of batch 1.
@@ -360,6 +365,14 @@ def _load_summaries_sql() -> dict[str, str]:
     for b in (2, 3):
         for n, sql in _tables_after_sql(b).items():
             inc.append(f"SELECT {b} AS batch_id, '{n}' AS table_name, (SELECT count(*) FROM ({sql})) AS row_count")
+    totals = {"financial": "fi_revenue", "dim_trade": "quantity", "fact_cash_balances": "cash",
+              "fact_holdings": "current_holding", "fact_market_history": "volume", "prospect": "net_worth"}
+    unreported = ("trade_quarantine", "account_current", "dim_date")
+    historical["prospect"] = MORE_SQL["prospect_load"]
+    out["warehouse_load_from_extracts"] = "\nUNION ALL\n".join(
+        f"SELECT '{n}' AS table_name, count(*) AS row_count, "
+        f"{f'coalesce(sum({totals[n]}), 0)' if n in totals else 'NULL'} AS total FROM ({sql})"
+        for n, sql in historical.items() if n not in unreported)
     out["incremental_batch_load"] = "\nUNION ALL\n".join(inc)
     # Audit: totals from the feeds against the same totals over the reference tables.
     parts = []

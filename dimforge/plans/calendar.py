@@ -1,10 +1,14 @@
-"""The date dimension, derived from the span of dates the feeds cover."""
+"""The date dimension, derived from the span of dates the feeds cover, and the code tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dimforge.plans.warehouse import HISTORICAL, Warehouse, historical, incremental
+from dimforge.sources.finwire import postings
+from dimforge.sources.tables import CODE_TABLES
+
 
 def feed_date_span(feeds: list[tuple[DataFrame, str]]) -> DataFrame:
     """One row ``(first, last)``: the earliest and latest date found in the given columns."""
@@ -48,6 +52,32 @@ def date_dimension(span: DataFrame, partitions: int = 8) -> DataFrame:
     )
 
 
+# Feeds with rows of several batches, and the column with their dates.
+BATCH_DATES = {"trade_feed": "t_dts", "cash_transaction": "ct_dts", "daily_market": "dm_date", "watch_history": "w_dts"}
+
+
+@historical("dim_date")
+def _dim_date(wh: Warehouse) -> DataFrame:
+    feeds = [(wh.source(name), column) for name, column in BATCH_DATES.items()]
+    feeds += [(wh.source("customer_mgmt"), "action_ts"), (wh.source("trade_history"), "th_dts"),
+              (postings(wh.source("finwire")), "posting_ts")]
+    return date_dimension(feed_date_span(feeds))
+
+
+@incremental("dim_date")
+def _dim_date_batch(wh: Warehouse, batch_id: int) -> DataFrame:
+    """The calendar so far, made longer if the batch brings days outside it."""
+    feeds = [(wh.source(name).where(F.col("batch_id") == batch_id), column) for name, column in BATCH_DATES.items()]
+    return date_dimension(feed_date_span([(wh.table("dim_date", batch_id - 1), "date_value"), *feeds]))
+
+
+def _load_codes(name: str, code: str):
+    return lambda wh: wh.source(name).where(F.col(code).isNotNull()).dropDuplicates([code])
+
+
+HISTORICAL.update({name: _load_codes(name, code) for name, code in CODE_TABLES.items()})
+
+
 # Reference SQL (DuckDB) for the date dimension over the feeds' span, used to test it.
 DIM_DATE_SQL = """
 WITH span AS (

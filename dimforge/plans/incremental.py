@@ -255,7 +255,7 @@ def _fact_watches_batch(wh: Warehouse, batch_id: int) -> DataFrame:
 
 def apply_market_batch(history: DataFrame, all_rows: DataFrame, batch_id: int, dim_security: DataFrame,
                        financial: DataFrame) -> DataFrame:
-    """Extend market history with batch ``batch_id``.
+    """Extend the recent part of market history with batch ``batch_id``.
 
     Per symbol, every date from the earliest date the batch touches is recomputed from the
     winning price rows of batches up to this one, reading the 364 days before it for the
@@ -275,8 +275,14 @@ def apply_market_batch(history: DataFrame, all_rows: DataFrame, batch_id: int, d
 
 @incremental("fact_market_history")
 def _fact_market_batch(wh: Warehouse, batch_id: int) -> DataFrame:
-    return apply_market_batch(wh.table("fact_market_history", batch_id - 1), wh.source("daily_market"), batch_id,
-                              wh.table("dim_security"), wh.table("financial"))
+    """Rewrites only the months from the batch's earliest day on, reading prices of the 364 days before it."""
+    prices = wh.source("daily_market")
+    first = prices.where(F.col("batch_id") == batch_id).agg(F.min("dm_date")).first()[0]
+    if first is None:
+        return wh.monthly("fact_market_history", batch_id - 1).limit(0)
+    recent = wh.monthly("fact_market_history", batch_id - 1, since=first.year * 100 + first.month)
+    needed = prices.where(F.col("dm_date") >= F.date_sub(F.lit(first), 364))
+    return apply_market_batch(recent, needed, batch_id, wh.table("dim_security"), wh.table("financial"))
 
 
 def _incremental_sql(upto: int = 3):

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import importlib
 
-BUILDER_MODULES = ("dimensions", "facts", "incremental", "marts", "prospects", "trades")
+BUILDER_MODULES = ("calendar", "dimensions", "facts", "incremental", "marts", "prospects", "trades")
 
 
 def ensure_registered() -> None:

@@ -356,6 +356,51 @@ def historical_warehouse_load(spark, d):
     return out
 
 
+#: Tables that a load from extracts reports, with the column of their control total, if any.
+EXTRACT_LOAD_TOTALS = {
+    "trade_type": None, "status_type": None, "industry": None, "tax_rate": None, "dim_broker": None,
+    "dim_company": None, "dim_security": None, "financial": "fi_revenue", "dim_customer": None, "dim_account": None,
+    "dim_trade": "quantity", "fact_cash_balances": "cash", "fact_holdings": "current_holding", "fact_watches": None,
+    "fact_market_history": "volume", "prospect": "net_worth"}
+
+#: The date of each fact that must have a day in the calendar.
+FACT_DATES = {"fact_cash_balances": "balance_date", "fact_holdings": "close_ts", "fact_watches": "date_placed",
+              "fact_market_history": "dm_date"}
+
+
+def warehouse_load_from_extracts(spark, d):
+    """Deliver batch 1 as text, newswire and XML files, load a warehouse from these alone, and report
+    each table's rows and control total."""
+    from dimforge.plans import runner, storage
+    from dimforge.sources.extracts import Extracts, write_extracts
+
+    folder = storage.fresh_dir(spark, "extracts")
+    write_extracts(lambda name: _src(spark, d, name), folder)
+    wh = Warehouse(spark, d, feeds=Extracts(spark, folder))
+    runner.load_tables(wh, 1)
+    return load_totals(wh)
+
+
+def load_totals(wh: Warehouse) -> DataFrame:
+    """Rows and control total of each loaded table; a fact row whose date is not in the calendar is an error."""
+    parts = []
+    for name, column in EXTRACT_LOAD_TOTALS.items():
+        table = wh.table(name)
+        if name in FACT_DATES:
+            days = wh.table("dim_date").select("date_value", "sk_date_id")
+            day = F.to_date(FACT_DATES[name])
+            missing = F.col("sk_date_id").isNull() & day.isNotNull()
+            table = table.join(days, day == F.col("date_value"), "left").where(
+                ~F.when(missing, F.raise_error(F.lit(f"{name}: a date is not in the calendar"))).otherwise(F.lit(False)))
+        total = F.lit(None) if column is None else F.coalesce(F.sum(F.col(column).cast("decimal(20,2)")), F.lit(0))
+        parts.append(table.agg(F.count(F.lit(1)).alias("row_count"), total.cast("decimal(30,2)").alias("total"))
+                     .select(F.lit(name).alias("table_name"), "row_count", "total"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def incremental_batch_load(spark, d):
     """Apply batches 2 and 3 after the historical load; row counts per table after each."""
     from dimforge.plans import runner
@@ -493,14 +538,7 @@ def prospect_conversion_model(spark, d):
 
 def dim_date(spark, d):
     """Calendar dimension over the span of dates the feeds cover, newswire postings included."""
-    from dimforge.plans.calendar import date_dimension, feed_date_span
-    from dimforge.sources.finwire import postings
-
-    feeds = [(_src(spark, d, "trade_feed"), "t_dts"), (_src(spark, d, "cash_transaction"), "ct_dts"),
-             (_src(spark, d, "daily_market"), "dm_date"), (_src(spark, d, "customer_mgmt"), "action_ts"),
-             (_src(spark, d, "watch_history"), "w_dts"), (_src(spark, d, "trade_history"), "th_dts"),
-             (postings(_src(spark, d, "finwire")), "posting_ts")]
-    return date_dimension(feed_date_span(feeds))
+    return warehouse(spark, d).table("dim_date")
 
 
 # Reference SQL (DuckDB): the rows the delimited round trip must give back.

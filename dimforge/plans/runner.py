@@ -21,20 +21,22 @@ from dimforge.plans import audit, storage
 from dimforge.plans.warehouse import Warehouse
 
 # Load waves of the historical batch.  Tables of one wave depend only on earlier waves,
-# so each wave's loads are submitted together as concurrent Spark jobs: companies and
-# the action-log dimensions first; then securities, financials, prospects (which need
+# so each wave's loads are submitted together as concurrent Spark jobs: the calendar, codes,
+# companies and the action-log dimensions first; then securities, financials, prospects (which need
 # current customers) and cash balances (which need accounts); then market history and
 # trades; then holdings (which need trades).
 HISTORICAL_WAVES = [
-    ["dim_broker", "dim_company", "dim_customer", "dim_account", "fact_watches", "trade_quarantine"],
-    ["dim_security", "financial", "prospect", "fact_cash_balances", "account_current"],
+    ["dim_date", "trade_type", "status_type", "industry", "tax_rate", "dim_broker", "dim_company", "dim_customer",
+     "dim_account", "trade_quarantine"],
+    ["dim_security", "financial", "prospect", "fact_cash_balances", "fact_watches", "account_current"],
     ["fact_market_history", "dim_trade"],
     ["fact_holdings"],
 ]
 
 # Load waves of an incremental batch.
 INCREMENTAL_WAVES = [
-    ["dim_customer", "dim_account", "fact_watches", "fact_market_history", "trade_quarantine", "account_current"],
+    ["dim_date", "dim_customer", "dim_account", "fact_watches", "fact_market_history", "trade_quarantine",
+     "account_current"],
     ["dim_trade", "fact_cash_balances", "prospect"],
     ["fact_holdings"],
 ]
@@ -156,6 +158,8 @@ def batch_output_rows(wh: Warehouse, batch_id: int) -> int:
     in one job over the published versions."""
     parts = []
     for n in order_for(batch_id):
+        if n == "dim_date" and batch_id > 1:  # the calendar as a whole, not new rows
+            continue
         t = wh.part(n, batch_id)
         if "batch_id" in t.columns:
             t = t.where(F.col("batch_id") == batch_id)

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimforge.plans import storage
+from dimforge.sources.extracts import Extracts
 from dimforge.sources.tables import read_source
 
 # Extract calendar: the date each batch describes.  Batch 1 is the historical extract,
@@ -39,7 +40,7 @@ APPEND_ONLY = {"fact_holdings", "trade_quarantine"}
 # the table after batch b holds, for every month, the copy of the latest batch that wrote
 # it.  Used where changes are confined to recent dates (late rows restate only balances
 # from their own date on), so a batch never rewrites the whole history.
-MONTHLY = {"fact_cash_balances": "balance_date"}
+MONTHLY = {"fact_cash_balances": "balance_date", "fact_market_history": "dm_date"}
 MONTH_COLUMN = "part_month"
 
 # Tables whose rows settle: once settled (a watch is closed) a row stays as it is, unless
@@ -86,9 +87,11 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, source_dir: str, root: str | None = None,
                  batch_dates: dict[int, dt.date] | None = None, first_date: dt.date = DEFAULT_FIRST_DATE,
-                 quarantine_trades: bool = False):
+                 quarantine_trades: bool = False, feeds: Extracts | None = None):
         self.spark = spark
         self.source_dir = source_dir
+        # Extract files to load from, in place of the tables in source_dir.
+        self.feeds = feeds
         self.root = root or storage.fresh_dir(spark, "warehouse")
         self.batch_dates = dict(batch_dates or DEFAULT_BATCH_DATES)
         self.first_date = first_date
@@ -105,7 +108,7 @@ class Warehouse:
 
     # Sources -----------------------------------------------------------------------
     def source(self, name: str) -> DataFrame:
-        return read_source(self.spark, self.source_dir, name)
+        return self.feeds.read(name) if self.feeds else read_source(self.spark, self.source_dir, name)
 
     def batch_date(self, batch_id: int) -> dt.date:
         return self.batch_dates[batch_id]
@@ -204,7 +207,8 @@ class Warehouse:
                 out.setdefault(b, []).append(m)
         return out
 
-    def monthly(self, name: str, batch_id: int, since: int | None = None, before: int | None = None) -> DataFrame:
+    def monthly(self, name: str, batch_id: int, since: int | None = None, before: int | None = None,
+                keep_month: bool = False) -> DataFrame:
         """A monthly table after ``batch_id``, reading only the month partitions asked for."""
         parts = []
         for b, months in sorted(self.month_sources(name, batch_id, since, before).items()):
@@ -212,11 +216,24 @@ class Warehouse:
             parts.append(self.spark.read.option("basePath", base)
                          .parquet(*[f"{base}/{MONTH_COLUMN}={m}" for m in sorted(months)]))
         if not parts:
-            return self.part(name, 1).limit(0).drop(MONTH_COLUMN)
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out.drop(MONTH_COLUMN)
+            out = self.part(name, 1).limit(0)
+        else:
+            out = parts[0]
+            for p in parts[1:]:
+                out = out.unionByName(p)
+        return out if keep_month else out.drop(MONTH_COLUMN)
+
+    def with_days(self, name: str, date_column: str, batch_id: int = 1, days: DataFrame | None = None) -> DataFrame:
+        """A fact with the calendar day of each row's date: all columns of ``days`` (``dim_date``, or some of its rows).
+
+        Of a monthly table, only the months that ``days`` covers are read, whatever the filter on
+        the calendar was: Spark finds them while the query runs."""
+        days = self.table("dim_date", batch_id) if days is None else days
+        if name not in MONTHLY:
+            return self.table(name, batch_id).join(days, F.to_date(date_column) == F.col("date_value"))
+        fact = self.monthly(name, batch_id, keep_month=True)
+        same_day = (F.col(MONTH_COLUMN) == F.col("calendar_month_id")) & (F.col(date_column) == F.col("date_value"))
+        return fact.join(days, same_day).drop(MONTH_COLUMN)
 
     def part(self, name: str, batch_id: int) -> DataFrame:
         """The stored version (or, for append-only tables, the rows) written by one batch."""

@@ -20,6 +20,9 @@ SOURCE_TABLES = (
     "prospect",
 )
 
+# Tables that name the codes of the feeds, and the column that holds the code.
+CODE_TABLES = {"trade_type": "tt_id", "status_type": "st_id", "industry": "in_id", "tax_rate": "tx_id"}
+
 # Feeds without a batch_id column; all their rows belong to the historical batch.
 HISTORICAL_ONLY = ("finwire", "customer_mgmt", "hr_employee", "trade_history")
 

@@ -69,6 +69,24 @@ def test_market_history_one_by_one_equal_all_at_once(wh):
     same_rows(wh.table("fact_market_history", 3), once)
 
 
+def test_market_batches_write_recent_months_only(wh):
+    months = {b: wh.months_written("fact_market_history", b) for b in (1, 2, 3)}
+    assert len(months[1]) > 30
+    for b in (2, 3):
+        first = wh.source("daily_market").where(F.col("batch_id") == b).agg(F.min("dm_date")).first()[0]
+        assert months[b] and min(months[b]) == first.year * 100 + first.month
+
+
+def test_calendar_filter_prunes_months_of_facts(wh):
+    days = wh.table("dim_date", 3).where("calendar_qtr_id = 20153")
+    for name, date in (("fact_cash_balances", "balance_date"), ("fact_market_history", "dm_date")):
+        found = wh.with_days(name, date, 3, days)
+        assert "dynamicpruning" in found._jdf.queryExecution().executedPlan().toString()
+        expected = wh.table(name, 3).where(f"{date} >= '2015-07-01' and {date} < '2015-10-01'")
+        assert found.count() == expected.count() > 0
+    assert wh.with_days("fact_watches", "date_placed", 3).count() == wh.table("fact_watches", 3).count()
+
+
 def test_no_integrity_violations_after_each_batch(wh):
     for b in (1, 2, 3):
         bad = runner.batch_checks(wh, b).where(F.col("violations") > 0).collect()
