@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimforge.plans import marts
+from dimforge.plans import gains, marts
 from dimforge.plans import reports as rp
 from dimforge.plans.warehouse import Warehouse
 from dimforge.sources import actions as act
@@ -409,6 +409,15 @@ def incremental_batch_load(spark, d):
     return runner.table_counts(wh, (2, 3)).select("batch_id", "table_name", "row_count")
 
 
+def warehouse_change_feed(spark, d):
+    """Every warehouse row that batch 2 or 3 added, changed or removed."""
+    from dimforge.plans.change_feed import record_changes
+
+    wh = warehouse(spark, d)
+    record_changes(wh, 2)
+    return record_changes(wh, 3)
+
+
 def batch_restart(spark, d):
     """Resume after a stop in the middle of batch 2.
 
@@ -640,6 +649,10 @@ def account_monthly_statements(spark, d):
                                             wh.source("daily_market"), wh.batch_date(LAST_BATCH))
 
 
+def realized_gains(spark, d):
+    return gains.realized_gains(_src(spark, d, "trade_feed"))
+
+
 def warehouse_completeness_audit(spark, d):
     from dimforge.plans import audit
 

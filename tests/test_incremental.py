@@ -87,6 +87,41 @@ def test_calendar_filter_prunes_months_of_facts(wh):
     assert wh.with_days("fact_watches", "date_placed", 3).count() == wh.table("fact_watches", 3).count()
 
 
+def test_change_feed_equals_whole_tables_compared(spark, data_root_dir):
+    import os
+
+    from dimforge.plans import queries as q
+
+    source = os.path.join(data_root_dir, "odd")
+    views = {"dim_customer": (q.dim_customer_incremental, 2), "dim_account": (q.dim_account_incremental, 2),
+             "dim_trade": (q.dim_trade_incremental, 1), "fact_cash_balances": (q.fact_cash_balances_incremental, 2),
+             "fact_holdings": (q.fact_holdings_incremental, 1), "fact_watches": (q.fact_watches_incremental, 3),
+             "fact_market_history": (q.fact_market_history_incremental, 2), "prospect": (q.prospect_merge, 1)}
+    keys = {"dim_customer": ["customer_id", "effective_date"], "dim_account": ["account_id", "effective_date"],
+            "dim_trade": ["trade_id"], "fact_cash_balances": ["account_id", "balance_date"], "fact_holdings": ["current_trade_id"],
+            "fact_watches": ["customer_id", "symbol", "placed_ts"], "fact_market_history": ["symbol", "dm_date"],
+            "prospect": ["agency_id"]}
+
+    def text(value):
+        return value.strftime("%Y-%m-%d %H:%M:%S.%f") if isinstance(value, dt.datetime) else "" if value is None else str(value)
+
+    def contents(name, batch):
+        table = views[name][0](spark, source, batch)
+        kept = [c for c, kind in table.dtypes if kind != "double" and c != "batch_id"]
+        return {"|".join(text(r[k]) for k in keys[name]): tuple(r[c] for c in kept) for r in table.collect()}
+
+    expected = set()
+    for name in views:
+        states = {b: contents(name, b) for b in (1, 2, 3)}
+        for b in (2, 3):
+            for key in states[b - 1].keys() | states[b].keys():
+                old, new = states[b - 1].get(key), states[b].get(key)
+                if old != new:
+                    expected.add((b, name, key, "added" if old is None else "removed" if new is None else "changed"))
+    got = [tuple(r) for r in q.warehouse_change_feed(spark, source).collect()]
+    assert len(got) == len(set(got)) and set(got) == expected
+
+
 def test_no_integrity_violations_after_each_batch(wh):
     for b in (1, 2, 3):
         bad = runner.batch_checks(wh, b).where(F.col("violations") > 0).collect()
