@@ -1,9 +1,10 @@
 """Main text of web pages, by two passes over their blocks.
 
-Blocks in regions that the page marks as something else (a menu, a footer) are left out. The
-first pass decides what it can of the others from their length and their density of stop words
+Blocks in regions that the page marks as something else (a menu, a footer) are left out. Forms and
+layout names are weaker marks: a region with most of the page's running text is kept in spite of
+them. The first pass decides what it can of the others from their length and their density of stop words
 and of links. Inside an article element, which pages use for teasers too, few stop words leave a
-block open instead of ruling it out. Open and short blocks take the label of their nearest
+block open instead of ruling it out, and so do links if the article has running text. Open and short blocks take the label of their nearest
 decided neighbour in the second pass, within their own article element if it has one.
 """
 
@@ -35,16 +36,24 @@ STOP_WORDS = frozenset(
     "al como con del el ella ellos entre era esta este ha la las lo los más muy no o para pero por se ser si sin su sus "
     "una uno y ya".split())
 
-#: Elements whose text never belongs to an article.
-BOILERPLATE = frozenset("nav header footer aside form button select option menu dialog noscript template figcaption".split())
+#: Elements whose text never belongs to an article; a header does if it is the article's own.
+BOILERPLATE = frozenset("nav header footer aside button select option menu dialog noscript template".split())
 ARTICLE = frozenset(["article", "main"])
 INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i img ins kbd label mark q s samp small span strong "
                    "sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-#: Words in an element's class, id or role that mark it as something beside the article.
-_BESIDE = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|consent|disqus|footer|menu|modal|"
-                     r"nav|navbar|navigation|newsletter|notices?|popup|promo\w*|related|replies|share|sharing|sidebar|social|"
-                     r"sponsor\w*|subscribe|widget|complementary|contentinfo)(?:$|[\s_-])", re.I)
+#: Names in an element's class, id or role for what is not part of an article.
+_BESIDE = re.compile(
+    r"(?:\S+[-_])?(?:ads?|advert\w*|sponsor\w*|cookies?|consent|notices?|newsletter|popup|modal)"
+    r"|(?:ads?|advert\w*|cookies?|consent)[-_]\S+"
+    r"|comments?|replies|respond|disqus\S*|comments?[-_]?(?:area|body|content|form|list|section|thread)", re.I)
+#: Names that layouts also give to what surrounds an article.
+_LAYOUT = re.compile(
+    r"(?:\S+[-_])?(?:banner|breadcrumbs?|footer|menu|nav|navbar|navigation|related|share|sharing|sidebar|social|subscribe)"
+    r"|(?:breadcrumbs?|footer|menu|nav|promo|related|share|sidebar|social|subscribe)[-_]\S+"
+    r"|promo|widget|complementary|contentinfo", re.I)
+#: Beginnings of names that tell what a page has, such as has-sidebar, not what an element is.
+_DESCRIBES = re.compile(r"(?:has|with|without|no)[-_]", re.I)
 _MARKS = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>\"']+))", re.I)
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -53,6 +62,7 @@ _TOKEN = re.compile(
     r"|<(/?)([a-z][^\s/>]*)([^>]*)>"
     r"|<[!?/][^>]*>", re.I | re.S)
 _LANGUAGE = re.compile(r"<html\b[^>]*?\slang\s*=\s*[\"']?([a-z]+)", re.I)
+_ADDRESS = re.compile(r"(?:^|\s)href\s*=", re.I)
 _SPACE = re.compile(r"\s+")
 
 
@@ -60,21 +70,23 @@ class Block(NamedTuple):
     text: str
     link_share: float
     beside: bool  # in a region marked as boilerplate
+    regions: tuple[int, ...]  # the regions around it that are boilerplate unless they hold most of the text
     article: int  # the number of the innermost article element around it, 0 outside
 
 
 def blocks(html: str) -> list[Block]:
     """The page's blocks of text in order, with character references decoded."""
     found: list[Block] = []
-    stack: list[tuple[str, bool, int]] = []
+    stack: list[tuple[str, bool, tuple[int, ...], int]] = []
     pieces: list[str] = []
-    linked = in_link = articles = 0
+    linked = articles = regions = 0
+    link_depth: int | None = None  # open elements around the link that the text is in
 
     def close() -> None:
         nonlocal linked
         text = _SPACE.sub(" ", unescape("".join(pieces))).strip()
         if text:
-            found.append(Block(text, min(1.0, linked / len(text)), *(stack[-1][1:] if stack else (False, 0))))
+            found.append(Block(text, min(1.0, linked / len(text)), *(stack[-1][1:] if stack else (False, (), 0))))
         pieces.clear()
         linked = 0
 
@@ -82,15 +94,15 @@ def blocks(html: str) -> list[Block]:
     for token in _TOKEN.finditer(html):
         if token.start() > at:
             pieces.append(html[at : token.start()])
-            linked += in_link and token.start() - at
+            linked += token.start() - at if link_depth is not None else 0
         at = token.end()
         name = (token[3] or token[6] or "").lower()
         if not name:
             continue
         closing = bool(token[2] or token[5])
         if name in INLINE:
-            if name == "a":
-                in_link = not closing
+            if name == "a":  # without an address it is an anchor
+                link_depth = len(stack) if not closing and _ADDRESS.search(token[4] or token[7] or "") else None
             continue
         close()
         if name in VOID:
@@ -100,16 +112,22 @@ def blocks(html: str) -> list[Block]:
                 if stack[k][0] == name:
                     del stack[k:]
                     break
+            if link_depth is not None and len(stack) < link_depth:
+                link_depth = None  # a link that is never closed ends with the element around it
             continue
         if stack and stack[-1][0] == "p" or name in ("li", "dt", "dd", "tr", "td") and stack and stack[-1][0] == name:
             stack.pop()
-        beside, article = stack[-1][1:] if stack else (False, 0)
+        beside, around, article = stack[-1][1:] if stack else (False, (), 0)
         marks = " ".join(filter(None, (x for m in _MARKS.findall(token[4] or token[7] or "") for x in m)))
-        if name in BOILERPLATE or name not in ("html", "body") and _BESIDE.search(marks):
+        names = [] if name in ("html", "body") else [mark for mark in marks.split() if not _DESCRIBES.match(mark)]
+        if name in BOILERPLATE and not (name == "header" and article) or any(map(_BESIDE.fullmatch, names)):
             beside = True
-        elif name in ARTICLE:
+        elif name == "form" or any(map(_LAYOUT.fullmatch, names)):
+            regions += 1
+            around = (*around, regions)
+        if name in ARTICLE:
             article = articles = articles + 1
-        stack.append((name, beside, article))
+        stack.append((name, beside, around, article))
     pieces.append(html[at:])
     close()
     return found
@@ -121,6 +139,19 @@ def _stop_words(text: str) -> tuple[int, int]:
     return sum(word.strip(".,;:!?\"'()") in STOP_WORDS for word in words), len(words)
 
 
+def article_blocks(found: list[Block]) -> list[Block]:
+    """Leave out the blocks that lie in boilerplate regions."""
+    found = [block for block in found if not block.beside]
+    text: dict[int, int] = {}
+    total = 0
+    for block in found:
+        if len(block.text) >= SHORT_BLOCK and block.link_share <= LINK_DENSITY:
+            total += len(block.text)
+            for region in block.regions:
+                text[region] = text.get(region, 0) + len(block.text)
+    return [block for block in found if all(2 * text.get(region, 0) > total for region in block.regions)]
+
+
 def _first_labels(found: list[Block], language: str | None) -> list[bool | None]:
     """For each block: main text, boilerplate, or (None) open."""
     labels: list[bool | None] = [False if block.link_share > LINK_DENSITY else None for block in found]
@@ -130,12 +161,13 @@ def _first_labels(found: list[Block], language: str | None) -> list[bool | None]
         sum(stop for stop, _ in long.values()) >= STOP_DENSITY * sum(n for _, n in long.values()))
     for k, (stop, n) in long.items():
         labels[k] = True if not listed or stop >= STOP_DENSITY * n else None if found[k].article else False
-    return labels
+    texts = {found[k].article for k in long if labels[k]} - {0}
+    return [None if label is False and block.article in texts else label for label, block in zip(labels, found)]
 
 
 def main_text(html: str) -> str:
     """The main text's blocks, joined by spaces."""
-    found = [block for block in blocks(html) if not block.beside]
+    found = article_blocks(blocks(html))
     declared = _LANGUAGE.search(html)
     labels = _first_labels(found, declared and declared[1].lower())
     decided = [k for k, label in enumerate(labels) if label is not None]

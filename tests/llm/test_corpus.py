@@ -219,6 +219,33 @@ def test_article_elements_may_be_teasers():
     assert page_text.main_text(f"<body><div><h1>Title</h1><p>{body}<p>{body}</div>{teasers}") == f"Title {body} {body}"
 
 
+BODY = "The cat and the dog sat on the mat with a hat, and it was the best of the days that they had in the sun."
+
+
+@pytest.mark.parametrize("page, text", [
+    (f"<body><form action=/><div><h1>Title</h1><p>{BODY}</p></div></form></body>", f"Title {BODY}"),
+    (f"<body><div class='has-sidebar wide'><h1>Title</h1><p>{BODY}</p></div></body>", f"Title {BODY}"),
+    (f"<div class=elementor-widget><h1>Title</h1></div><div class=elementor-widget><p>{BODY}</p></div>", f"Title {BODY}"),
+    (f"<body><a name=top><h1>Title</h1><p>{BODY}</p><p>{BODY}</p></body>", f"Title {BODY} {BODY}"),
+    (f"<div><p><a href=/x>An open link</p><p>{BODY}</p><p>{BODY}</p></div>", f"{BODY} {BODY}"),
+    (f"<article class='post comments-open'><header><h1>Title</h1></header><p>{BODY}</p><ul><li><a href=/>One</a><li>Two</ul>"
+     f"<figure><img><figcaption>A caption</figcaption></figure><p><a href=/y>See the rest</a></p></article>",
+     f"Title {BODY} One Two A caption See the rest"),
+    (f"<article><p>{BODY}</p></article><form>Your name <input></form><div class=sidebar>More</div><div id=site-footer>End</div>", BODY),
+    (f"<p>{BODY}</p><div class='cookie-notice'>{BODY}{BODY}</div><section class=comments><p>{BODY}</p><p>{BODY}</p></section>", BODY),
+    (f"<p>{BODY}</p><div class=top-ad>{BODY}{BODY}</div><ul class=menu><li><a href=/>Home</a></ul>", BODY),
+])
+def test_ordinary_layouts_keep_their_article(page, text):
+    assert page_text.main_text(page) == text
+
+
+def test_every_page_gives_a_row(spark):
+    pages = [(1, None, "old"), (2, "", None), (3, f"<p>{BODY}</p>", "old"), (3, f"<p>{BODY}</p>", "old"), (None, "<br>", "")]
+    found = page_text.extract_text(spark.createDataFrame(pages, "page_id long, html string, text string")).collect()
+    assert [(r.page_id, r.text) for r in found] == [(1, ""), (2, ""), (3, BODY), (3, BODY), (None, "")]
+    assert page_text.extract_text(spark.createDataFrame([], "html string")).collect() == []
+
+
 def test_languages_without_stop_words_keep_their_text():
     body = "Kissa ja koira istuivat matolla hattu päässä, ja se oli paras päivä, jonka he olivat viettäneet auringossa."
     assert page_text.main_text(f"<body><div><a href=/>Koti</a></div><p>{body}</p><p>{body}</p>") == f"{body} {body}"
