@@ -10,44 +10,72 @@ from dimforge.plans.storage import stage
 from dimforge.sources.tables import read_source
 
 
+#: Documents that a Python worker gets at a time. Texts can be long, and batches take memory on both sides.
+BATCH_ROWS = 1000
+
+
+def ready(spark: SparkSession) -> None:
+    """Prepare the session's Python workers for whole texts."""
+    ship(spark)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
+
+
+def unused(docs: DataFrame, name: str) -> str:
+    """A column name like `name` that the documents don't have."""
+    while name.lower() in map(str.lower, docs.columns):
+        name += "_"
+    return name
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents whose toxicity score is below the limit.
 
     Without labelled documents, or with too few to learn any feature, the model gives all
     documents the same score and can't tell them apart; then all of them stay.
     """
-    ship(spark)
+    ready(spark)
     model = toxicity.fit(docs, read_source(spark, sf_dir, "labels"))
     if not len(model.features):
         return docs
-    return toxicity.score(docs, model, out="_score").where(F.col("_score") < queries.TOXIC_SCORE).drop("_score")
+    score = unused(docs, "score")
+    return toxicity.score(docs, model, out=score).where(F.col(score) < queries.TOXIC_SCORE).drop(score)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take repeated passages out; documents of which nothing remains go, those empty before stay."""
-    cleaned = line_dedup.remove_repeated_passages(docs, removed="_removed")
-    kept = cleaned.where((F.col("_removed") == 0) | (F.trim("text") != "")).drop("_removed")
+    removed = unused(docs, "removed")
+    cleaned = line_dedup.remove_repeated_passages(docs, removed=removed)
+    kept = cleaned.where((F.col(removed) == 0) | (F.trim("text") != "")).drop(removed)
     return kept.withColumn("n_chars", F.coalesce(F.length("text").cast("bigint"), "n_chars"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of near duplicates."""
-    ship(spark)
-    groups = near_duplicates.near_duplicates(docs)
+    """Keep the document with the smallest id of every group of near duplicates.
+
+    Of rows that repeat an id one stays. Documents without an id all stay, as nothing tells them apart.
+    """
+    ready(spark)
+    groups, _ = stage(near_duplicates.near_duplicates(docs).select("doc_id", "component_id"), "groups")
     gone = groups.where("component_id <> doc_id").select("doc_id").distinct()
-    return docs.join(near_duplicates.few(gone), "doc_id", "left_anti").select(docs.columns)
+    kept = docs.join(near_duplicates.few(gone), "doc_id", "left_anti").select(docs.columns)
+    repeated = groups.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
+    if repeated.isEmpty():
+        return kept
+    once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return kept.join(repeated, "doc_id", "left_anti").unionByName(once).select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents that contain no benchmark text."""
-    ship(spark)
-    found = decontamination.find_leaks(docs, read_source(spark, sf_dir, "benchmark"), out="_leaks")
-    return found.where(F.size("_leaks") == 0).drop("_leaks")
+    ready(spark)
+    leaks = unused(docs, "leaks")
+    found = decontamination.find_leaks(docs, read_source(spark, sf_dir, "benchmark"), out=leaks)
+    return found.where(F.size(leaks) == 0).drop(leaks)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack what is left into sequences of 4096 tokens."""
-    ship(spark)
+    ready(spark)
     return packing.pack(docs, queries.tokenizer_file(), end_id=2, size=4096)
 
 
