@@ -299,3 +299,25 @@ def test_languages_fuse_evidence(spark):
     got = {r.page_id: r.lang for r in rows}
     assert (got[1], got[2], got[3], len(got)) == ("en", "de", "en", 5)
     assert {r.page_id: r.declared for r in rows}[5] == "de"
+
+
+def test_whole_pipeline(spark, tmp_path, tokenizer_file):
+    """Rows made up for the test: one of each kind that a stage must drop, repeated rows and rows without an id."""
+    passage = "\n".join(prose(k, 18) for k in (50, 51, 52))
+    item = prose(300, 30)
+    line = prose(200, 90).replace(".", "")
+    texts = {0: line, 1: line + " more", 2: prose(201, 60) + "\n" + passage, 3: passage + "\n" + prose(202, 60),
+             4: prose(203, 60) + " " + item + " " + prose(204, 60), 5: None, 6: "", 7: prose(205, 40), None: prose(206, 40)}
+    rows = [(k, t, "en", "web", len(t or "")) for k, t in texts.items()]
+    schema = "doc_id long, text string, lang string, source string, n_chars long"
+    spark.createDataFrame(rows + [rows[7]], schema).write.parquet(str(tmp_path / "documents.parquet"))
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    packed = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    library = Tokenizer.from_file(tokenizer_file)
+    texts[3] = prose(202, 60)  # the passage stays in document 2
+    expected = {k: [*library.encode(texts[k] or "", add_special_tokens=False).ids, 2] for k in (0, 2, 3, 5, 6, 7, None)}
+    got: dict[int | None, list[int]] = {}
+    for piece in sorted(packed, key=lambda p: p.start):
+        got.setdefault(piece.doc_id, []).extend(np.frombuffer(bytes(piece.ids), "<u4").tolist())
+    assert got == expected
