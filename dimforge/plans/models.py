@@ -11,9 +11,10 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dimforge.operators.keys import dense_keys
 from dimforge.operators.versions import join_as_of
 
 
@@ -69,11 +70,17 @@ def prospect_features(prospects: DataFrame) -> DataFrame:
 
 def prospect_conversion_scores(prospects: DataFrame) -> DataFrame:
     """Score every agency on the list by its likeness to prospects who became customers;
-    ``rank`` 1 is the most promising prospect that is not yet a customer."""
+    ``rank`` 1 is the most promising prospect that is not yet a customer.
+
+    The list is dealt into halves by a checksum of the agency, and each half is scored by a model
+    of the other, so no prospect's own outcome is part of its score."""
     feats = prospect_features(prospects).withColumn("label", F.col("is_customer").cast("double"))
     numeric = PROSPECT_NUMERIC + [f"{c}_missing" for c in PROSPECT_NUMERIC]
-    model = _pipeline(PROSPECT_CATEGORICAL, numeric, "label").fit(feats)
-    scored = model.transform(feats).select("agency_id", "is_customer",
-                                           vector_to_array("probability")[1].alias("p_customer"))
-    w = Window.partitionBy("is_customer").orderBy(F.col("p_customer").desc(), F.col("agency_id"))
-    return scored.withColumn("rank", F.when(~F.col("is_customer"), F.row_number().over(w)))
+    half = F.crc32(F.coalesce("agency_id", F.lit(""))) % 2
+    halves = [_pipeline(PROSPECT_CATEGORICAL, numeric, "label").fit(feats.where(half != k)).transform(feats.where(half == k))
+              for k in (0, 1)]
+    scored = halves[0].unionByName(halves[1]).select("agency_id", "is_customer",
+                                                     vector_to_array("probability")[1].alias("p_customer"))
+    open_ones = scored.where(~F.col("is_customer")).withColumn("_falling", -F.col("p_customer"))
+    ranked = dense_keys(open_ones, ["_falling", "agency_id"], "rank").drop("_falling")
+    return scored.where("is_customer").withColumn("rank", F.lit(None).cast("bigint")).unionByName(ranked)

@@ -418,6 +418,15 @@ def warehouse_change_feed(spark, d):
     return record_changes(wh, 3)
 
 
+def warehouse_cleanup(spark, d):
+    """Load all batches into a fresh warehouse and remove what the last one replaced; one row per removed part."""
+    from dimforge.plans import cleanup, runner
+
+    wh = Warehouse(spark, d)
+    runner.run_batches(wh)
+    return cleanup.remove_superseded(wh, runner.INCREMENTAL_ORDER, LAST_BATCH)
+
+
 def batch_restart(spark, d):
     """Resume after a stop in the middle of batch 2.
 

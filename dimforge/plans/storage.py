@@ -11,13 +11,22 @@ cluster names for lineage cuts, so executors on any node can read what others wr
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 # Folders made by ``stage`` in this process and not yet removed.
 _STAGED: set[str] = set()
 
+# Folders that ``publish`` wrote in this process and that were not removed since.
+_PUBLISHED: set[str] = set()
+
+# What the current thread staged since it entered ``scratch``.
+_SCRATCH = threading.local()
+
 
 def shared_dir(spark: SparkSession) -> str:
     """The session's checkpoint folder (shared storage on a cluster).
@@ -51,6 +60,8 @@ def stage(df: DataFrame, label: str) -> tuple[DataFrame, str]:
     """
     path = fresh_dir(df.sparkSession, label)
     _STAGED.add(path)
+    if getattr(_SCRATCH, "paths", None) is not None:
+        _SCRATCH.paths.append(path)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path), path
 
@@ -58,11 +69,37 @@ def stage(df: DataFrame, label: str) -> tuple[DataFrame, str]:
 def discard(spark: SparkSession, path: str) -> None:
     """Remove a folder that ``stage`` made in this run, once nothing reads it any more."""
     if path in _STAGED:
-        p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-        p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
+        _delete(spark, path)
         _STAGED.discard(path)
 
 
+def _delete(spark: SparkSession, path: str) -> None:
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
+
+
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove what this thread stages inside the block when the block ends; use it around work that
+    ends in a published table."""
+    outer, _SCRATCH.paths = getattr(_SCRATCH, "paths", None), []
+    try:
+        yield
+    finally:
+        for path in _SCRATCH.paths:
+            discard(spark, path)
+        _SCRATCH.paths = outer
+
+
+def withdraw(spark: SparkSession, path: str) -> bool:
+    """Remove a folder that ``publish`` wrote in this run, or a partition of one; tell whether it did."""
+    if not any(path == made or path.startswith(f"{made}/") for made in _PUBLISHED) or not _fs_exists(spark, path):
+        return False
+    _delete(spark, path)
+    _PUBLISHED.discard(path)
+    return True
+
+
 def _fs_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -90,4 +127,5 @@ def publish(df: DataFrame, path: str, partition_by: list[str] | None = None) ->
         if partition_by:
             w = w.partitionBy(*partition_by)
         w.parquet(path)
+        _PUBLISHED.add(path)
     return spark.read.parquet(path)

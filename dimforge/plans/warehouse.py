@@ -185,7 +185,8 @@ class Warehouse:
         return self._months[key]
 
     def _list_months(self, name: str, batch_id: int) -> list[int]:
-        self.part(name, batch_id)
+        if not self.has(name, batch_id):
+            self.part(name, batch_id)
         jvm = self.spark.sparkContext._jvm
         p = jvm.org.apache.hadoop.fs.Path(self.path(name, batch_id))
         fs = p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
@@ -247,18 +248,21 @@ class Warehouse:
                 if storage.is_published(self.spark, path):
                     df = self.spark.read.parquet(path)
                 else:
-                    built = HISTORICAL[name](self) if batch_id == 1 else INCREMENTAL[name](self, batch_id)
-                    if name in MONTHLY:
-                        built = built.withColumn(MONTH_COLUMN, month_number(MONTHLY[name]))
-                        df = storage.publish(built, path, partition_by=[MONTH_COLUMN])
-                    elif name in SETTLING:
-                        built = built.withColumn(SETTLED_COLUMN, SETTLING[name]())
-                        df = storage.publish(built, path, partition_by=[SETTLED_COLUMN])
-                    else:
-                        df = storage.publish(built, path)
+                    with storage.scratch(self.spark):
+                        df = self._build(name, batch_id, path)
                 self._tables[key] = df
         return self._tables[key]
 
+    def _build(self, name: str, batch_id: int, path: str) -> DataFrame:
+        built = HISTORICAL[name](self) if batch_id == 1 else INCREMENTAL[name](self, batch_id)
+        if name in MONTHLY:
+            built = built.withColumn(MONTH_COLUMN, month_number(MONTHLY[name]))
+            return storage.publish(built, path, partition_by=[MONTH_COLUMN])
+        if name in SETTLING:
+            built = built.withColumn(SETTLED_COLUMN, SETTLING[name]())
+            return storage.publish(built, path, partition_by=[SETTLED_COLUMN])
+        return storage.publish(built, path)
+
 
 def _without_restated(wh: Warehouse, name: str, written: int, upto: int, settled: bool) -> str:
     """SQL joins that leave out the settled rows of one batch which later batches wrote anew."""

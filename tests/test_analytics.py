@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+import random
 import re
 
 from pyspark.sql import functions as F
@@ -155,12 +156,26 @@ def test_run_metrics_pivot_is_the_mean(spark, data_dir):
         assert abs(row["incremental"] - sum(inc) / len(inc)) < 1e-9
 
 
-def test_prospect_model_ranks_customers_higher(spark, data_root_dir):
-    d = os.path.join(data_root_dir, "sf0.1")
-    rows = q.prospect_conversion_model(spark, d).collect()
-    pos = [r.p_customer for r in rows if r.is_customer]
-    neg = [r.p_customer for r in rows if not r.is_customer]
-    auc = sum((p > n) + 0.5 * (p == n) for p in pos for n in neg) / (len(pos) * len(neg))
-    assert auc > 0.5
-    ranks = sorted(r.rank for r in rows if not r.is_customer)
-    assert ranks == list(range(1, len(neg) + 1))
+def test_prospect_model_ranks_all_who_are_not_customers(spark, data_root_dir):
+    rows = q.prospect_conversion_model(spark, os.path.join(data_root_dir, "sf0.1")).collect()
+    assert all((r["rank"] is None) == r.is_customer and 0 <= r.p_customer <= 1 for r in rows)
+    ranked = sorted((r for r in rows if not r.is_customer), key=lambda r: (-r.p_customer, r.agency_id))
+    assert [r["rank"] for r in ranked] == list(range(1, len(ranked) + 1))
+
+
+def test_prospect_model_finds_a_pattern_in_prospects_it_has_not_seen(spark):
+    """Prospects made up for the test, whose income tells most customers; a model never sees those it scores."""
+    from dimforge.plans.models import PROSPECT_CATEGORICAL, PROSPECT_NUMERIC, prospect_conversion_scores
+
+    rng = random.Random(6)
+    rows = []
+    for k in range(600):
+        income = rng.randrange(10_000, 200_000)
+        customer = rng.random() < (0.8 if income > 100_000 else 0.1)
+        rows.append((f"A{k}", customer, *(rng.choice(["M", "F", None]) for _ in PROSPECT_CATEGORICAL), income,
+                     *(rng.choice([None, rng.randrange(50)]) for _ in PROSPECT_NUMERIC[1:])))
+    columns = [f"{c} string" for c in PROSPECT_CATEGORICAL] + [f"{c} long" for c in PROSPECT_NUMERIC]
+    prospects = spark.createDataFrame(rows, "agency_id string, is_customer boolean, " + ", ".join(columns))
+    scores = prospect_conversion_scores(prospects).collect()
+    pos, neg = ([r.p_customer for r in scores if r.is_customer == c] for c in (True, False))
+    assert sum((p > n) + 0.5 * (p == n) for p in pos for n in neg) / (len(pos) * len(neg)) > 0.75

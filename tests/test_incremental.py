@@ -122,6 +122,31 @@ def test_change_feed_equals_whole_tables_compared(spark, data_root_dir):
     assert len(got) == len(set(got)) and set(got) == expected
 
 
+def test_cleanup_leaves_current_tables_and_readers_alone(spark, small_dir, monkeypatch):
+    from dimforge.plans import storage
+    from dimforge.plans.cleanup import remove_superseded
+    from dimforge.plans.warehouse import Warehouse
+
+    made = Warehouse(spark, small_dir)
+    staged = set(storage._STAGED)
+    runner.run_batches(made, (1, 2, 3))
+    assert storage._STAGED <= staged  # nothing staged for a load is left behind
+    names = runner.INCREMENTAL_ORDER
+    before = {(n, b): made.table(n, b).collect() for n in names for b in (2, 3)}
+
+    def unchanged(batch):
+        again = Warehouse(spark, small_dir, root=made.root)
+        return all(sorted(again.table(n, batch).collect(), key=repr) == sorted(before[n, batch], key=repr) for n in names)
+
+    first = remove_superseded(made, names, 3, in_use=[2]).collect()
+    assert first and {r.batch_id for r in first} == {1} and unchanged(2) and unchanged(3)
+    second = remove_superseded(made, names, 3).collect()
+    assert {r.batch_id for r in second} == {2} and unchanged(3)
+    other = Warehouse(spark, small_dir, root=made.root)
+    monkeypatch.setattr(storage, "_PUBLISHED", set())  # as in another process, which made none of the versions
+    assert remove_superseded(other, names, 3).isEmpty()
+
+
 def test_no_integrity_violations_after_each_batch(wh):
     for b in (1, 2, 3):
         bad = runner.batch_checks(wh, b).where(F.col("violations") > 0).collect()
