@@ -35,6 +35,8 @@ class WordEncoder(dict):
         super().__init__()
         self.splitter = Splitter(tokenizer_json)
         self.model = self.splitter.tokenizer.model
+        self.sentence_ends = self._sentence_ends()
+        self.splitter.config = None  # encoders stay in their workers, and the vocabulary takes memory
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= MEMO_SIZE:
@@ -44,7 +46,7 @@ class WordEncoder(dict):
         packed = self[word] = array("I", ids).tobytes()
         return packed
 
-    def sentence_ends(self) -> np.ndarray:
+    def _sentence_ends(self) -> np.ndarray:
         """For every id, whether its token closes a sentence."""
         vocabulary = self.splitter.config["model"]["vocab"]
         suffix = self.splitter.config["model"]["end_of_word_suffix"] or ""
@@ -170,7 +172,7 @@ def pack(docs: DataFrame, tokenizer_file: str, end_id: int, size: int = 4096, ke
             _encoders.clear()
             _encoders[signature] = WordEncoder(content.value)
         encoder = _encoders[signature]
-        packer = Packer(encoder.sentence_ends(), size, TaskContext.get().partitionId() << 33)
+        packer = Packer(encoder.sentence_ends, size, TaskContext.get().partitionId() << 33)
         keys: list = []  # of the documents that still have tokens waiting
 
         def rows(pieces: list[tuple]) -> Iterator[pa.RecordBatch]:

@@ -46,7 +46,8 @@ class Splitter:
                 or steps[0]["pattern"].get("Regex") != _PATTERN:
             raise ValueError("expected a byte-pair tokenizer that drops white space and splits by letters and digits")
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        split_only = self.config | {"pre_tokenizer": steps[0]}
+        split_only = self.config | {"pre_tokenizer": steps[0], "model": {"type": "BPE", "vocab": {}, "merges": []},
+                                    "added_tokens": [], "post_processor": None}
         self.any_text = Tokenizer.from_str(json.dumps(split_only))
         self.specials = {token["content"]: token["id"] for token in self.config["added_tokens"]}
         longest_first = sorted(self.specials, key=len, reverse=True)
