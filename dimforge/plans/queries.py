@@ -300,9 +300,10 @@ def _run_all(spark, d, batches=(1, 2, 3)):
 
 
 def trade_feed_validation(spark, d):
-    """Quarantined trade rows of every batch with the rules they break (the trade loads take
-    only the passing rows)."""
-    q = warehouse(spark, d).table("trade_quarantine", LAST_BATCH)
+    """Quarantined trade rows of every batch with the rules they break; passing rows go to ``trade_valid``."""
+    wh = warehouse(spark, d)
+    wh.table("trade_valid", LAST_BATCH)
+    q = wh.table("trade_quarantine", LAST_BATCH)
     return q.select("t_id", "batch_id", "cdc_dsn", "reasons")
 
 

@@ -96,6 +96,17 @@ def _trade_quarantine_batch(wh: Warehouse, batch_id: int) -> DataFrame:
     return validate_trade_feed(wh.source("trade_feed").where(F.col("batch_id") == batch_id))[1]
 
 
+def _valid_trades(wh: Warehouse, batch_id: int = 1) -> DataFrame:
+    """The batch's trade feed rows that break no rule, for users who want no others."""
+    from dimforge.plans.audit import validate_trade_feed
+
+    return validate_trade_feed(wh.source("trade_feed").where(F.col("batch_id") == batch_id))[0]
+
+
+historical("trade_valid")(_valid_trades)
+incremental("trade_valid")(_valid_trades)
+
+
 @historical("dim_trade")
 def _dim_trade(wh: Warehouse) -> DataFrame:
     rows = batch_trade_rows(wh, 1)

@@ -34,7 +34,7 @@ INCREMENTAL: dict[str, Callable[["Warehouse", int], DataFrame]] = {}
 
 # Append-only tables: each batch stores only its own rows; the table after batch b is the
 # union of the parts of batches 1..b (earlier parts are never rewritten).
-APPEND_ONLY = {"fact_holdings", "trade_quarantine"}
+APPEND_ONLY = {"fact_holdings", "trade_quarantine", "trade_valid"}
 
 # Tables stored by month of a date column.  A batch writes only the months it changes;
 # the table after batch b holds, for every month, the copy of the latest batch that wrote

@@ -196,5 +196,7 @@ def test_quarantined_trades_stay_out_when_asked(spark, data_root_dir):
     assert bad.count() > 0
     loaded = strict.table("dim_trade").select(F.col("trade_id").alias("t_id"))
     assert loaded.join(bad, "t_id").count() == 0
+    valid = strict.table("trade_valid", 3)
+    assert valid.count() + strict.table("trade_quarantine", 3).count() == strict.source("trade_feed").count()
     lenient = Warehouse(spark, odd)
     assert lenient.table("dim_trade").count() == loaded.count() + bad.count()
