@@ -26,6 +26,21 @@ def test_complete_load_misses_nothing(spark, folder):
     assert [r for r in rows if r.result != "OK" or not r.source_keys] == []
 
 
+def test_audit_finds_keys_that_never_arrived(spark, small_dir):
+    from dimforge.plans import audit
+
+    wh = q.warehouse(spark, small_dir)
+    lost = wh.table("dim_trade").agg({"trade_id": "min"}).first()[0]
+
+    def table(name):
+        loaded = wh.table(name, 3)
+        return loaded.where(f"trade_id <> {lost}") if name == "dim_trade" else loaded
+
+    found = {r.table_name: (r.missing_keys, r.result) for r in audit.completeness(wh.source, table).collect()}
+    assert found.pop("dim_trade") == (1, "Missing")
+    assert set(found.values()) == {(0, "OK")}
+
+
 def test_profile_takes_smallest_agency_and_counts_all(spark):
     """The people and prospects here are made up for the test."""
     person = "last_name string, first_name string, address_line1 string, address_line2 string, postal_code string"
