@@ -15,11 +15,11 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dimforge.plans.storage import stage
+from dimforge.plans.storage import discard, stage
 
 #: Passages count from so many characters on; shorter ones repeat by chance.
 LEAST_CHARS = 60
-#: Lines looked at first for a chunk's end.
+#: Lines looked at in compiled code for a chunk's end; rows that need more carry the lines around.
 FEW_LINES = 5
 #: Documents sent to every task as ids, at most; more are found by a shuffled join.
 BROADCAST_IDS = 1_000_000
@@ -32,7 +32,7 @@ def lines(text: str) -> Column:
 
 def _bare(line: Column) -> Column:
     """A line without the white space around it."""
-    return F.trim(F.regexp_replace(line, r"\n$", ""))
+    return F.trim(F.replace(line, F.lit("\n"), F.lit("")))
 
 
 def _bound(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -40,46 +40,84 @@ def _bound(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), body), 0)
 
 
-def _chunks(text: str, *more: str) -> Column:
-    """Place, number of lines and rolling hash of every chunk; with "bytes", its lines' text too.
+def _mark(bare: Column) -> Column:
+    """A line's hash, with its length in the last six bits; a line of LEAST_CHARS counts like any longer one.
 
     Every line counts with one character for its end, so it has the same length wherever it stands.
     """
-    described = F.transform(lines(text), lambda line: _bound(_bare(line), lambda bare: F.struct(
-        F.xxhash64(bare).alias("hash"), (F.length(bare) + 1).alias("chars"), *(bare.alias(m) for m in more))))
+    return F.xxhash64(bare).bitwiseAND(F.lit(-64)).bitwiseOR(F.least(F.length(bare) + 1, F.lit(LEAST_CHARS)))
 
-    def chunk(parts: Column, place: Column, size: Column) -> Column:
-        own = F.slice(parts, place + 1, size)
-        return F.struct(place.alias("place"), size.alias("size"), F.xxhash64(F.transform(own, lambda x: x["hash"])).alias("chunk"),
-                        *(F.transform(own, lambda x: x[m]).alias(m) for m in more))
 
-    def added(near: Column) -> Column:
-        none = F.struct(F.lit(0).alias("chars"), F.lit(0).alias("size"))
-        return F.aggregate(near, none, lambda sum_, x: F.when(sum_["chars"] >= LEAST_CHARS, sum_).otherwise(
-            F.struct((sum_["chars"] + x["chars"]).alias("chars"), (sum_["size"] + 1).alias("size"))))
+def _chars(mark: Column) -> Column:
+    return mark.bitwiseAND(F.lit(63))
 
-    def reach(near: Callable[[int], Column]) -> Column:
-        """How many of the lines are long enough together, and their length; a few lines mostly are."""
-        return _bound(added(near(FEW_LINES)), lambda found: F.when(found["chars"] >= LEAST_CHARS, found).otherwise(added(near(LEAST_CHARS))))
 
-    def from_line(parts: Column, line: Column, k: Column) -> Column:
-        longer = _bound(reach(lambda n: F.slice(parts, k + 1, n)), lambda found: F.when(
-            (found["chars"] >= LEAST_CHARS) & (found["size"] > 1), chunk(parts, k, found["size"])))
-        return F.when(line["chars"] + F.get(parts, k + 1)["chars"] >= LEAST_CHARS, chunk(parts, k, F.lit(2))).otherwise(longer)
+def _near_chunks(docs: DataFrame) -> DataFrame:
+    """For every line the chunk from it on and the one up to it, where a few lines are long enough.
 
-    def up_to_line(parts: Column, line: Column, k: Column) -> Column:
-        def before(n: int) -> Column:
-            begin = F.greatest(k + 1 - n, F.lit(0))
-            return F.reverse(F.slice(parts, begin + 1, k + 1 - begin))
-
-        # Where the chunk is long enough without its last line, no chunk from a line on equals it.
-        longer = _bound(reach(before), lambda found: F.when(
-            found["chars"] - line["chars"] >= LEAST_CHARS, chunk(parts, k + 1 - found["size"], found["size"])))
-        return F.when((k > 0) & (line["chars"] + F.get(parts, k - 1)["chars"] < LEAST_CHARS), longer)
-
-    return _bound(described, lambda parts: F.filter(F.concat(
-        F.transform(parts, lambda line, k: from_line(parts, line, k)),
-        F.transform(parts, lambda line, k: up_to_line(parts, line, k))), lambda found: found.isNotNull()))
+    `near` holds the lines around for those that need more. Sizes and hashes are worked out
+    after the lines became rows, in compiled code; only the marks are carried along.
+    """
+    def mark(step: int) -> Column:
+        return F.get("_marks", F.col("place") + step)
+
+    def size(step: int) -> Column:
+        total, found = _chars(mark(0)), F
+        for n in range(1, FEW_LINES):
+            total = total + _chars(mark(step * n))
+            # Where the chunk is long enough without its last line, no chunk from a line on equals it.
+            found = found.when(total >= LEAST_CHARS, F.lit(n + 1) if step > 0 else F.when(
+                (total - _chars(mark(0)) >= LEAST_CHARS) & F.lit(n > 1), n + 1))
+        return found.when(mark(step * FEW_LINES).isNotNull(), 0)
+
+    marks = docs.select("_id", "_print", F.transform(lines("_text"), lambda line: _mark(_bare(line))).alias("_marks"))
+    # The outer form also keeps the optimizer from working out the marks once more to filter by them.
+    rows = marks.select("_id", "_print", "_marks", F.posexplode_outer("_marks").alias("place", "_mark"))
+    rows = rows.select("_id", "_print", "_marks", "place", size(1).alias("size"), size(-1).alias("back"))
+    begin = F.greatest(F.col("place") - LEAST_CHARS, F.lit(0))
+    return rows.select(
+        "_id", "_print", "place", "size", "back",
+        F.when(F.col("size") > 0, F.xxhash64(F.slice("_marks", F.col("place") + 1, F.col("size")))).alias("chunk"),
+        F.when(F.col("back") > 0, F.xxhash64(F.slice("_marks", F.col("place") + 2 - F.col("back"), F.col("back")))).alias("back_chunk"),
+        F.when((F.col("size") == 0) | (F.col("back") == 0), F.slice("_marks", begin + 1, F.lit(2 * LEAST_CHARS))).alias("near"))
+
+
+def _chunks(found: DataFrame) -> DataFrame:
+    """Document, place, number of lines and rolling hash of every chunk, from the stored rows of `_near_chunks`."""
+    own = F.least(F.col("place"), F.lit(LEAST_CHARS))  # the line's place in `near`
+
+    def far(step: int) -> DataFrame:
+        part = F.slice("near", own + 1, F.lit(LEAST_CHARS)) if step > 0 else F.reverse(F.slice("near", F.lit(1), own + 1))
+        none = F.struct(F.lit(0).cast("bigint").alias("chars"), F.lit(0).alias("size"))
+        added = F.aggregate(part, none, lambda sum_, x: F.when(sum_["chars"] >= LEAST_CHARS, sum_).otherwise(
+            F.struct((sum_["chars"] + _chars(x)).alias("chars"), (sum_["size"] + 1).alias("size"))))
+        spare = F.lit(0) if step > 0 else _chars(F.get("near", own))
+        # As a generator's output the sum is worked out once, not again in the filter and in each column.
+        rows = (found.where(F.col("size" if step > 0 else "back") == 0)
+                .select("_id", "_print", "place", "near", F.inline_outer(F.array(added)).alias("chars", "size"))
+                .where(F.col("chars") - spare >= LEAST_CHARS))
+        back = F.lit(0) if step > 0 else F.col("size") - 1
+        return rows.select("_id", "_print", (F.col("place") - back).alias("place"), "size",
+                           F.xxhash64(F.slice("near", own + 1 - back, F.col("size"))).alias("chunk"))
+
+    forward = found.where("size > 0").select("_id", "_print", "place", "size", "chunk")
+    up_to = found.where("back > 0").select("_id", "_print", (F.col("place") + 1 - F.col("back")).alias("place"),
+                                           F.col("back").alias("size"), F.col("back_chunk").alias("chunk"))
+    return forward.unionByName(up_to).unionByName(far(1)).unionByName(far(-1))
+
+
+def _compared(at: str, parts: Column) -> Column:
+    """Each line of a document's repeated chunks once, with its counterpart in the chunk's first occurrence."""
+    def own_lines(chunk: Column, k: Column) -> Column:
+        before = F.get(F.col(at), k - 1)
+        done = F.when(before["first"] == chunk["first"], before["place"] + before["size"])
+        begin, end = F.greatest(chunk["place"], done), chunk["place"] + chunk["size"]
+        return F.when(begin < end, F.transform(F.sequence(begin, end - 1), lambda line: F.struct(
+            chunk["source"]["_id"].alias("_from"), chunk["source"]["_print"].alias("_from_print"),
+            (chunk["source"]["place"] + line - chunk["place"]).alias("_from_line"), line.alias("_line"),
+            F.get(parts, line).alias("_bytes")))).otherwise(F.array())
+
+    return F.flatten(F.transform(F.col(at), own_lines))
 
 
 def remove_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text",
@@ -89,38 +127,61 @@ def remove_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "
     The occurrence in the document with the smallest key, and there the first, stays. Adds
     `removed`, the number of characters taken out; all rows and other columns stay. A null
     text stays null. Rows that repeat both key and text are one document and are treated
-    alike; a null key comes after all others.
+    alike; so are those that repeat a text without a key. A null key comes after all others.
     """
-    columns = [c for c in docs.columns if c not in (removed,)]
-    docs = docs.select(*(F.col(f"`{c}`") for c in columns), F.col(key).alias("_id"), F.col(text).alias("_text"),
-                       F.xxhash64(F.col(text)).alias("_print"))
-    rolled, _ = stage(docs.select("_id", "_print", F.inline(_chunks("_text"))), "lines")
+    columns = [c for c in docs.columns if c != removed]
+    spark = docs.sparkSession
+    # The table's own columns travel in one struct, so that none can clash with those added here.
+    docs = docs.select(F.struct(*(F.col(f"`{c}`") for c in columns)).alias("_row"), F.col(f"`{key}`").alias("_id"),
+                       F.col(f"`{text}`").alias("_text"), F.xxhash64(F.col(f"`{text}`")).alias("_print"))
+    found, found_path = stage(_near_chunks(docs), "lines")
+    rolled, rolled_path = stage(_chunks(found), "lines")
+    discard(spark, found_path)
     often = rolled.groupBy("chunk").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("chunk")
-    shared, _ = stage(rolled.join(often, "chunk"), "lines")
-
-    ids, _ = stage(shared.select("_id", "_print").distinct(), "lines")
+    shared, shared_path = stage(rolled.join(often, "chunk"), "lines")
+    discard(spark, rolled_path)
+
+    first = shared.groupBy("chunk").agg(F.min(F.struct(F.col("_id").isNull().alias("last"), "_id", "place", "_print")).alias("first"))
+    same_row = F.col("_id").eqNullSafe(F.col("first._id"))
+    is_first = same_row & (F.col("_print") == F.col("first._print")) & (F.col("place") == F.col("first.place"))
+    source = F.struct("first._id", "first._print", "first.place")
+    chunks = (shared.join(first, "chunk")
+              # In a row of equal lines, a chunk that overlaps the first one is part of what stays.
+              .where(is_first | ~(same_row & (F.col("place") < F.col("first.place") + F.col("size"))))
+              .groupBy("_id", "_print")
+              .agg(F.sort_array(F.collect_set(F.struct(is_first.alias("first"), "place", "size", source.alias("source")))).alias("_at")))
+    places, places_path = stage(chunks, "lines")
+    discard(spark, shared_path)
+
+    left, right = docs.alias("l"), places.alias("r")
+    same = F.col("l._print").eqNullSafe(F.col("r._print")) & F.col("l._id").eqNullSafe(F.col("r._id"))
+    ids, _ = stage(places.select("_id", "_print"), "lines")
     marked = F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
-    same = lambda a, b: a["_print"].eqNullSafe(b["_print"]) & a["_id"].eqNullSafe(b["_id"])
-    touched, rest = (docs.join(marked, same(docs, marked), how) for how in ("left_semi", "left_anti"))
-
-    # Compare the bytes: a chunk whose hash stands for different lines stays where it is.
-    mixed = (touched.select(F.inline(_chunks("_text", "bytes"))).select("chunk", "bytes").distinct()
-             .groupBy("chunk").agg(F.count(F.lit(1)).alias("texts")).where("texts > 1").select("chunk"))
-    first = shared.groupBy("chunk").agg(F.min(F.struct(F.col("_id").isNull().alias("last"), "_id", "place")).alias("first"))
-    again = (shared.join(first, "chunk").join(mixed, "chunk", "left_anti")
-             # In a row of equal lines, a chunk that overlaps the first one is part of what stays.
-             .where(~(F.col("_id").eqNullSafe(F.col("first._id")) & (F.col("place") < F.col("first.place") + F.col("size")))))
-    places = again.groupBy("_id", "_print").agg(F.collect_set(F.struct("place", "size")).alias("_at"))
-
-    left, right = touched.alias("l"), places.alias("r")
-    joined = left.join(right, F.col("l._print").eqNullSafe(F.col("r._print")) & F.col("l._id").eqNullSafe(F.col("r._id")), "left")
-    gone = F.flatten(F.transform("_at", lambda at: F.sequence(at["place"], at["place"] + at["size"] - 1)))
+    in_marked = docs["_print"].eqNullSafe(marked["_print"]) & docs["_id"].eqNullSafe(marked["_id"])
+    touched, touched_path = stage(docs.join(marked, in_marked, "left_semi").alias("l").join(right, same).select("l.*", "_at"), "lines")
+    discard(spark, places_path)
+
+    # Compare the bytes: a line that differs from its counterpart, though their hashes are equal, stays.
+    pairs = touched.select("_id", "_print", F.inline_outer(_bound(lines("_text"), lambda parts: _compared("_at", parts))))
+    counterpart = ["_from", "_from_print", "_from_line"]
+    texts = pairs.select(*counterpart, _bare(F.col("_bytes")).alias("_bytes")).distinct()
+    differing, _ = stage(texts.groupBy(*counterpart).agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"), "lines")
+    if differing.isEmpty():
+        touched = touched.withColumn("_stay", F.array().cast("array<int>"))
+    else:
+        p, d = pairs.alias("p"), differing.alias("d")
+        stay = (p.join(d, F.col("p._from").eqNullSafe(F.col("d._from")) & (F.col("p._from_print") == F.col("d._from_print"))
+                       & (F.col("p._from_line") == F.col("d._from_line")))
+                .groupBy("p._id", "p._print").agg(F.collect_set("_line").alias("_stay")).alias("s"))
+        touched = touched.alias("t").join(stay, F.col("t._id").eqNullSafe(F.col("s._id")) & (F.col("t._print") == F.col("s._print")),
+                                          "left").select("t.*", F.coalesce("_stay", F.array().cast("array<int>")).alias("_stay"))
+
+    again = F.filter("_at", lambda at: ~at["first"])
+    gone = F.array_except(F.flatten(F.transform(again, lambda at: F.sequence(at["place"], at["place"] + at["size"] - 1))), F.col("_stay"))
     cleaned = _bound(lines("_text"), lambda parts: F.array_join(F.transform(
         F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), gone), lambda k: F.get(parts, k)), ""))
-    done = joined.select("l.*", F.when(F.col("_at").isNull(), F.col("_text")).otherwise(cleaned).alias("_new"))
-
-    def output(rows: DataFrame, new: str) -> DataFrame:
-        return rows.select(*(F.col(new).alias(c) if c == text else F.col(f"`{c}`") for c in columns),
-                           F.coalesce(F.length("_text") - F.length(new), F.lit(0)).alias(removed))
-
-    return output(rest, "_text").unionByName(output(done, "_new"))
+    done = touched.select("_row", "_text", F.when(F.size(again) == 0, F.col("_text")).otherwise(cleaned).alias("_new"))
+    rest = docs.join(marked, in_marked, "left_anti").select("_row", "_text", F.col("_text").alias("_new"))
+    return rest.unionByName(done).select(
+        *(F.col("_new").alias(c) if c == text else F.col("_row").getField(c).alias(c) for c in columns),
+        F.coalesce(F.length("_text") - F.length("_new"), F.lit(0)).alias(removed))

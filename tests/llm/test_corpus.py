@@ -8,6 +8,7 @@ import random
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -129,6 +130,22 @@ def test_repeated_passages_go_and_own_text_stays(spark):
     assert all(r.n == 7 and r.removed_chars == len(texts[r.doc_id] or "") - len(r.text or "") for r in rows)
 
 
+def test_lines_that_only_share_a_hash_stay(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "_mark", lambda bare: F.least(F.length(bare) + 1, F.lit(60)).cast("bigint"))
+    texts = ["a" * 40 + "\n" + "b" * 40, "c" * 40 + "\n" + "b" * 40]
+    got = [r.text for r in line_dedup.remove_repeated_passages(documents(spark, texts)).orderBy("doc_id").collect()]
+    assert got == [texts[0], "c" * 40 + "\n"]
+
+
+def test_repeated_passages_with_clashing_columns_and_odd_rows(spark):
+    passage = prose(90, 40)
+    rows = [(1, passage, "x", 1), (2, passage, None, 2), (2, passage, "y", 3), (None, passage, "z", 4), (5, None, "v", 5)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, _id string, _print int")
+    got = {r._print: (r.text, r._id) for r in line_dedup.remove_repeated_passages(docs).collect()}
+    assert got == {1: (passage, "x"), 2: ("", None), 3: ("", "y"), 4: ("", "z"), 5: (None, "v")}
+    assert line_dedup.remove_repeated_passages(docs.where("false")).count() == 0
+
+
 def test_short_lines_of_repeated_passages_go(spark):
     listed = "\n".join(["Salt", "Two eggs", prose(70, 20), "Oil", "A pan", "Rice", "Tea", "Milk", "Honey", "Bread", "Figs", "Plums", "Wine"])
     chance = "Tea\nMilk\n"  # too short to count alone
