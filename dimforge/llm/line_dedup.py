@@ -131,8 +131,8 @@ def remove_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "
     """
     columns = [c for c in docs.columns if c != removed]
     spark = docs.sparkSession
-    # The table's own columns travel in one struct, so that none can clash with those added here.
-    docs = docs.select(F.struct(*(F.col(f"`{c}`") for c in columns)).alias("_row"), F.col(f"`{key}`").alias("_id"),
+    # The other columns travel in one struct, so that none can clash with those added here.
+    docs = docs.select(F.struct(*(F.col(f"`{c}`") for c in columns if c != text)).alias("_row"), F.col(f"`{key}`").alias("_id"),
                        F.col(f"`{text}`").alias("_text"), F.xxhash64(F.col(f"`{text}`")).alias("_print"))
     found, found_path = stage(_near_chunks(docs), "lines")
     rolled, rolled_path = stage(_chunks(found), "lines")
