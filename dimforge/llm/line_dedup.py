@@ -19,15 +19,21 @@ from dimforge.plans.storage import discard, stage
 
 #: Passages count from so many characters on; shorter ones repeat by chance.
 LEAST_CHARS = 60
-#: Lines looked at in compiled code for a chunk's end; rows that need more carry the lines around.
-FEW_LINES = 5
+#: Lines looked at first for a chunk's end; only where these are too short together are more looked at.
+FEW_LINES = (3, 8, 20)
+#: Marks the cuts between lines; texts that hold it themselves are cut by a pattern.
+CUT = "\x01"
 #: Documents sent to every task as ids, at most; more are found by a shuffled join.
 BROADCAST_IDS = 1_000_000
 
 
 def lines(text: str) -> Column:
     """The text cut after each line break and each sentence; joined, the parts give the text again."""
-    return F.split(F.col(text), r"(?<=\n)|(?<=[.!?] )")
+    ends = F.col(text)
+    for end in ("\n", ". ", "! ", "? "):
+        ends = F.replace(ends, F.lit(end), F.lit(end + CUT))
+    # Plain replacement takes less time than the pattern.
+    return F.when(F.contains(text, F.lit(CUT)), F.split(text, r"(?<=\n)|(?<=[.!?] )")).otherwise(F.split(ends, CUT))
 
 
 def _bare(line: Column) -> Column:
@@ -52,58 +58,43 @@ def _chars(mark: Column) -> Column:
     return mark.bitwiseAND(F.lit(63))
 
 
-def _near_chunks(docs: DataFrame) -> DataFrame:
-    """For every line the chunk from it on and the one up to it, where a few lines are long enough.
+def _chunks(docs: DataFrame) -> DataFrame:
+    """Document, place, number of lines and rolling hash of every chunk.
 
-    `near` holds the lines around for those that need more. Sizes and hashes are worked out
-    after the lines became rows, in compiled code; only the marks are carried along.
+    All of it is worked out inside the document's array of marks, in time linear in its lines,
+    so only finished chunks become rows.
     """
-    def mark(step: int) -> Column:
-        return F.get("_marks", F.col("place") + step)
-
-    def size(step: int) -> Column:
-        total, found = _chars(mark(0)), F
-        for n in range(1, FEW_LINES):
-            total = total + _chars(mark(step * n))
-            # Where the chunk is long enough without its last line, no chunk from a line on equals it.
-            found = found.when(total >= LEAST_CHARS, F.lit(n + 1) if step > 0 else F.when(
-                (total - _chars(mark(0)) >= LEAST_CHARS) & F.lit(n > 1), n + 1))
-        return found.when(mark(step * FEW_LINES).isNotNull(), 0)
-
-    marks = docs.select("_id", "_print", F.transform(lines("_text"), lambda line: _mark(_bare(line))).alias("_marks"))
-    # The outer form also keeps the optimizer from working out the marks once more to filter by them.
-    rows = marks.select("_id", "_print", "_marks", F.posexplode_outer("_marks").alias("place", "_mark"))
-    rows = rows.select("_id", "_print", "_marks", "place", size(1).alias("size"), size(-1).alias("back"))
-    begin = F.greatest(F.col("place") - LEAST_CHARS, F.lit(0))
-    return rows.select(
-        "_id", "_print", "place", "size", "back",
-        F.when(F.col("size") > 0, F.xxhash64(F.slice("_marks", F.col("place") + 1, F.col("size")))).alias("chunk"),
-        F.when(F.col("back") > 0, F.xxhash64(F.slice("_marks", F.col("place") + 2 - F.col("back"), F.col("back")))).alias("back_chunk"),
-        F.when((F.col("size") == 0) | (F.col("back") == 0), F.slice("_marks", begin + 1, F.lit(2 * LEAST_CHARS))).alias("near"))
-
-
-def _chunks(found: DataFrame) -> DataFrame:
-    """Document, place, number of lines and rolling hash of every chunk, from the stored rows of `_near_chunks`."""
-    own = F.least(F.col("place"), F.lit(LEAST_CHARS))  # the line's place in `near`
-
-    def far(step: int) -> DataFrame:
-        part = F.slice("near", own + 1, F.lit(LEAST_CHARS)) if step > 0 else F.reverse(F.slice("near", F.lit(1), own + 1))
-        none = F.struct(F.lit(0).cast("bigint").alias("chars"), F.lit(0).alias("size"))
-        added = F.aggregate(part, none, lambda sum_, x: F.when(sum_["chars"] >= LEAST_CHARS, sum_).otherwise(
-            F.struct((sum_["chars"] + _chars(x)).alias("chars"), (sum_["size"] + 1).alias("size"))))
-        spare = F.lit(0) if step > 0 else _chars(F.get("near", own))
-        # As a generator's output the sum is worked out once, not again in the filter and in each column.
-        rows = (found.where(F.col("size" if step > 0 else "back") == 0)
-                .select("_id", "_print", "place", "near", F.inline_outer(F.array(added)).alias("chars", "size"))
-                .where(F.col("chars") - spare >= LEAST_CHARS))
-        back = F.lit(0) if step > 0 else F.col("size") - 1
-        return rows.select("_id", "_print", (F.col("place") - back).alias("place"), "size",
-                           F.xxhash64(F.slice("near", own + 1 - back, F.col("size"))).alias("chunk"))
-
-    forward = found.where("size > 0").select("_id", "_print", "place", "size", "chunk")
-    up_to = found.where("back > 0").select("_id", "_print", (F.col("place") + 1 - F.col("back")).alias("place"),
-                                           F.col("back").alias("size"), F.col("back_chunk").alias("chunk"))
-    return forward.unionByName(up_to).unionByName(far(1)).unionByName(far(-1))
+    def rolled(line: Column, step: int) -> Column:
+        """1000 times the fewest lines that are long enough, from this one on or back, plus their characters."""
+        def add(total: Column, k: Column) -> Column:
+            more = _chars(F.get("_marks", line + step * k)) + 1000
+            return F.when((total < 2000) | (total % 1000 < LEAST_CHARS), total + more).otherwise(total)
+
+        def look(total: Column, begin: int, *ends: int) -> Column:
+            """Add lines up to the first of `ends`, and on to the next only if that is not enough."""
+            steps = F.array(*(F.lit(k) for k in range(begin, ends[0])))
+            return _bound(F.aggregate(steps, total, add), lambda sum_: F.when(sum_ % 1000 >= LEAST_CHARS, sum_).when(
+                sum_.isNotNull(), look(sum_, *ends) if len(ends) > 1 else F.lit(None)))
+
+        return look(F.lit(0).cast("bigint"), 0, *FEW_LINES, LEAST_CHARS)
+
+    def chunk(begin: Column, size: Column) -> Column:
+        return F.struct(begin.alias("place"), size.alias("size"), F.xxhash64(F.slice("_marks", begin + 1, size)).alias("chunk"))
+
+    def from_line(line: Column) -> Column:
+        return _bound(rolled(line, 1), lambda total: F.when(total.isNotNull(), chunk(line, (total / 1000).cast("int"))))
+
+    def up_to_line(line: Column) -> Column:
+        # A chunk that is too short without its last line, or has two lines, is also one from a line on.
+        return _bound(rolled(line, -1), lambda total: F.when(
+            (total >= 3000) & (total % 1000 - _chars(F.get("_marks", line)) >= LEAST_CHARS),
+            chunk(line + 1 - (total / 1000).cast("int"), (total / 1000).cast("int"))))
+
+    marks = docs.select("_id", "_print", F.transform(F.transform(lines("_text"), _bare), _mark).alias("_marks"))
+    places = F.sequence(F.lit(0), F.size("_marks") - 1)
+    # The outer form keeps the optimizer from working the chunks out once more to filter by them.
+    found = F.flatten(F.transform(places, lambda line: F.array(from_line(line), up_to_line(line))))
+    return marks.select("_id", "_print", F.inline_outer(found)).where("chunk is not null")
 
 
 def _compared(at: str, parts: Column) -> Column:
@@ -134,9 +125,7 @@ def remove_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "
     # The other columns travel in one struct, so that none can clash with those added here.
     docs = docs.select(F.struct(*(F.col(f"`{c}`") for c in columns if c != text)).alias("_row"), F.col(f"`{key}`").alias("_id"),
                        F.col(f"`{text}`").alias("_text"), F.xxhash64(F.col(f"`{text}`")).alias("_print"))
-    found, found_path = stage(_near_chunks(docs), "lines")
-    rolled, rolled_path = stage(_chunks(found), "lines")
-    discard(spark, found_path)
+    rolled, rolled_path = stage(_chunks(docs), "lines")
     often = rolled.groupBy("chunk").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("chunk")
     shared, shared_path = stage(rolled.join(often, "chunk"), "lines")
     discard(spark, rolled_path)
