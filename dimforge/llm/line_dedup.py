@@ -86,9 +86,10 @@ def _chunks(docs: DataFrame) -> DataFrame:
 
     def up_to_line(line: Column) -> Column:
         # A chunk that is too short without its last line, or has two lines, is also one from a line on.
-        return _bound(rolled(line, -1), lambda total: F.when(
-            (total >= 3000) & (total % 1000 - _chars(F.get("_marks", line)) >= LEAST_CHARS),
-            chunk(line + 1 - (total / 1000).cast("int"), (total / 1000).cast("int"))))
+        two = _chars(F.get("_marks", line)) + _chars(F.get("_marks", line - 1))
+        return F.when(two < LEAST_CHARS, _bound(rolled(line, -1), lambda total: F.when(
+            total % 1000 - _chars(F.get("_marks", line)) >= LEAST_CHARS,
+            chunk(line + 1 - (total / 1000).cast("int"), (total / 1000).cast("int")))))
 
     marks = docs.select("_id", "_print", F.transform(F.transform(lines("_text"), _bare), _mark).alias("_marks"))
     places = F.sequence(F.lit(0), F.size("_marks") - 1)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -146,6 +147,12 @@ def test_repeated_passages_with_clashing_columns_and_odd_rows(spark):
     assert line_dedup.remove_repeated_passages(docs.where("false")).count() == 0
 
 
+def test_lines_are_cut_alike_with_and_without_the_cut_mark(spark):
+    texts = ["One. Two!  Three?\nFour", "a\x01b. c\n\x01", "\n\n. ", "", "e.g. \n"]
+    rows = spark.createDataFrame([(t,) for t in texts], "text string").select("text", line_dedup.lines("text").alias("lines")).collect()
+    assert {r.text: r.lines for r in rows} == {t: re.split(r"(?<=\n)|(?<=[.!?] )", t) for t in texts}
+
+
 def test_short_lines_of_repeated_passages_go(spark):
     listed = "\n".join(["Salt", "Two eggs", prose(70, 20), "Oil", "A pan", "Rice", "Tea", "Milk", "Honey", "Bread", "Figs", "Plums", "Wine"])
     chance = "Tea\nMilk\n"  # too short to count alone
