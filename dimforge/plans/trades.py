@@ -9,6 +9,7 @@ from dimforge.functions.codes import MARKET_TRADE_TYPES, trade_status_name, trad
 from dimforge.functions.text import clean
 from dimforge.operators.rows import latest_per_key
 from dimforge.operators.versions import join_as_of
+from dimforge.plans.storage import stage
 from dimforge.plans.warehouse import Warehouse, historical, incremental
 
 DIM_TRADE_COLUMNS = ["trade_id", "account_id", "customer_id", "broker_id", "symbol", "company_id", "create_ts",
@@ -130,7 +131,9 @@ def merge_trade_batch(dim_trade: DataFrame, batch_rows: DataFrame, batch_id: int
     changes = winners.select(
         F.col("t_id").alias("trade_id"), F.col("t_ca_id").alias("_account_id"), F.col("t_s_symb").alias("_symbol"),
         F.col("_insert_ts"), F.when(closing, F.col("t_dts")).alias("_close_ts"), *trade_measures())
-    old = dim_trade.alias("o")
+    # Stored changes have a known size, so that Spark finds their trades without moving the whole dimension.
+    changes, _ = stage(changes, "trade_changes")
+    old = dim_trade.join(changes.select("trade_id"), "trade_id", "left_semi").alias("o")
     joined = changes.alias("c").join(old, "trade_id", "left")
     existing = F.col("o.batch_id").isNotNull()
     merged = joined.select(

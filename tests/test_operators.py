@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import re
 
 from pyspark.sql import functions as F
 
@@ -201,3 +202,11 @@ def test_dense_keys_are_unique_on_many_aggregated_rows(spark):
     got = dense_keys(df, ["x"], "sk", partitions=16)
     ordered = got.selectExpr("sk", "x - 119999 as place").where("sk = place")
     assert ordered.count() == 120_000
+
+
+def test_latest_per_key_carries_each_column_once(spark):
+    rows = spark.createDataFrame([(1, 1, "a"), (1, 2, "b"), (1, 2, "c"), (None, 1, "d")], "k int, seq int, v string")
+    latest = latest_per_key(rows, ["k"], ["seq"])
+    line = next(x for x in latest._jdf.queryExecution().analyzed().toString().split("\n") if "Aggregate" in x)
+    assert len(re.findall(r"\bseq#\d+", line)) == 1
+    assert sorted(map(tuple, latest.collect()), key=str) == [(1, 2, "c"), (None, 1, "d")]
