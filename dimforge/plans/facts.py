@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from dimforge.functions.dates import quarter_start
 from dimforge.operators.pairing import open_close_periods
-from dimforge.operators.rows import latest_per_key
+from dimforge.operators.rows import latest_per_key, spread
 from dimforge.operators.versions import join_as_of
 from dimforge.operators.windows import rolling_extremes
 from dimforge.plans.warehouse import Warehouse, historical
@@ -18,9 +18,10 @@ FACT_CASH_COLUMNS = ["account_id", "customer_id", "balance_date", "cash", "batch
 
 
 def daily_cash(cash: DataFrame) -> DataFrame:
-    """Distinct cash rows summed per account and calendar day (partial sums combine map-side)."""
-    return (cash.dropDuplicates()
-                .groupBy(F.col("ct_ca_id").alias("account_id"), F.to_date("ct_dts").alias("balance_date"))
+    """Distinct cash rows summed per account and calendar day.  Rows move once, by account and day."""
+    days = spread(cash.withColumn("balance_date", F.to_date("ct_dts")), "ct_ca_id", "balance_date")
+    return (days.dropDuplicates()
+                .groupBy(F.col("ct_ca_id").alias("account_id"), "balance_date")
                 .agg(F.sum("ct_amt").alias("net"), F.max("batch_id").alias("batch_id"),
                      F.count(F.lit(1)).alias("transactions")))
 

@@ -16,6 +16,7 @@ from dimforge.operators.quality import split_by_rules
 from dimforge.operators.rows import latest_per_key
 from dimforge.operators.versions import apply_new_versions, close_intervals, join_as_of
 from dimforge.operators.windows import rolling_extremes, trailing_sum
+from dimforge.plans.facts import daily_cash
 from dimforge.plans.reports import lower_median
 
 D0 = dt.date(2020, 1, 1)
@@ -204,6 +205,19 @@ def test_dense_keys_are_unique_on_many_aggregated_rows(spark):
     assert ordered.count() == 120_000
 
 
+def _moves(df):
+    """How often a query deals its rows anew over the partitions."""
+    return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+
+
+def test_daily_cash_moves_rows_once(spark):
+    cash = spark.createDataFrame([(1, dt.datetime(2020, 1, 1, 10), 5, 1)],
+                                 "ct_ca_id long, ct_dts timestamp, ct_amt long, batch_id int")
+    days = daily_cash(cash.unionByName(cash))
+    assert _moves(days) == 1
+    assert [(r.account_id, r.net, r.transactions) for r in days.collect()] == [(1, 5, 1)]
+
+
 def test_latest_per_key_carries_each_column_once(spark):
     rows = spark.createDataFrame([(1, 1, "a"), (1, 2, "b"), (1, 2, "c"), (None, 1, "d")], "k int, seq int, v string")
     latest = latest_per_key(rows, ["k"], ["seq"])
