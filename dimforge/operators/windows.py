@@ -27,41 +27,32 @@ def rolling_extremes(df: DataFrame, keys: Sequence[str], date: str, high: str, l
     linear in the rows whatever the window length, and a busy key is spread over blocks.
     """
     size = days + 1
-    dn = F.unix_date(F.col(date))
-    rows = df.withColumn("_dn", dn)
-    hi_s = F.struct(F.col(high).alias("v"), (-F.col("_dn")).alias("d"))
-    lo_s = F.struct(F.col(low).alias("v"), F.col("_dn").alias("d"))
-    # Data rows in their own block, and probe rows (values NULL) at the window start.
-    data = rows.select(*keys, "_dn", F.floor(F.col("_dn") / size).cast("bigint").alias("_blk"),
-                       F.col("_dn").alias("_at"), F.lit(False).alias("_probe"), hi_s.alias("_h"), lo_s.alias("_l"))
-    probe = rows.select(*keys, F.col("_dn"), F.floor((F.col("_dn") - days) / size).cast("bigint").alias("_blk"),
-                        (F.col("_dn") - days).alias("_at"), F.lit(True).alias("_probe"),
-                        F.lit(None).cast(data.schema["_h"].dataType).alias("_h"),
-                        F.lit(None).cast(data.schema["_l"].dataType).alias("_l"))
-    both = data.unionByName(probe)
-    part = [*keys, "_blk"]
+    rows = df.withColumn("_dn", F.unix_date(F.col(date))).dropna(subset=[*keys, "_dn"])
+    # Data rows in their own block, and probe rows (without values) at the window start.
+    data = ~F.col("_probe")
+    both = rows.withColumn("_probe", F.explode(F.array(F.lit(False), F.lit(True)))).select(
+        *keys, "_dn", "_probe", (F.col("_dn") - F.when(data, 0).otherwise(days)).alias("_at"),
+        F.when(data, F.struct(F.col(high).alias("v"), (-F.col("_dn")).alias("d"))).alias("_h"),
+        F.when(data, F.struct(F.col(low).alias("v"), F.col("_dn").alias("d"))).alias("_l"),
+        F.when(data, F.struct(*[c for c in df.columns if c not in keys])).alias("_row"))
+    both = both.withColumn("_blk", F.floor(F.col("_at") / size))
     # Prefix within the block (data rows up to this day) and suffix within the block (data
     # rows from this day on; at equal days data rows come first).
-    w_pre = Window.partitionBy(*part).orderBy(F.col("_at"), F.col("_probe")).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    w_suf = Window.partitionBy(*part).orderBy(F.col("_at").desc(), F.col("_probe")).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    scored = both.select(*keys, "_dn", "_probe", "_blk", F.floor(F.col("_dn") / size).cast("bigint").alias("_own"),
-                         F.max("_h").over(w_pre).alias("_ph"), F.min("_l").over(w_pre).alias("_pl"),
-                         F.max("_h").over(w_suf).alias("_sh"), F.min("_l").over(w_suf).alias("_sl"))
+    part = Window.partitionBy(*keys, "_blk")
+    w_pre = part.orderBy("_at", "_probe").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    w_suf = part.orderBy(F.col("_at").desc(), "_probe").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     # A data row contributes its block prefix; a probe row contributes the suffix of the
     # start block when the window reaches back into an earlier block.
-    contrib = scored.select(
-        *keys, "_dn",
-        F.when(~F.col("_probe"), F.col("_ph")).when(F.col("_blk") < F.col("_own"), F.col("_sh")).alias("_h"),
-        F.when(~F.col("_probe"), F.col("_pl")).when(F.col("_blk") < F.col("_own"), F.col("_sl")).alias("_l"))
-    ext = contrib.groupBy(*keys, "_dn").agg(F.max("_h").alias("_hi"), F.min("_l").alias("_lo"))
-    out = rows.join(ext, [*keys, "_dn"])
-    return (out.withColumn(f"{prefix}high", F.col("_hi.v"))
-               .withColumn(f"{prefix}high_date", F.date_from_unix_date(-F.col("_hi.d")))
-               .withColumn(f"{prefix}low", F.col("_lo.v"))
-               .withColumn(f"{prefix}low_date", F.date_from_unix_date(F.col("_lo.d")))
-               .drop("_hi", "_lo", "_dn"))
+    back = F.col("_blk") < F.floor(F.col("_dn") / size)
+    scored = both.select(
+        *keys, "_dn", "_row",
+        F.when(data, F.max("_h").over(w_pre)).when(back, F.max("_h").over(w_suf)).alias("_h"),
+        F.when(data, F.min("_l").over(w_pre)).when(back, F.min("_l").over(w_suf)).alias("_l"))
+    day = Window.partitionBy(*keys, "_dn")
+    out = scored.select(*keys, "_row", F.max("_h").over(day).alias("_hi"), F.min("_l").over(day).alias("_lo"))
+    return out.where(F.col("_row").isNotNull()).select(*keys, "_row.*", "_hi", "_lo").select(
+        *df.columns, F.col("_hi.v").alias(f"{prefix}high"), F.date_from_unix_date(-F.col("_hi.d")).alias(f"{prefix}high_date"),
+        F.col("_lo.v").alias(f"{prefix}low"), F.date_from_unix_date(F.col("_lo.d")).alias(f"{prefix}low_date"))
 
 
 def trailing_sum(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str,

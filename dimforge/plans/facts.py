@@ -137,7 +137,8 @@ def eps_for_quarters(company_quarters: DataFrame, financial: DataFrame) -> DataF
 def build_fact_market_history(market: DataFrame, dim_security: DataFrame, financial: DataFrame,
                               batch_col=None) -> DataFrame:
     """Daily market fact: prices, 52-week extremes with dates, yield and price/earnings."""
-    daily = winning_daily_prices(market.dropDuplicates())
+    # All steps up to the 52-week values work per symbol, which has a row a day.
+    daily = winning_daily_prices(spread(market, "dm_s_symb"))
     ext = fifty_two_week(daily)
     with_sec = join_as_of(ext, dim_security, {"dm_s_symb": "symbol"}, "dm_date",
                           {"company_id": "company_id", "dividend": "_dividend"}, how="inner")

@@ -13,7 +13,7 @@ from dimforge.operators.graph import chain_ends, connected_components
 from dimforge.operators.keys import dense_keys
 from dimforge.operators.pairing import open_close_periods
 from dimforge.operators.quality import split_by_rules
-from dimforge.operators.rows import latest_per_key
+from dimforge.operators.rows import latest_per_key, spread
 from dimforge.operators.versions import apply_new_versions, close_intervals, join_as_of
 from dimforge.operators.windows import rolling_extremes, trailing_sum
 from dimforge.plans.facts import daily_cash
@@ -210,6 +210,11 @@ def _moves(df):
     return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
 
 
+def test_rolling_extremes_moves_rows_of_dealt_keys_no_further(spark):
+    prices = spark.createDataFrame([("A", day(0), 2.0, 1.0)], "s string, d date, hi double, lo double")
+    assert _moves(rolling_extremes(spread(prices, "s"), ["s"], "d", "hi", "lo", days=364)) == 1
+
+
 def test_daily_cash_moves_rows_once(spark):
     cash = spark.createDataFrame([(1, dt.datetime(2020, 1, 1, 10), 5, 1)],
                                  "ct_ca_id long, ct_dts timestamp, ct_amt long, batch_id int")
