@@ -200,3 +200,13 @@ def test_quarantined_trades_stay_out_when_asked(spark, data_root_dir):
     assert valid.count() + strict.table("trade_quarantine", 3).count() == strict.source("trade_feed").count()
     lenient = Warehouse(spark, odd)
     assert lenient.table("dim_trade").count() == loaded.count() + bad.count()
+
+
+def test_change_feed_compares_only_rows_with_a_written_key(spark):
+    from dimforge.plans.change_feed import rows_for, table_changes
+
+    before = spark.createDataFrame([(1, "a"), (2, "b"), (None, "c")], "k int, v string")
+    written = spark.createDataFrame([(2, "x"), (3, "y"), (None, "c")], "k int, v string")
+    old, new = rows_for(before, written, ["k"])
+    assert {r.k for r in old.collect()} == {2, None}
+    assert sorted(map(tuple, table_changes(old, new, ["k"], []).collect())) == [("2", "changed"), ("3", "added")]
