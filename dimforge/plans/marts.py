@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from dimforge.functions.codes import trade_status_name, trade_type_name
 from dimforge.functions.marketing import first_matching_tag
 from dimforge.functions.text import clean
-from dimforge.operators.rows import latest_per_key
+from dimforge.operators.rows import latest_per_key, spread
 from dimforge.operators.versions import join_as_of
 from dimforge.plans.facts import winning_daily_prices
 from dimforge.plans.prospects import identity_condition, identity_keys
@@ -30,7 +30,7 @@ def customer_tax_rates(dim_customer: DataFrame, tax_rate: DataFrame) -> DataFram
 
 def latest_trades(trade_feed: DataFrame, dim_trade: DataFrame) -> DataFrame:
     """The latest feed row of every trade with the trade's creation time."""
-    rows = latest_per_key(trade_feed, ["t_id"], ["batch_id", "cdc_dsn", "t_dts"])
+    rows = latest_per_key(spread(trade_feed, "t_id"), ["t_id"], ["batch_id", "cdc_dsn", "t_dts"])
     return rows.join(dim_trade.select(F.col("trade_id").alias("t_id"), "create_ts"), "t_id", "left")
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from dimforge.functions.codes import MARKET_TRADE_TYPES, trade_status_name, trade_type_name
 from dimforge.functions.text import clean
-from dimforge.operators.rows import latest_per_key
+from dimforge.operators.rows import latest_per_key, spread
 from dimforge.operators.versions import join_as_of
 from dimforge.plans.storage import stage
 from dimforge.plans.warehouse import Warehouse, historical, incremental
@@ -66,7 +66,8 @@ def build_dim_trade(trade_rows: DataFrame, history: DataFrame, dim_account: Data
     """One row per historical trade with lifecycle times and the dimension keys at creation.
 
     Should the extract carry a trade more than once, its latest row (by status time) wins."""
-    trade_rows = latest_per_key(trade_rows, ["t_id"], ["t_dts"])
+    # Rows move once, by trade: choosing the latest row and finding its times need no further move.
+    trade_rows = latest_per_key(spread(trade_rows, "t_id"), ["t_id"], ["t_dts"])
     t = trade_rows.join(trade_milestones(history), trade_rows["t_id"] == F.col("trade_id"), "left")
     shaped = t.select(
         F.col("t_id").alias("trade_id"), F.col("t_ca_id").alias("account_id"), F.col("t_s_symb").alias("symbol"),

@@ -17,6 +17,7 @@ from dimforge.operators.rows import latest_per_key, spread
 from dimforge.operators.versions import apply_new_versions, close_intervals, join_as_of
 from dimforge.operators.windows import rolling_extremes, trailing_sum
 from dimforge.plans.facts import daily_cash
+from dimforge.plans.marts import latest_trades
 from dimforge.plans.reports import lower_median
 
 D0 = dt.date(2020, 1, 1)
@@ -229,3 +230,17 @@ def test_latest_per_key_carries_each_column_once(spark):
     line = next(x for x in latest._jdf.queryExecution().analyzed().toString().split("\n") if "Aggregate" in x)
     assert len(re.findall(r"\bseq#\d+", line)) == 1
     assert sorted(map(tuple, latest.collect()), key=str) == [(1, 2, "c"), (None, 1, "d")]
+
+
+def _dealt(df):
+    """How often a query deals rows over a fixed number of partitions, whatever their compressed size."""
+    return df._jdf.queryExecution().executedPlan().toString().count("REPARTITION_BY_NUM")
+
+
+def test_latest_trades_are_dealt_by_trade(spark):
+    feed = spark.createDataFrame([(1, 1, 5, day(0), "TMB"), (1, 2, 1, day(1), "TMS"), (2, 1, 1, day(0), "TLB")],
+                                 "t_id long, batch_id int, cdc_dsn long, t_dts date, t_tt_id string")
+    created = spark.createDataFrame([(1, day(0))], "trade_id long, create_ts date")
+    trades = latest_trades(feed, created)
+    assert _dealt(trades) == 1
+    assert sorted((r.t_id, r.t_tt_id, r.create_ts) for r in trades.collect()) == [(1, "TMS", day(0)), (2, "TLB", None)]
