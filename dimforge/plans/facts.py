@@ -53,8 +53,8 @@ FACT_HOLDINGS_COLUMNS = ["trade_id", "current_trade_id", "account_id", "customer
 
 
 def build_fact_holdings(holdings: DataFrame, dim_trade: DataFrame, batch_id=None) -> DataFrame:
-    """Holding changes keyed through the trade that made them; rows without that trade drop."""
-    h = holdings.dropDuplicates().select(
+    """Holding changes keyed through the trade that made them; rows without that trade drop.  Rows move once, by that trade."""
+    h = spread(holdings, "hh_t_id").dropDuplicates().select(
         F.col("hh_h_t_id").alias("trade_id"), F.col("hh_t_id").alias("current_trade_id"),
         F.col("hh_after_qty").alias("current_holding"),
         (F.col("batch_id") if batch_id is None else F.lit(batch_id)).alias("batch_id"))
@@ -75,8 +75,8 @@ FACT_WATCHES_COLUMNS = ["customer_id", "symbol", "placed_ts", "date_placed", "da
 
 
 def build_fact_watches(watch_rows: DataFrame) -> DataFrame:
-    """Watch periods per customer and symbol: placement paired with the next removal."""
-    ev = watch_rows.dropDuplicates().select(
+    """Watch periods per customer and symbol: placement paired with the next removal.  Rows move once, by these two."""
+    ev = spread(watch_rows, "w_c_id", "w_s_symb").dropDuplicates().select(
         F.col("w_c_id").alias("customer_id"), F.col("w_s_symb").alias("symbol"), "w_dts", "w_action",
         "batch_id", F.coalesce(F.col("cdc_dsn"), F.lit(-1)).alias("_dsn"))
     periods = open_close_periods(ev, ["customer_id", "symbol"], "w_dts", "w_action", "ACTV", "CNCL",

@@ -16,7 +16,7 @@ from dimforge.operators.quality import split_by_rules
 from dimforge.operators.rows import latest_per_key, spread
 from dimforge.operators.versions import apply_new_versions, close_intervals, join_as_of
 from dimforge.operators.windows import rolling_extremes, trailing_sum
-from dimforge.plans.facts import daily_cash
+from dimforge.plans.facts import build_fact_watches, daily_cash
 from dimforge.plans.marts import latest_trades
 from dimforge.plans.reports import lower_median
 
@@ -244,3 +244,11 @@ def test_latest_trades_are_dealt_by_trade(spark):
     trades = latest_trades(feed, created)
     assert _dealt(trades) == 1
     assert sorted((r.t_id, r.t_tt_id, r.create_ts) for r in trades.collect()) == [(1, "TMS", day(0)), (2, "TLB", None)]
+
+
+def test_watch_events_move_once(spark):
+    events = spark.createDataFrame([(1, "A", dt.datetime(2020, 1, 1), "ACTV", 1, None), (1, "A", dt.datetime(2020, 1, 3), "CNCL", 1, None)],
+                                   "w_c_id long, w_s_symb string, w_dts timestamp, w_action string, batch_id int, cdc_dsn long")
+    watches = build_fact_watches(events.unionByName(events))
+    assert _moves(watches) == 1
+    assert [(r.customer_id, r.date_removed) for r in watches.collect()] == [(1, dt.date(2020, 1, 3))]
