@@ -7,7 +7,7 @@ short list of features, small enough to send to every task.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -106,7 +106,15 @@ def frequent_features(rows: DataFrame) -> np.ndarray:
     return np.sort(found.column("feature").to_numpy().view(np.uint64))
 
 
-def _train(examples: list[tuple[int, np.ndarray]], z: np.ndarray, n: np.ndarray) -> None:
+def _examples(table: pa.Table, order: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Label and coordinates of each example, bias first; only one at a time leaves its Arrow column."""
+    at = table.column("at").combine_chunks()
+    places, ends, labels = at.values.to_numpy(), at.offsets.to_numpy(), table.column("toxic").to_numpy()
+    for k in order:
+        yield int(labels[k]), np.append(0, places[ends[k] : ends[k + 1]])
+
+
+def _train(examples: Iterable[tuple[int, np.ndarray]], z: np.ndarray, n: np.ndarray) -> None:
     """One pass of FTRL-proximal over the examples, updating its sums in place; coordinate 0 is the bias."""
     for label, at in examples:
         zs, ns = z[at], n[at]
@@ -156,10 +164,8 @@ def fit(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000) -> Model:
 
         def trained(table: pa.Table) -> pa.Table:
             zs, ns = (a.copy() for a in state.value)
-            rows = [(toxic, np.array([0, *at])) for toxic, at in
-                    zip(table.column("toxic").to_pylist(), table.column("at").to_pylist())]
-            np.random.default_rng(0).shuffle(order := np.arange(len(rows)))
-            _train([rows[k] for k in order], zs, ns)
+            np.random.default_rng(0).shuffle(order := np.arange(len(table)))
+            _train(_examples(table, order), zs, ns)
             at = np.flatnonzero((zs != state.value[0]) | (ns != state.value[1]))
             return pa.table({"at": at, "z": (zs - state.value[0])[at], "n": (ns - state.value[1])[at]})
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -204,6 +205,17 @@ def test_toxicity_on_held_out_rows(spark):
     assert {r.score for r in nothing.collect()} == {0.5}
 
 
+def test_training_examples_leave_their_column_one_at_a_time():
+    lists = pa.array([[k, k + 1, *range(1000, 3000)] for k in range(300)], pa.list_(pa.int32()))
+    table = pa.table({"toxic": pa.array([k % 2 for k in range(300)], pa.int32()), "at": lists}).slice(100)
+    tracemalloc.start()
+    seen = [(label, *at[:3], len(at)) for label, at in toxicity._examples(table, np.arange(200)[::-1])]
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert seen == [(k % 2, 0, k, k + 1, 2003) for k in range(299, 99, -1)]
+    assert most < lists.nbytes / 4
+
+
 def test_toxic_words_are_learned_however_few_documents_are_read_at_once(spark):
     texts = [prose(2000 + k, 40) + (" zwockel" if k % 3 == 0 else "") for k in range(150)]  # a made-up insult
     docs = documents(spark, texts)
