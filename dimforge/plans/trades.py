@@ -66,9 +66,10 @@ def build_dim_trade(trade_rows: DataFrame, history: DataFrame, dim_account: Data
     """One row per historical trade with lifecycle times and the dimension keys at creation.
 
     Should the extract carry a trade more than once, its latest row (by status time) wins."""
-    # Rows move once, by trade: choosing the latest row and finding its times need no further move.
+    # Rows move once, by trade: choosing the latest row and finding its times need no further move.  Summing up
+    # times before they move would take memory for nearly every trade in every task that reads them.
     trade_rows = latest_per_key(spread(trade_rows, "t_id"), ["t_id"], ["t_dts"])
-    t = trade_rows.join(trade_milestones(history), trade_rows["t_id"] == F.col("trade_id"), "left")
+    t = trade_rows.join(trade_milestones(spread(history, "th_t_id")), trade_rows["t_id"] == F.col("trade_id"), "left")
     shaped = t.select(
         F.col("t_id").alias("trade_id"), F.col("t_ca_id").alias("account_id"), F.col("t_s_symb").alias("symbol"),
         creation_time().alias("create_ts"), "close_ts", *trade_measures(), F.col("batch_id"))
