@@ -16,6 +16,7 @@ from dimforge.operators.quality import split_by_rules
 from dimforge.operators.rows import latest_per_key, spread
 from dimforge.operators.versions import apply_new_versions, close_intervals, join_as_of
 from dimforge.operators.windows import rolling_extremes, trailing_sum
+from dimforge.plans.audit import expected_totals
 from dimforge.plans.facts import build_fact_watches, daily_cash
 from dimforge.plans.marts import latest_trades
 from dimforge.plans.reports import lower_median
@@ -94,6 +95,31 @@ def test_rolling_extremes_example(spark):
     assert out[day(365)] == (9, day(10), 4, day(10))
 
 
+def test_expected_totals_read_each_feed_once(spark):
+    at = dt.datetime(2020, 1, 1, 9)
+    feeds = {
+        "trade_feed": spark.createDataFrame([(1, 1), (1, 2), (2, 2), (3, 3)], "t_id int, batch_id int"),
+        "prospect": spark.createDataFrame([("A ", 1), ("A", 2), ("B", 3)], "agency_id string, batch_id int"),
+        "cash_transaction": spark.createDataFrame(
+            [(7, at, 5, 1), (7, at, 5, 1), (7, at, 5, 2), (8, at, None, 2), (8, at, 4, 3)],
+            "ct_ca_id int, ct_dts timestamp_ntz, ct_amt int, batch_id int"),
+        "hr_employee": spark.createDataFrame([(314,), (1,)], "employee_job_code int"),
+        "customer_cdc": spark.createDataFrame([(1, 2), (1, 2), (1, 3)], "c_id int, batch_id int"),
+        "account_cdc": spark.createDataFrame([(1, 3), (2, 3)], "ca_id int, batch_id int"),
+    }
+    read = []
+    totals = expected_totals(lambda name: (read.append(name), feeds[name])[1], (1, 2, 3))
+    got = {}
+    for r in totals.collect():
+        got.setdefault((r.dataset, r.attribute), {})[r.batch_id] = int(r.value)
+    assert got == {
+        ("DimTrade", "trades"): {1: 1, 2: 2, 3: 3}, ("Prospect", "agencies"): {1: 1, 2: 1, 3: 2},
+        ("FactCashBalances", "account_days"): {1: 1, 2: 2, 3: 2}, ("FactCashBalances", "total_cash"): {1: 5, 2: 10, 3: 14},
+        ("DimBroker", "brokers"): {1: 1}, ("DimCustomer", "versions_added"): {2: 1, 3: 1},
+        ("DimAccount", "versions_added"): {2: 0, 3: 2}}
+    assert sorted(read) == sorted(feeds)
+
+
 def test_trailing_sum_example(spark):
     df = spark.createDataFrame([(1, i, float(i)) for i in range(1, 6)] + [(1, 6, None)], "k int, q int, v double")
     out = trailing_sum(df, ["k"], ["q"], "v", out="t", count_out="n").orderBy("q").collect()
