@@ -4,15 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
 def rolling_extremes(df: DataFrame, keys: Sequence[str], date: str, high: str, low: str,
-                     days: int = 364, prefix: str = "") -> DataFrame:
+                     days: int = 364, prefix: str = "", wanted: Column | None = None) -> DataFrame:
     """Highest ``high`` and lowest ``low`` per key over ``[date - days, date]``, each with the
     earliest date on which it was reached.
 
+    With ``wanted``, only rows that meet it are returned; the others still count in the windows.
+
     Input must hold one row per key and date.  The extreme and its earliest date come from
     ``max``/``min`` over a struct: ``max((high, -day))`` picks the highest value and, among
     equal values, the smallest day number.
@@ -28,13 +30,17 @@ def rolling_extremes(df: DataFrame, keys: Sequence[str], date: str, high: str, l
     """
     size = days + 1
     rows = df.withColumn("_dn", F.unix_date(F.col(date))).dropna(subset=[*keys, "_dn"])
+    copies, kept = F.array(F.lit(False), F.lit(True)), []
+    if wanted is not None:
+        rows, kept = rows.withColumn("_wanted", F.coalesce(wanted, F.lit(False))), ["_wanted"]
+        copies = F.when(F.col("_wanted"), copies).otherwise(F.array(F.lit(False)))
     # Data rows in their own block, and probe rows (without values) at the window start.
     data = ~F.col("_probe")
-    both = rows.withColumn("_probe", F.explode(F.array(F.lit(False), F.lit(True)))).select(
-        *keys, "_dn", "_probe", (F.col("_dn") - F.when(data, 0).otherwise(days)).alias("_at"),
+    both = rows.withColumn("_probe", F.explode(copies)).select(
+        *keys, *kept, "_dn", "_probe", (F.col("_dn") - F.when(data, 0).otherwise(days)).alias("_at"),
         F.when(data, F.struct(F.col(high).alias("v"), (-F.col("_dn")).alias("d"))).alias("_h"),
         F.when(data, F.struct(F.col(low).alias("v"), F.col("_dn").alias("d"))).alias("_l"),
-        F.when(data, F.struct(*[c for c in df.columns if c not in keys])).alias("_row"))
+        F.when(F.col("_wanted") & data if kept else data, F.struct(*[c for c in df.columns if c not in keys])).alias("_row"))
     both = both.withColumn("_blk", F.floor(F.col("_at") / size))
     # Prefix within the block (data rows up to this day) and suffix within the block (data
     # rows from this day on; at equal days data rows come first).
@@ -45,9 +51,11 @@ def rolling_extremes(df: DataFrame, keys: Sequence[str], date: str, high: str, l
     # start block when the window reaches back into an earlier block.
     back = F.col("_blk") < F.floor(F.col("_dn") / size)
     scored = both.select(
-        *keys, "_dn", "_row",
+        *keys, *kept, "_dn", "_row",
         F.when(data, F.max("_h").over(w_pre)).when(back, F.max("_h").over(w_suf)).alias("_h"),
         F.when(data, F.min("_l").over(w_pre)).when(back, F.min("_l").over(w_suf)).alias("_l"))
+    if kept:
+        scored = scored.where("_wanted")
     day = Window.partitionBy(*keys, "_dn")
     out = scored.select(*keys, "_row", F.max("_h").over(day).alias("_hi"), F.min("_l").over(day).alias("_lo"))
     return out.where(F.col("_row").isNotNull()).select(*keys, "_row.*", "_hi", "_lo").select(

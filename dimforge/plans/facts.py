@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dimforge.functions.dates import quarter_start
@@ -103,9 +103,9 @@ def winning_daily_prices(market: DataFrame) -> DataFrame:
     return latest_per_key(market, ["dm_s_symb", "dm_date"], ["batch_id", "cdc_dsn"])
 
 
-def fifty_two_week(daily: DataFrame) -> DataFrame:
-    """52-week extremes of a (symbol, date)-unique daily price table."""
-    return rolling_extremes(daily, ["dm_s_symb"], "dm_date", "dm_high", "dm_low", days=364, prefix="_w_")
+def fifty_two_week(daily: DataFrame, wanted: Column | None = None) -> DataFrame:
+    """52-week extremes of a (symbol, date)-unique daily price table, for all rows or the ``wanted`` ones."""
+    return rolling_extremes(daily, ["dm_s_symb"], "dm_date", "dm_high", "dm_low", days=364, prefix="_w_", wanted=wanted)
 
 
 def trailing_eps(financial: DataFrame) -> DataFrame:
@@ -135,11 +135,13 @@ def eps_for_quarters(company_quarters: DataFrame, financial: DataFrame) -> DataF
 
 
 def build_fact_market_history(market: DataFrame, dim_security: DataFrame, financial: DataFrame,
-                              batch_col=None) -> DataFrame:
-    """Daily market fact: prices, 52-week extremes with dates, yield and price/earnings."""
+                              batch_col=None, wanted: Column | None = None) -> DataFrame:
+    """Daily market fact: prices, 52-week extremes with dates, yield and price/earnings.
+
+    With ``wanted``, only the days that meet it are returned; prices of the others still count."""
     # All steps up to the 52-week values work per symbol, which has a row a day.
     daily = winning_daily_prices(spread(market, "dm_s_symb"))
-    ext = fifty_two_week(daily)
+    ext = fifty_two_week(daily, wanted)
     with_sec = join_as_of(ext, dim_security, {"dm_s_symb": "symbol"}, "dm_date",
                           {"company_id": "company_id", "dividend": "_dividend"}, how="inner")
     with_sec = with_sec.withColumn("q_start", quarter_start("dm_date"))

@@ -95,6 +95,13 @@ def test_rolling_extremes_example(spark):
     assert out[day(365)] == (9, day(10), 4, day(10))
 
 
+def test_rolling_extremes_of_wanted_rows_count_the_others(spark):
+    df = spark.createDataFrame([("S", day(n), n % 97, n % 89) for n in range(0, 800, 3)], "s string, d date, hi int, lo int")
+    late = F.col("d") >= F.lit(day(700))
+    some = rolling_extremes(df, ["s"], "d", "hi", "lo", wanted=late)
+    assert sorted(some.collect()) == sorted(rolling_extremes(df, ["s"], "d", "hi", "lo").where(late).collect())
+
+
 def test_expected_totals_read_each_feed_once(spark):
     at = dt.datetime(2020, 1, 1, 9)
     feeds = {
