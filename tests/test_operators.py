@@ -8,7 +8,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from dimforge.operators.fill import patched_state_per_row
+from dimforge.operators.fill import daily_patched_state, patched_state_per_row
 from dimforge.operators.graph import chain_ends, connected_components
 from dimforge.operators.keys import dense_keys
 from dimforge.operators.pairing import open_close_periods
@@ -102,6 +102,15 @@ def test_rolling_extremes_of_wanted_rows_count_the_others(spark):
     assert sorted(some.collect()) == sorted(rolling_extremes(df, ["s"], "d", "hi", "lo").where(late).collect())
 
 
+def test_daily_patched_state_moves_updates_before_it_sums_them_up(spark):
+    updates = spark.createDataFrame([(1, dt.datetime(2020, 1, 1, 9), "a"), (1, dt.datetime(2020, 1, 1, 10), None),
+                                     (1, dt.datetime(2020, 1, 3), "b"), (2, None, "c")], "k int, at timestamp_ntz, v string")
+    state = daily_patched_state(updates, ["k"], "at", {"v": F.col("v")})
+    assert sorted(map(tuple, state.where("k = 1").collect())) == [(1, day(0), "a"), (1, day(2), "b")]
+    plan = state._jdf.queryExecution().executedPlan().toString()
+    assert "Aggregate" not in plan[plan.index("REPARTITION"):]  # the scan's tasks group nothing
+
+
 def test_expected_totals_read_each_feed_once(spark):
     at = dt.datetime(2020, 1, 1, 9)
     feeds = {
