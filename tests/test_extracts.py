@@ -39,3 +39,20 @@ def test_all_batches_load_from_extracts(spark, odd_dir, extracts):
     for name in runner.INCREMENTAL_ORDER:
         got, expected = (wh.table(name, 2) for wh in (from_files, from_tables))
         assert got.exceptAll(expected).isEmpty() and expected.exceptAll(got).isEmpty(), name
+
+
+def test_extracts_are_parsed_once_while_a_batch_loads(spark, odd_dir, extracts):
+    class Counted(Extracts):
+        read_names = []
+
+        def read(self, name):
+            self.read_names.append(name)
+            return super().read(name)
+
+    wh = Warehouse(spark, odd_dir, feeds=Counted(spark, extracts.folder))
+    with wh.parsed_once():
+        first, again = (wh.source("trade_feed") for _ in range(2))
+        assert sorted(map(str, first.collect())) == sorted(map(str, again.collect())) != []
+        files = first.inputFiles()
+    assert Counted.read_names == ["trade_feed"]
+    assert files and not any(os.path.exists(f.removeprefix("file://")) for f in files)
