@@ -117,6 +117,41 @@ def test_near_duplicates_equal_all_pairs(spark):
     assert got == {k: (len(sets[k]), component[k]) for k in range(len(texts))}
 
 
+@pytest.mark.parametrize("percent", [30, 75])
+def test_near_duplicates_of_different_sizes_equal_all_pairs(spark, percent):
+    rng = random.Random(percent)
+    texts = [prose(seed, 400)[: rng.randint(60, 2000)] for seed in range(4) for _ in range(12)]
+    texts += [prose(5, n) for n in (19, 24, 49, 64, 84, 111)] + [prose(6, 30) + " " + prose(k, 30) for k in range(7, 15)]
+    sets = [{tuple(w[k : k + 5]) for k in range(len(w) - 4)} for w in map(str.split, texts)]
+    component = list(range(len(texts)))
+    for a in range(len(texts)):
+        for b in range(a):
+            if 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
+                old, new = sorted((component[a], component[b]), reverse=True)
+                component = [new if c == old else c for c in component]
+    got = near_duplicates.near_duplicates(documents(spark, texts), percent=percent).collect()
+    assert {r.doc_id: r.component_id for r in got} == dict(enumerate(component))
+
+
+def test_only_sets_that_may_be_similar_are_compared(spark, monkeypatch):
+    words = prose(1, 3000).split()
+    words[70] = "changed"
+    docs = documents(spark, [prose(1, 3000), " ".join(words), prose(2, 3000)]).select(F.col("doc_id").alias("id"), "text")
+    compared, stage = [], near_duplicates.stage
+
+    def recorded(rows, label):
+        stored, path = stage(rows, label)
+        if "elements" in rows.columns:
+            compared.extend(r.id for r in stored.select("id").collect())
+        return stored, path
+
+    monkeypatch.setattr(near_duplicates, "stage", recorded)
+    pairs = spark.createDataFrame([(0, 1), (0, 2), (1, 2)], "a long, b long")
+    links = near_duplicates.verified(pairs, docs, near_duplicates.set_rows(docs, "id", "text", 5), 5, 75).collect()
+    assert [tuple(r) for r in links] == [(0, 1)]
+    assert sorted(compared) == [0, 1]
+
+
 def test_near_duplicates_of_an_empty_table(spark):
     assert near_duplicates.near_duplicates(documents(spark, ["x"]).where("false")).count() == 0
 
